@@ -1,0 +1,99 @@
+"""Approximate best matches under the Jaccard index of trigrams, by MinHash banding."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.columns import evaluated_once
+from almoner.relational.joins import lookup_join, shuffle_partitions
+from almoner.relational.ranking import first_per_key
+from almoner.sources.scratch import materialize, materialize_measured
+
+# How many more hashes each successive split of a crowded bucket takes.
+_SPLIT_HASHES = (2, 4, 8, 16, 32, 64)
+
+
+@dataclass(frozen=True)
+class TrigramSearch:
+    """Finds for each name the most similar target that reaches ``min_similarity``.
+
+    Two names are compared if they agree in all ``band_size`` minimum hashes of one of the
+    ``bands``; the defaults do that for 99% of the pairs at 0.7. Similarities are exact.
+
+    A bucket with more than ``crowd`` targets holds names with a common core, such as a frequent
+    surname, and is split by further hashes. Its shortest name, the best match for a name that
+    shares only the core, is compared before the split.
+    """
+
+    min_similarity: float = 0.7
+    bands: int = 16
+    band_size: int = 4
+    crowd: int = 200
+
+    def run(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        """For ``probes(name)`` and ``targets(name, id)``: ``(name, id, similarity)`` per match."""
+        has_trigram = F.length("name") >= 3
+        targets = targets.where(has_trigram).groupBy("name").agg(F.min("id").alias("id"))
+        probes = probes.where(has_trigram).distinct().join(targets, "name", "left")
+        probes = materialize(probes, "probes")
+        identical = probes.where(F.col("id").isNotNull()).withColumn("similarity", F.lit(1.0))
+
+        matches = self._compare_buckets(
+            self._first_buckets(probes.where(F.col("id").isNull()).drop("id")),
+            materialize(self._first_buckets(targets).drop("name"), "buckets"),
+        )
+        found = reduce(DataFrame.unionByName, [identical, *matches])
+        return first_per_key(found, ["name"], [F.desc("similarity"), "id"])
+
+    def _first_buckets(self, names: DataFrame) -> DataFrame:
+        trigrams = F.regexp_extract_all("name", F.lit("(?s)(?=(...))"), 1)
+        hashed = F.array_distinct(F.transform(trigrams, lambda trigram: F.xxhash64(trigram)))
+        bands = F.sequence(F.lit(1).cast("long"), F.lit(self.bands))
+        # Hashing costs far more than the few bytes of a name suggest, so use every task.
+        names = names.repartition(shuffle_partitions(names.sparkSession), "name")
+        banded = names.withColumn("grams", hashed).withColumn("bucket", F.explode(bands))
+        return _split(banded, self.band_size)
+
+    def _compare_buckets(self, probes: DataFrame, targets: DataFrame) -> list[DataFrame]:
+        matches = []
+        for hashes in _SPLIT_HASHES:
+            sizes = targets.groupBy("bucket").count()
+            crowded = sizes.where(F.col("count") > self.crowd).select("bucket")
+            crowded, tally = materialize_measured(crowded, "crowded", buckets=F.count("*"))
+            if not tally["buckets"]:
+                break
+            probes = materialize(probes, "buckets")
+            roomy = lookup_join(targets, crowded, "bucket", "left_anti")
+            targets = lookup_join(targets, crowded, "bucket", "left_semi")
+            shortest = first_per_key(targets, ["bucket"], [F.size("grams"), "id"])
+            matches.append(self._compare(probes, roomy.unionByName(shortest)))
+            probes = _split(lookup_join(probes, crowded, "bucket", "left_semi"), hashes)
+            targets = materialize(_split(targets, hashes), "buckets")
+        return [*matches, self._compare(probes, targets)]
+
+    def _compare(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        sizes = F.size("grams"), F.size("other_grams")
+        others = targets.withColumnRenamed("grams", "other_grams")
+        similarity = F.col("shared") / (sizes[0] + sizes[1] - F.col("shared"))
+        return (
+            lookup_join(probes, others, "bucket", "inner")
+            .where(F.least(*sizes) / F.greatest(*sizes) >= self.min_similarity)
+            .withColumn("shared", evaluated_once(F.size(F.array_intersect("grams", "other_grams"))))
+            .select("name", "id", similarity.alias("similarity"))
+            .where(F.col("similarity") >= self.min_similarity)
+        )
+
+
+def _split(rows: DataFrame, hashes: int) -> DataFrame:
+    """Divide every bucket by more minimum hashes, which are seeded with the bucket itself."""
+    seeds = F.transform(
+        F.sequence(F.lit(1), F.lit(hashes)), lambda number: F.xxhash64("bucket", number)
+    )
+    minimums = F.transform(
+        seeds, lambda seed: F.array_min(F.transform("grams", lambda gram: F.xxhash64(gram, seed)))
+    )
+    return rows.withColumn("bucket", evaluated_once(F.xxhash64(minimums)))

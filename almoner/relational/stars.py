@@ -1,0 +1,49 @@
+"""The step of connected components that runs inside a task.
+
+This module travels to the executors by value, so it must not import the rest of the package.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def rewriter(edges_per_batch: int) -> Callable[[Batches], Batches]:
+    """A function for ``mapInArrow`` that rewrites edges as stars, a bounded number at a time."""
+
+    def rewrite(batches: Batches) -> Batches:
+        held, size = [], 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, edges_per_batch):
+                held.append(batch.slice(start, edges_per_batch))
+                size += held[-1].num_rows
+                if size >= edges_per_batch:
+                    yield _as_stars(pa.Table.from_batches(held))
+                    held, size = [], 0
+        if held:
+            yield _as_stars(pa.Table.from_batches(held))
+
+    return rewrite
+
+
+def _as_stars(edges: pa.Table) -> pa.RecordBatch:
+    """Edges that connect the same nodes, each leading to the lowest node that it can reach."""
+    ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
+    nodes, positions = np.unique(ends, return_inverse=True)
+    a, b = np.split(positions, 2)
+    root = np.arange(len(nodes))
+    while not np.array_equal(root[a], root[b]):
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    is_leaf = nodes[root] != nodes
+    return pa.record_batch({"a": nodes[root][is_leaf], "b": nodes[is_leaf]})
