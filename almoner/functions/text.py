@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from almoner.functions.columns import ColumnOrName, as_column
 
-_ASCII_BOUNDARY = r"(?:(?<!\w)(?=\w)|(?<=\w)(?!\w))"
+# With this flag a dot stops only at a newline, not at Java's other line ends.
+_UNIX_LINES = "(?d)"
 
 
 def fold(text: ColumnOrName) -> Column:
@@ -71,18 +72,9 @@ def map_value(key: ColumnOrName, mapping: Mapping[str, object]) -> Column:
     return F.try_element_at(literal, key)
 
 
-def ascii_pattern(pattern: str) -> str:
-    r"""The pattern for the JVM, with ``\b`` knowing only ASCII and ``.`` stopping only at newlines.
-
-    Left alone, Java before version 19 takes accented letters for word characters in ``\b``.
-    """
-    escapes = re.sub(r"\\.", lambda hit: _ASCII_BOUNDARY if hit[0] == r"\b" else hit[0], pattern)
-    return f"(?d){escapes}"
-
-
 def contains_match(text: ColumnOrName, pattern: str) -> Column:
     """Whether the pattern occurs in the text."""
-    return as_column(text).rlike(ascii_pattern(pattern))
+    return as_column(text).rlike(_UNIX_LINES + pattern)
 
 
 def wholly_matches(text: ColumnOrName, pattern: str) -> Column:
@@ -91,10 +83,10 @@ def wholly_matches(text: ColumnOrName, pattern: str) -> Column:
 
 
 def first_match(text: ColumnOrName, pattern: str) -> Column:
-    """Group 1 of the pattern's first match, which may be ''; null if there is no match."""
-    return F.get(F.regexp_extract_all(text, F.lit(ascii_pattern(pattern)), 1), 0)
+    """Group 1 of the pattern's first match; null if there is none, or if it is empty."""
+    return F.nullif(F.regexp_extract(text, _UNIX_LINES + pattern, 1), F.lit(""))
 
 
 def remove_matches(text: ColumnOrName, pattern: str) -> Column:
     """The text without the pattern's matches."""
-    return F.regexp_replace(text, ascii_pattern(pattern), "")
+    return F.regexp_replace(text, _UNIX_LINES + pattern, "")

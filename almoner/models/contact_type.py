@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import named
-from almoner.functions.names import words
+from almoner.functions.text import piece
 from almoner.models.logistic import fit_scorer
 from almoner.operators.contacts import in_segment
-from almoner.plans.contacts import read_contacts
+from almoner.plans.inputs import read_contacts
 from almoner.rules import DEFAULT_RULES, Rules
+from almoner.sources.scratch import materialize
 
 NAME_FIELDS = ("title", "initials", "particle", "last_name", "first_name", "attention")
 
@@ -24,23 +25,25 @@ def learn_contact_type(
     Where that chance contradicts ``is_org``, the organisation code is likely missing or wrong.
     Contacts whose number is divisible by ``hold_out_every`` are scored but not learnt from.
     """
+    traits = {name: trait for field in NAME_FIELDS for name, trait in _traits(field).items()}
     contacts = read_contacts(spark, data_dir, rules).select(
         "contact_id",
-        *named(
-            held_out=F.col("contact_id") % hold_out_every == 0,
-            is_org=in_segment("organisation", rules.contacts),
-            tokens=F.array_distinct(F.concat(*map(_tokens, NAME_FIELDS))),
-        ),
+        (F.col("contact_id") % hold_out_every == 0).alias("held_out"),
+        in_segment("organisation", rules.contacts).alias("is_org"),
+        *named(**traits),
     )
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 14)
-    contacts = hashing.transform(contacts)
+    hashing = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=1 << 14)
+    contacts = materialize(hashing.transform(contacts).drop(*traits), "name-features")
     scorer = fit_scorer(contacts.where(~F.col("held_out")), "is_org", standardize=False)
-    return scorer.score(contacts, "org_probability").drop("tokens", "features")
-
-
-def _tokens(field: str) -> Column:
-    """What a name field shows: its words, their endings, and how many there are."""
-    parts = words(field)
-    endings = F.transform(parts, lambda word: F.concat(F.lit("-"), F.right(word, F.lit(4))))
-    tokens = F.concat(parts, endings, F.array(F.concat(F.lit("#"), F.size(parts))))
-    return F.transform(tokens, lambda token: F.concat(F.lit(f"{field}:"), token))
+    return scorer.score(contacts, "org_probability").drop("features")
+
+
+def _traits(field: str) -> dict[str, Column]:
+    """What a name field shows: its first word, how it ends, and how many words it has."""
+    text = F.lower(F.trim(F.coalesce(field, F.lit(""))))
+    spaces = F.length(text) - F.length(F.replace(text, F.lit(" ")))
+    return {
+        f"{field}_start": piece(text, " ", 1),
+        f"{field}_ending": F.right(text, F.lit(4)),
+        f"{field}_words": (spaces + 1).cast("string"),
+    }

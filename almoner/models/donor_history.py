@@ -14,7 +14,7 @@ from almoner.functions.dates import date_literal, is_after_epoch
 from almoner.models.logistic import feature_vector, fit_scorer
 from almoner.operators.contacts import with_contact_id
 from almoner.operators.ledger import is_direct_debit, is_reversal
-from almoner.plans.giving import read_gifts
+from almoner.plans.inputs import read_gifts
 from almoner.rules import DEFAULT_RULES, Rules
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import read_table
@@ -35,7 +35,7 @@ def learn_donor_lapse(
         )
     )
     history = materialize(history, "giving-years")
-    scorer = fit_scorer(_lapse_examples(history, year - 1), "lapsed")
+    scorer = fit_scorer(materialize(_lapse_examples(history, year - 1), "examples"), "lapsed")
     return scorer.score(_lapse_examples(history, year), "lapse_probability").drop("features")
 
 
@@ -52,7 +52,8 @@ def learn_reversal_risk(
         .agg(*named(debits=F.count_if(is_debit), reversals=F.count_if(is_reversal())))
     )
     history = materialize(history, "collection-years")
-    scorer = fit_scorer(_reversal_examples(history, year - 1), "reversed", penalty=0.02)
+    examples = materialize(_reversal_examples(history, year - 1), "examples")
+    scorer = fit_scorer(examples, "reversed", penalty=0.02)
     return scorer.score(_reversal_examples(history, year), "risk").drop("features")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from almoner.functions.columns import named
 from almoner.functions.dates import date_literal
 from almoner.functions.names import words
-from almoner.plans.giving import read_gifts
+from almoner.plans.inputs import read_gifts
 from almoner.relational.joins import lookup_join
 from almoner.relational.ranking import first_per_key
 from almoner.rules import DEFAULT_RULES, Rules
@@ -45,7 +45,8 @@ def learn_decision_list(examples: DataFrame) -> DataFrame:
 
 def predict_accounts(gifts: DataFrame, decision_list: DataFrame) -> DataFrame:
     """The ``predicted_account`` of each distinct ``text``."""
-    evidence = lookup_join(_with_words(gifts.select("text").distinct()), decision_list, "word", "inner")
+    used_words = _with_words(gifts.select("text").distinct())
+    evidence = lookup_join(used_words, decision_list, "word", "inner")
     best = first_per_key(evidence, ["text"], [F.desc("reliability"), "word"])
     return best.select("text", "predicted_account")
 

@@ -10,8 +10,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.sources.scratch import materialize_measured
-
 # Sums of floats differ in their last digits from run to run; the reported chances do not.
 _DECIMALS = 6
 
@@ -41,16 +39,17 @@ def fit_scorer(
 ) -> Scorer:
     """Fit a boolean ``label`` to ``features`` with an L2 ``penalty``.
 
-    Word counts should not be standardized, as that would let rare words escape the penalty.
+    The examples are read several times, so they should be materialized. Word indicators should not
+    be standardized, as that would let rare words escape the penalty.
     """
     labelled = examples.select("features", F.col(label).cast("double").alias("label"))
-    labelled, seen = materialize_measured(
-        labelled, "examples", rows=F.count("*"), positives=F.count_if(F.col("label") == 1)
-    )
-    base_rate = (seen["positives"] + 1) / (seen["rows"] + 2)
-    if seen["positives"] in (0, seen["rows"]):
+    rows, positives = labelled.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    base_rate = (positives + 1) / (rows + 2)
+    if positives in (0, rows):
         return Scorer(base_rate)
-    learner = LogisticRegression(regParam=penalty, standardization=standardize, tol=1e-4)
+    learner = LogisticRegression(
+        regParam=penalty, standardization=standardize, maxIter=40, tol=1e-4
+    )
     model = learner.fit(labelled)
     # The training summary holds on to the session, which cannot be sent to the executors.
     model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())

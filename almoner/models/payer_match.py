@@ -26,7 +26,7 @@ WITNESSES = ("records", "payments")
 # An account and its BIC as payers' banks write them, in any case, and words that name nobody.
 _ACCOUNT = r"\b([A-Za-z]{2}[0-9]{2}[A-Za-z0-9]{8,30})\b"
 _ACCOUNT_AND_BIC = rf"{_ACCOUNT}( [A-Z]{{6}}[A-Z0-9]{{2}}([A-Z0-9]{{3}})?\b)?"
-_FILLER = r"(?i)\b(nonref|e/o|gift|factuur|dhr|mw|fam)\b"
+_FILLER = r" (nonref|e o|gift|factuur|dhr|mw|fam)(?= )"
 
 
 def learn_payer_match(
@@ -44,8 +44,8 @@ def learn_payer_match(
     payments = materialize(_payments(mutations, contacts, rules, hold_out_every), "payments")
     attributes = read_table(spark, data_dir, "relation_attributes")
 
-    votes = _votes(payments, _sightings(payments, contacts, attributes))
-    candidates = materialize(_candidates(votes), "candidates")
+    sightings = materialize(_sightings(payments, contacts, attributes), "sightings")
+    candidates = materialize(_candidates(_votes(payments, sightings)), "candidates")
     scorer = fit_scorer(candidates.dropna(subset="is_right"), "is_right")
     scored = scorer.score(candidates, "confidence").drop("features", "is_right")
     best = first_per_key(scored, ["mutation_id"], [F.desc("confidence"), "predicted_id"])
@@ -73,7 +73,8 @@ def _payments(
 
 def _clues(account: Column, name: ColumnOrName) -> list[Column]:
     """The clue columns. Names keep only their letters, as banks drop dots and add titles."""
-    spaced = F.trim(F.regexp_replace(F.lower(remove_matches(name, _FILLER)), r"[^\p{L}]+", " "))
+    letters = F.regexp_replace(F.concat(F.lit(" "), F.lower(name), F.lit(" ")), r"\P{L}+", " ")
+    spaced = F.trim(remove_matches(letters, _FILLER))
     return named(
         account=F.upper(account),
         name=F.replace(spaced, F.lit(" ")),
@@ -98,7 +99,8 @@ def _sightings(payments: DataFrame, contacts: DataFrame, attributes: DataFrame)
         records.withColumn("witness", F.lit("records")),
         labelled.withColumn("witness", F.lit("payments")),
     )
-    return _one_row_per_clue(seen, "witness", "id").groupBy("witness", "clue", "value", "id").count()
+    clues = _one_row_per_clue(seen, "witness", "id")
+    return clues.groupBy("witness", "clue", "value", "id").count()
 
 
 def _votes(payments: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -108,23 +110,29 @@ def _votes(payments: DataFrame, sightings: DataFrame) -> DataFrame:
     new payments do not have. That can dethrone only the leader, so two contacts per clue suffice.
     """
     clue = ["witness", "clue", "value"]
-    leaders = top_k_per_group(sightings, clue, [F.desc("count"), "id"], 2)
+    places = {
+        f"{field}_{rank}": F.max(F.when(F.col("rank") == rank, F.col(field)))
+        for rank in (1, 2)
+        for field in ("id", "count")
+    }
     tallies = (
-        leaders.groupBy(clue)
-        .agg(F.collect_list(F.struct("id", "count")).alias("leaders"))
+        top_k_per_group(sightings, clue, [F.desc("count"), "id"], 2)
+        .groupBy(clue)
+        .agg(*named(**places))
         .join(sightings.groupBy(clue).agg(F.sum("count").alias("total")), clue)
     )
-    clues = _one_row_per_clue(payments, "mutation_id", "label")
     own_label = F.when(F.col("witness") == "payments", F.col("label"))
 
-    def without_own(leader: Column) -> Column:
-        count = leader["count"] - own_label.eqNullSafe(leader["id"]).cast("int")
-        return F.struct(named(order=-count, id=leader["id"], count=count))
+    def without_own(rank: int) -> Column:
+        contact = F.col(f"id_{rank}")
+        count = F.zeroifnull(f"count_{rank}") - F.when(own_label == contact, 1).otherwise(0)
+        return F.struct(named(order=-count, id=contact, count=count))
 
+    clues = _one_row_per_clue(payments, "mutation_id", "label")
     return (
         lookup_join(clues, tallies, ["clue", "value"], "inner")
         .withColumn("total", F.col("total") - own_label.isNotNull().cast("int"))
-        .select("*", F.inline(F.array(F.array_min(F.transform("leaders", without_own)))))
+        .select("*", F.inline(F.array(F.least(without_own(1), without_own(2)))))
         .where(F.col("count") > 0)
     )
 

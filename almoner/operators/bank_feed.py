@@ -93,7 +93,7 @@ def apply_ignore_rules(transactions: DataFrame, rules: BankRules) -> DataFrame:
 
 
 def analyse_purpose(transactions: DataFrame, recodes: DataFrame) -> DataFrame:
-    """Add the purpose's ``label`` and ``financial_type_id`` to transactions that are not ignored."""
+    """Add the purpose's ``label`` and ``financial_type_id``, unless the line is ignored."""
     purpose = F.when(F.col("ignore_reason").isNull(), F.col("purpose"))
     labelled = join_recode(transactions, recodes, "account", purpose, "label")
     typed = join_recode(labelled, recodes, "financial_type", "label", "financial_type_id")

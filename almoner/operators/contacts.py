@@ -179,7 +179,8 @@ def editor_contacts(recodes: DataFrame, taken: DataFrame, rules: ContactRules) -
     if rules.editor_names:
         names = recodes.sparkSession.createDataFrame(
             [astuple(name) for name in rules.editor_names],
-            "contact_id long, first_name string, initials string, particle string, last_name string",
+            "contact_id long, first_name string, initials string,"
+            " particle string, last_name string",
         )
         editors = editors.join(names, "contact_id", "left")
     return editors.withColumns({"source": F.lit("editor"), "type": F.lit("person")})

@@ -42,10 +42,12 @@ def near_duplicate_pairs(contacts: DataFrame, max_distance: int) -> DataFrame:
 
 
 def exact_duplicates(contacts: DataFrame) -> DataFrame:
-    """``(contact_id, survivor_id)`` for each contact that repeats a lower one's name and address."""
+    """``(contact_id, survivor_id)`` per contact that repeats a lower one's name and address."""
     people = _comparable(contacts)
     identity = [name for name in people.columns if name != "contact_id"]
-    groups = people.groupBy(identity).agg(*named(survivor_id=F.min("contact_id"), size=F.count("*")))
+    groups = people.groupBy(identity).agg(
+        *named(survivor_id=F.min("contact_id"), size=F.count("*"))
+    )
     doubled = lookup_join(people, groups.where(F.col("size") > 1), identity, "inner")
     merged = doubled.where(F.col("contact_id") != F.col("survivor_id"))
     return merged.select("contact_id", "survivor_id")

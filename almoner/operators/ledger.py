@@ -111,10 +111,8 @@ def gifts(postings: DataFrame, rules: Rules) -> DataFrame:
         & is_after_epoch("boekdatum")
     )
     given = with_contact_id(received).where(F.col("contact_id") >= rules.contacts.lowest_id)
-    return given.select(
-        "*",
-        *named(gift_date="boekdatum", year=F.year("boekdatum"), account="rekening", amount="bedrag"),
-    )
+    plain = named(gift_date="boekdatum", account="rekening", amount="bedrag")
+    return given.select("*", *plain, F.year("boekdatum").alias("year"))
 
 
 def income_movements(postings: DataFrame, rules: LedgerRules) -> DataFrame:

@@ -18,7 +18,6 @@ from almoner.functions.attributes import (
 )
 from almoner.functions.codes import CODE_WIDTH, code_pieces
 from almoner.functions.columns import named
-from almoner.functions.numbers import key_number
 from almoner.functions.text import as_code, is_blank, is_text, map_value
 from almoner.operators.bank_accounts import all_bank_attributes
 from almoner.operators.contacts import (
@@ -31,7 +30,7 @@ from almoner.operators.mandates import filter_active_mandates
 from almoner.operators.pointers import contact_pointers
 from almoner.operators.profiling import profile_columns
 from almoner.operators.recodes import editor_ids
-from almoner.plans.contacts import read_contacts
+from almoner.plans.inputs import read_contacts
 from almoner.relational.joins import mark_present
 from almoner.relational.rewrite import append_rows
 from almoner.rules import DEFAULT_RULES, Rules
@@ -70,7 +69,8 @@ def find_orphan_references(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Count the rows of each table that point at a contact number which no relation has."""
-    known = with_contact_id(read_table(spark, data_dir, "relations")).select("contact_id").distinct()
+    relations = with_contact_id(read_table(spark, data_dir, "relations"))
+    known = relations.select("contact_id").distinct()
     counts = (
         read_table(spark, data_dir, pointer.table)
         .groupBy(pointer.contact_id.alias("contact_id"))
@@ -90,7 +90,8 @@ def audit_lost_attributes(
     settings = rules.contacts
     slots = {PHONE: settings.phone_slots, EMAIL: settings.email_slots, BANK: settings.bank_slots}
     attributes = read_table(spark, data_dir, "relation_attributes")
-    attributes = attributes.withColumn("kind", as_code("sleutelcd")).where(F.col("kind").isin(*slots))
+    attributes = attributes.withColumn("kind", as_code("sleutelcd"))
+    attributes = attributes.where(F.col("kind").isin(*slots))
     has_slot = F.col("volgnummer").between(1, map_value("kind", slots))
     flaw = (
         F.when(~F.col("generiek").eqNullSafe(0), "generic")

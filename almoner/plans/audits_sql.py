@@ -145,7 +145,8 @@ FROM ibans
 SHARED_ACCOUNTS_SQL = f"""
 WITH {ATTRIBUTES},
 accounts AS (
-    SELECT upper({piece("sleutelwrd", " ", 1)}) AS iban, count(DISTINCT contact_id) AS contact_count,
+    SELECT upper({piece("sleutelwrd", " ", 1)}) AS iban,
+           count(DISTINCT contact_id) AS contact_count,
            min(contact_id) AS lowest_contact_id, max(contact_id) AS highest_contact_id,
            count(DISTINCT nullif(lower(trim({piece("informatie", ";", 1)}, ' ')), ''))
                AS holder_count

@@ -34,9 +34,10 @@ from almoner.relational.joins import lookup_join
 from almoner.relational.ranking import first_per_key
 from almoner.relational.rewrite import append_rows
 from almoner.rules import DEFAULT_RULES, Rules
+from almoner.session import run_together
 from almoner.sources.scratch import materialize, materialize_measured
 from almoner.sources.tables import read_table
-from almoner.sources.workspace import Workspace, run_together
+from almoner.sources.workspace import Workspace
 
 
 def import_bank_transactions(

@@ -84,9 +84,11 @@ candidates AS (
     FROM mutations JOIN crm_contacts ON id = quoted_id
     UNION ALL
     SELECT mutation_id,
-           CAST(row_number() OVER (PARTITION BY mutation_id ORDER BY score DESC, id) AS INT) AS rank,
+           CAST(row_number() OVER (PARTITION BY mutation_id ORDER BY score DESC, id) AS INT)
+               AS rank,
            id, score, 'name'
-    FROM (FROM mutations ANTI JOIN crm_contacts ON id = quoted_id) JOIN scores ON payer = lower(name)
+    FROM (FROM mutations ANTI JOIN crm_contacts ON id = quoted_id)
+    JOIN scores ON payer = lower(name) AND score >= 0.4
     QUALIFY rank <= 10
 )"""
 

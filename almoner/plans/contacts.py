@@ -18,23 +18,18 @@ from almoner.operators.contacts import (
     blank_flagged_addresses,
     clean_names,
     explode_segments,
-    legacy_contacts,
     with_country,
 )
 from almoner.operators.extra_contacts import find_extra_contacts
 from almoner.operators.households import household_links
 from almoner.operators.recodes import with_editor_id
+from almoner.plans.inputs import read_contacts
 from almoner.rules import DEFAULT_RULES, Rules
 from almoner.sources.tables import read_table
 
 NAME_COLUMNS = ("title", "initials", "particle", "last_name", "first_name")
 
 
-def read_contacts(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    """The contacts to migrate, not cleaned yet."""
-    return legacy_contacts(read_table(spark, data_dir, "relations"), rules.contacts)
-
-
 def project_base_contacts(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from almoner.operators.duplicates import (
     shared_identifier_links,
 )
 from almoner.operators.pointers import contact_pointers, repoint
-from almoner.plans.contacts import read_contacts
+from almoner.plans.inputs import read_contacts
 from almoner.relational.graph import follow_links
 from almoner.relational.joins import lookup_join
 from almoner.rules import DEFAULT_RULES, Rules

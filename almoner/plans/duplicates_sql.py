@@ -54,7 +54,8 @@ held AS (
 ),
 linking AS (FROM held QUALIFY count(*) OVER (PARTITION BY kind, value) <= 20),
 links AS (
-    SELECT a.contact_id AS one, b.contact_id AS other FROM linking a JOIN linking b USING (kind, value)
+    SELECT a.contact_id AS one, b.contact_id AS other
+    FROM linking a JOIN linking b USING (kind, value)
 ),
 reach(contact_id, reached) AS (
     SELECT contact_id, contact_id FROM contacts
@@ -72,7 +73,10 @@ WITH RECURSIVE walks(id, reached, seen) AS (
     FROM walks w JOIN crm_contacts c ON c.id = reached
     WHERE c.address_owner_id IS NOT NULL AND NOT list_contains(seen, reached)
 ),
-ends AS (SELECT id, arg_max(reached, len(seen)) AS reached, max(len(seen)) AS links FROM walks GROUP BY id)
+ends AS (
+    SELECT id, arg_max(reached, len(seen)) AS reached, max(len(seen)) AS links
+    FROM walks GROUP BY id
+)
 SELECT e.id,
        CASE WHEN c.id IS NULL THEN 'dangling' WHEN c.address_owner_id IS NULL THEN 'resolved'
             ELSE 'loop' END AS status,

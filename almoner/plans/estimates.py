@@ -12,15 +12,17 @@ from almoner.functions.columns import named
 from almoner.functions.names import plain_words
 from almoner.functions.text import first_match
 from almoner.operators.bank_accounts import all_bank_attributes
-from almoner.plans.giving import read_gifts
+from almoner.plans.inputs import read_gifts
 from almoner.relational.minhash import TrigramSearch
 from almoner.relational.rewrite import append_rows
 from almoner.rules import DEFAULT_RULES, Rules
+from almoner.schemas import MONEY
 from almoner.sources.tables import read_table
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _DONOR_SKETCH_BITS = 14
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_EXACT_AS_DOUBLE = 10**13
 
 
 def approx_donor_counts(
@@ -55,15 +57,30 @@ def approx_donor_counts(
 def approx_gift_quantiles(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, rank_error: float = 0.001
 ) -> DataFrame:
-    """Estimate the median and upper gift sizes per income account, within ``rank_error``."""
-    quantiles = F.percentile_approx("amount", list(_QUANTILES.values()), math.ceil(1 / rank_error))
-    accounts = (
-        read_gifts(spark, data_dir, rules)
-        .groupBy("account")
-        .agg(*named(gift_count=F.count("*"), quantiles=quantiles))
+    """Estimate the median and upper gift sizes per income account, within ``rank_error``.
+
+    Every estimate is the amount of a real gift. The sketch holds doubles, so an amount too long
+    for those is looked up again; the files' statistics make that second look nearly free.
+    """
+    gifts = read_gifts(spark, data_dir, rules).withColumn("size", F.col("amount").cast("double"))
+    sketch = F.percentile_approx("size", list(_QUANTILES.values()), math.ceil(1 / rank_error))
+    sizes = (
+        gifts.groupBy("account")
+        .agg(*named(gift_count=F.count("*"), sizes=sketch))
+        .select("account", "gift_count", F.posexplode("sizes").alias("index", "size"))
+    )
+    too_long = (
+        gifts.where(F.col("amount") >= _EXACT_AS_DOUBLE)
+        .groupBy("account", "size")
+        .agg(F.min("amount").alias("amount"))
+    )
+    amount = F.coalesce("amount", F.col("size").try_cast(MONEY))
+    quantiles = (
+        F.max(F.when(F.col("index") == index, amount)).alias(name)
+        for index, name in enumerate(_QUANTILES)
     )
-    values = (F.get("quantiles", index).alias(name) for index, name in enumerate(_QUANTILES))
-    return accounts.select("account", "gift_count", *values)
+    amounts = sizes.join(too_long, ["account", "size"], "left")
+    return amounts.groupBy("account", "gift_count").agg(*quantiles)
 
 
 def approx_frequent_payers(

@@ -12,13 +12,12 @@ from almoner.operators.channels import filter_attributes
 from almoner.operators.contacts import filter_key_range
 from almoner.operators.ledger import (
     consolidate_ledger_accounts,
-    gifts,
     income_movements,
     label_ledger_accounts,
 )
 from almoner.operators.mandates import filter_active_mandates
 from almoner.operators.notes import filter_contact_notes
-from almoner.plans.contacts import read_contacts
+from almoner.plans.inputs import read_contacts, read_gifts
 from almoner.relational.joins import mark_present
 from almoner.relational.ranking import top_k_per_group
 from almoner.rules import DEFAULT_RULES, Rules
@@ -26,11 +25,6 @@ from almoner.schemas import MONEY_TOTAL
 from almoner.sources.tables import read_table
 
 
-def read_gifts(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    """The gifts in the ledger."""
-    return gifts(read_table(spark, data_dir, "postings"), rules)
-
-
 def second_gift_per_donor(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, offset: int = 1
 ) -> DataFrame:

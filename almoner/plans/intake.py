@@ -13,10 +13,11 @@ from almoner.operators.bank_feed import distinct_mutations, flatten_mutations, s
 from almoner.operators.contacts import key_problem
 from almoner.relational.rewrite import append_rows
 from almoner.schemas import POSTINGS
+from almoner.session import run_together
 from almoner.sources.delimited import scan_tsv_extract
 from almoner.sources.feed_files import scan_json_feed, scan_xml_feed
 from almoner.sources.screening import Screened, split_by_reason
-from almoner.sources.workspace import Workspace, run_together
+from almoner.sources.workspace import Workspace
 
 # The legacy tables and the column that holds each one's key.
 LEGACY_KEYS = {

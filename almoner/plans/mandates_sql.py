@@ -58,7 +58,8 @@ WHERE contact_id IS NOT NULL AND p07 >= 1 AND due_date >= next_due_date
 PAYMENT_GAPS_SQL = f"""
 WITH {_MANDATES}, {_LEDGER},
 months AS (
-    SELECT *, CAST(DATE '2010-01-26' + to_months(CAST(unnest(range(96)) AS INT)) AS DATE) AS due_date
+    SELECT *,
+           CAST(DATE '2010-01-26' + to_months(CAST(unnest(range(96)) AS INT)) AS DATE) AS due_date
     FROM mandates
 )
 SELECT contact_id, p01n AS account, due_date, count(*) AS agreement_count,

@@ -1,0 +1,48 @@
+"""The MinHash arithmetic that runs inside a task.
+
+This module travels to the executors by value, so it must not import the rest of the package.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def band_keys(bands: int, band_size: int) -> Callable[[str, str], Column]:
+    """A function of a non-empty array of bigints and a seed, giving one key per band.
+
+    Two arrays with the same seed share a band's key if they agree in all its minimum hashes.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def keys(sets: pa.Array, seeds: pa.Array) -> pa.Array:
+        sizes = sets.value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        seed = seeds.to_numpy().view(np.uint64)
+        items = sets.flatten().to_numpy().view(np.uint64) ^ np.repeat(seed, sizes)
+        result = np.repeat(seed[:, np.newaxis], bands, axis=1)
+        for band in range(bands):
+            for _ in range(band_size):
+                items = _mix(items)
+                result[:, band] = _mix(result[:, band] ^ np.minimum.reduceat(items, starts))
+        offsets = np.arange(len(sets) + 1, dtype=np.int32) * bands
+        return pa.ListArray.from_arrays(offsets, result.ravel().view(np.int64))
+
+    return keys
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """One step of SplitMix64 (Steele, Lea and Flood, 2014), a permutation of 64-bit numbers."""
+    values = values + np.uint64(0x9E3779B97F4A7C15)
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))

@@ -79,10 +79,8 @@ def follow_links(links: DataFrame) -> DataFrame:
 
 def _choose_parents(edges: DataFrame, pass_number: int) -> DataFrame:
     """For each node, the first among itself and its neighbours in this pass's order."""
-    a, b = (
-        F.struct(named(order=F.xxhash64(end, F.lit(pass_number)) if pass_number % 2 else end, id=end))
-        for end in ("a", "b")
-    )
+    order = (lambda end: F.xxhash64(end, F.lit(pass_number))) if pass_number % 2 else F.col
+    a, b = (F.struct(named(order=order(end), id=end)) for end in ("a", "b"))
     offers = edges.select(named(node=F.explode(F.array("a", "b")), first=F.least(a, b)))
     return offers.groupBy("node").agg(F.min("first")["id"].alias("parent"))
 

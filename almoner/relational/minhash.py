@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import evaluated_once
+from almoner.relational.banding import band_keys
 from almoner.relational.joins import lookup_join, shuffle_partitions
 from almoner.relational.ranking import first_per_key
-from almoner.sources.scratch import materialize, materialize_measured
+from almoner.sources.scratch import materialize, materialize_measured, materialize_together
 
 # How many more hashes each successive split of a crowded bucket takes.
 _SPLIT_HASHES = (2, 4, 8, 16, 32, 64)
@@ -44,35 +45,35 @@ class TrigramSearch:
 
         matches = self._compare_buckets(
             self._first_buckets(probes.where(F.col("id").isNull()).drop("id")),
-            materialize(self._first_buckets(targets).drop("name"), "buckets"),
+            self._first_buckets(targets).drop("name"),
         )
         found = reduce(DataFrame.unionByName, [identical, *matches])
         return first_per_key(found, ["name"], [F.desc("similarity"), "id"])
 
     def _first_buckets(self, names: DataFrame) -> DataFrame:
-        trigrams = F.regexp_extract_all("name", F.lit("(?s)(?=(...))"), 1)
-        hashed = F.array_distinct(F.transform(trigrams, lambda trigram: F.xxhash64(trigram)))
-        bands = F.sequence(F.lit(1).cast("long"), F.lit(self.bands))
+        starts = F.sequence(F.lit(1), F.length("name") - 2)
+        hashed = F.transform(starts, lambda start: F.xxhash64(F.substring("name", start, 3)))
+        grams = evaluated_once(F.array_distinct(hashed))
         # Hashing costs far more than the few bytes of a name suggest, so use every task.
         names = names.repartition(shuffle_partitions(names.sparkSession), "name")
-        banded = names.withColumn("grams", hashed).withColumn("bucket", F.explode(bands))
-        return _split(banded, self.band_size)
+        one_bucket = names.withColumns({"grams": grams, "bucket": F.lit(0).cast("bigint")})
+        return _split(one_bucket, self.band_size, self.bands)
 
     def _compare_buckets(self, probes: DataFrame, targets: DataFrame) -> list[DataFrame]:
         matches = []
         for hashes in _SPLIT_HASHES:
+            probes, targets = materialize_together([probes, targets], "buckets")
             sizes = targets.groupBy("bucket").count()
             crowded = sizes.where(F.col("count") > self.crowd).select("bucket")
             crowded, tally = materialize_measured(crowded, "crowded", buckets=F.count("*"))
             if not tally["buckets"]:
                 break
-            probes = materialize(probes, "buckets")
             roomy = lookup_join(targets, crowded, "bucket", "left_anti")
             targets = lookup_join(targets, crowded, "bucket", "left_semi")
             shortest = first_per_key(targets, ["bucket"], [F.size("grams"), "id"])
             matches.append(self._compare(probes, roomy.unionByName(shortest)))
             probes = _split(lookup_join(probes, crowded, "bucket", "left_semi"), hashes)
-            targets = materialize(_split(targets, hashes), "buckets")
+            targets = _split(targets, hashes)
         return [*matches, self._compare(probes, targets)]
 
     def _compare(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -88,12 +89,6 @@ class TrigramSearch:
         )
 
 
-def _split(rows: DataFrame, hashes: int) -> DataFrame:
-    """Divide every bucket by more minimum hashes, which are seeded with the bucket itself."""
-    seeds = F.transform(
-        F.sequence(F.lit(1), F.lit(hashes)), lambda number: F.xxhash64("bucket", number)
-    )
-    minimums = F.transform(
-        seeds, lambda seed: F.array_min(F.transform("grams", lambda gram: F.xxhash64(gram, seed)))
-    )
-    return rows.withColumn("bucket", evaluated_once(F.xxhash64(minimums)))
+def _split(rows: DataFrame, hashes: int, ways: int = 1) -> DataFrame:
+    """Divide every bucket by more minimum hashes, in each of several independent ways."""
+    return rows.withColumn("bucket", F.explode(band_keys(ways, hashes)("grams", "bucket")))

@@ -196,12 +196,13 @@ class BankRules:
     receiving_kind: str = "GeldOntvangen"
     spending_kind: str = "GeldUitgegeven"
     payment_instrument_id: int = 5
-    # Patterns of the bank's description text. Group 1 holds the value.
+    # Java patterns of the bank's description text; group 1 holds the value. Word boundaries are
+    # written as lookarounds, because Java's \b takes accented letters for word characters.
     filler_pattern: str = r" NONREF\z"
-    iban_pattern: str = r"([A-Z]{2}[0-9]{2}[A-Z0-9]*)\b"
-    bic_pattern: str = r"\b([A-Z]{6}[A-Z0-9]{2})\b"
-    contact_pattern: str = r"\b[0-9]8[01][0-9]0000([0-9]{7})0"
-    name_pattern: str = r"\b[A-Z]{6}[A-Z0-9]{2} (.*)\z"
+    iban_pattern: str = r"([A-Z]{2}[0-9]{2}[A-Z0-9]*)(?!\w)"
+    bic_pattern: str = r"(?<!\w)([A-Z]{6}[A-Z0-9]{2})(?!\w)"
+    contact_pattern: str = r"(?<!\w)[0-9]8[01][0-9]0000([0-9]{7})0"
+    name_pattern: str = r"(?<!\w)[A-Z]{6}[A-Z0-9]{2}( .*)\z"
     batch_count_pattern: str = r"TOTAAL ([0-9]{1,9}) POSTEN"
     ignore_rules: tuple[IgnoreRule, ...] = (
         IgnoreRule("not_income", "purpose", r"^[^8]"),

@@ -1,11 +1,16 @@
-"""A Spark session with the settings the jobs run best under. Any other session works too."""
+"""Starting a session with the settings that suit the jobs best, and keeping it busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # HotSpot never compiles methods over 8000 bytes, which stages over wide rows can generate.
@@ -19,3 +24,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` go on top of the recommended ones."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("almoner").config(map=merged).getOrCreate()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent Spark actions at once, so that one's last tasks leave no cores idle."""
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]

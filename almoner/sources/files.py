@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def save_parquet(rows: DataFrame, folder: str) -> None:
+    """Write rows to a new folder. The callers track completion, so Hadoop's marker is left out."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -8,10 +8,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from almoner.session import run_together
+from almoner.sources.files import save_parquet
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``, in a folder named after the application."""
@@ -23,10 +28,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows now, and return them as a table read from the shared folder."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    save_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_together(frames: Sequence[DataFrame], purpose: str) -> list[DataFrame]:
+    """:func:`materialize` for several independent frames at once."""
+    return run_together(frames[0].sparkSession, (partial(materialize, f, purpose) for f in frames))
+
+
 def materialize_measured(
     rows: DataFrame, purpose: str, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

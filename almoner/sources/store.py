@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from almoner.sources.files import create_marker, list_names
+from almoner.sources.files import create_marker, list_names, save_parquet
 
 WRITE_MODES = ("create", "replace", "append")
 
@@ -45,10 +45,6 @@ class Commit:
     label: str | None
 
 
-def _save_parquet(rows: DataFrame, folder: str) -> None:
-    rows.write.parquet(folder)
-
-
 class StoredTable:
     """An output table at ``path``. ``save`` writes rows to a new folder, as Parquet by default."""
 
@@ -56,7 +52,7 @@ class StoredTable:
         self,
         spark: SparkSession,
         path: str,
-        save: Callable[[DataFrame, str], None] = _save_parquet,
+        save: Callable[[DataFrame, str], None] = save_parquet,
     ) -> None:
         self.spark = spark
         self.path = path

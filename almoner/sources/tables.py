@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.schemas import TABLES
 
 
 class SchemaMismatch(ValueError):
-    """An input table lacks a declared column, or holds it in another type."""
+    """An input table is missing, lacks a declared column, or holds one in another type."""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,7 +17,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     The files' own schema is checked, because Spark would read a missing column as all null.
     """
-    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    try:
+        rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        raise SchemaMismatch(f"table {name} cannot be read: {error}") from error
     found = {field.name.lower(): field.dataType.simpleString().lower() for field in rows.schema}
     problems = [
         f"{field.name} is {found.get(field.name, 'missing')}, expected {expected}"

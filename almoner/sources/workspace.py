@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.session import run_together
 from almoner.sources.scratch import scratch_folder
 from almoner.sources.store import StoredTable
 from almoner.sources.tables import read_table
 
-Result = TypeVar("Result")
-
 
 class Workspace:
     """Input tables in ``data_dir``, which never change, and output tables in ``out_dir``.
@@ -49,10 +44,3 @@ class Workspace:
         """Replace several output tables, writing them side by side."""
         writes = (partial(self.table(name).replace, rows) for name, rows in tables.items())
         run_together(self.spark, writes)
-
-
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark actions at once, so that one's last tasks leave no cores idle."""
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]

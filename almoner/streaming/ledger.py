@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from almoner.operators.ledger import to_contributions
 from almoner.rules import DEFAULT_RULES, Rules
 from almoner.schemas import CONTRIBUTION_NAMES
+from almoner.session import run_together
 from almoner.sources.delimited import without_commas
 from almoner.sources.export import contribution_export
-from almoner.sources.workspace import Workspace, run_together
+from almoner.sources.workspace import Workspace
 from almoner.streaming.runner import Inbox, start_query
 
 JOURNAL_COLUMNS = ("document", "doc_regel", *CONTRIBUTION_NAMES.values())

@@ -14,9 +14,9 @@ from almoner.operators.notes import (
     split_note_corpus,
 )
 from almoner.rules import DEFAULT_RULES, Rules
+from almoner.session import run_together
 from almoner.sources.archives import scan_zip_members
 from almoner.sources.store import StoredTable
-from almoner.sources.workspace import run_together
 from almoner.streaming.keyed import KeyedTable
 from almoner.streaming.runner import Inbox, held, start_query
 

@@ -7,9 +7,10 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from almoner.schemas import TABLES
+from almoner.sources.store import StoredTable
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
@@ -57,3 +58,13 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
         found = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in actual.dtypes]
         assert found == columns, f"columns are {found}, expected {columns}"
         assert_rows(actual, expected.fetchall())
+
+
+def stored(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """An output table that a job wrote."""
+    return StoredTable(spark, f"{out_dir}/{name}").read()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would run, or has run, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
