@@ -10,6 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from almoner.catalog import BATCH_JOBS, STREAM_JOBS, summary
 from almoner.plans.databases import migrate_between_databases
 from almoner.plans.migration import ALL_STEPS, STEPS, migrate
@@ -17,6 +19,7 @@ from almoner.rules import DEFAULT_RULES, Rules, load_rules
 from almoner.session import build_session
 from almoner.sources.database import Database
 from almoner.sources.export import BrokenExport
+from almoner.sources.scratch import remove_scratch
 from almoner.sources.store import StoredTable
 from almoner.sources.tables import SchemaMismatch
 from almoner.streaming.runner import Inbox
@@ -32,12 +35,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("almoner").setLevel(logging.INFO)
+    starts_session = SparkSession.getActiveSession() is None
     try:
         options.command(options)
     except UsageError as error:
         parser.error(str(error))
     except (SchemaMismatch, BrokenExport, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
+    finally:
+        if starts_session and (spark := SparkSession.getActiveSession()):
+            remove_scratch(spark)
 
 
 def _list(options: argparse.Namespace) -> None:

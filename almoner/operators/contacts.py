@@ -17,9 +17,10 @@ from almoner.functions.text import fold, fold_literal, is_blank, is_text, join_f
 from almoner.operators.recodes import editor_ids, join_code_book, join_recode
 from almoner.relational.joins import mark_present
 from almoner.relational.keys import repeated_keys, rows_with_unique_key
-from almoner.relational.rewrite import update_where
+from almoner.relational.rewrite import absent_rows, update_where
 from almoner.rules import CodeRule, ContactRules
 
+NAME_COLUMNS = ("title", "initials", "particle", "last_name", "first_name")
 ADDRESS_COLUMNS = ("street_line", "street", "house_number", "postcode", "city")
 
 
@@ -165,7 +166,8 @@ def suffix_role_names(contacts: DataFrame, rules: ContactRules) -> DataFrame:
 
 def blank_flagged_addresses(contacts: DataFrame, rules: ContactRules) -> DataFrame:
     """Empty the address, but not the country, of contacts that want no mail."""
-    return update_where(contacts, in_segment("no_mail", rules), dict.fromkeys(ADDRESS_COLUMNS, ""))
+    blanks = {name: "" for name in ADDRESS_COLUMNS if name in contacts.columns}
+    return update_where(contacts, in_segment("no_mail", rules), blanks)
 
 
 def editor_contacts(recodes: DataFrame, taken: DataFrame, rules: ContactRules) -> DataFrame:
@@ -173,9 +175,7 @@ def editor_contacts(recodes: DataFrame, taken: DataFrame, rules: ContactRules) -
 
     A user whose id is among ``taken(contact_id)`` gets none. Names come from the rules.
     """
-    editors = editor_ids(recodes)
-    clashes = taken.join(editors, "contact_id", "left_semi")
-    editors = editors.join(clashes, "contact_id", "left_anti")
+    editors = absent_rows(taken, editor_ids(recodes), "contact_id")
     if rules.editor_names:
         names = recodes.sparkSession.createDataFrame(
             [astuple(name) for name in rules.editor_names],

@@ -59,6 +59,11 @@ def editor_ids(recodes: DataFrame) -> DataFrame:
     return ids.dropna().distinct()
 
 
+def financial_types(recodes: DataFrame) -> DataFrame:
+    """The ``id`` and ``name`` of the financial types that the CRM has."""
+    return _map(recodes, "financial_type").select(named(id=key_number("_new"), name="_old"))
+
+
 def _map(recodes: DataFrame, map_name: str) -> DataFrame:
     entries = recodes.where(F.col("map_name") == map_name)
     return entries.select(named(_old="old_value", _new="new_value"))

@@ -18,23 +18,27 @@ from almoner.functions.attributes import (
 )
 from almoner.functions.codes import CODE_WIDTH, code_pieces
 from almoner.functions.columns import named
+from almoner.functions.numbers import total
 from almoner.functions.text import as_code, is_blank, is_text, map_value
 from almoner.operators.bank_accounts import all_bank_attributes
 from almoner.operators.contacts import (
     classify_contact_type,
     crm_identity,
     in_id_range,
+    rejected_relations,
     with_contact_id,
 )
+from almoner.operators.ledger import consolidate_ledger_accounts, is_income, to_contributions
 from almoner.operators.mandates import filter_active_mandates
 from almoner.operators.pointers import contact_pointers
 from almoner.operators.profiling import profile_columns
-from almoner.operators.recodes import editor_ids
+from almoner.operators.recodes import editor_ids, join_code_book, join_recode
 from almoner.plans.inputs import read_contacts
 from almoner.relational.joins import mark_present
 from almoner.relational.rewrite import append_rows
 from almoner.rules import DEFAULT_RULES, Rules
 from almoner.sources.tables import read_table
+from almoner.sources.workspace import Workspace
 
 
 def check_contact_keys(
@@ -65,6 +69,11 @@ def check_contact_keys(
     )
 
 
+def list_rejected_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the legacy contact rows that the migration will quarantine, for a clerk to repair."""
+    return rejected_relations(read_table(spark, data_dir, "relations"))
+
+
 def find_orphan_references(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -83,6 +92,57 @@ def find_orphan_references(
     return append_rows(*counts)
 
 
+def find_unmapped_values(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Count the legacy codes that no map knows, and that would get a default or stay as they are.
+
+    These are user codes, country codes, the accounts of active mandates, and income accounts after
+    folding. Each table is counted per code before anything is looked up.
+    """
+    work = Workspace(spark, data_dir)
+
+    def unmapped(table: str, rows: DataFrame, map_name: str, code: Column) -> DataFrame:
+        used = rows.groupBy(code.alias("value")).count().where(~is_blank("value"))
+        if map_name == "country":
+            country_list = rules.contacts.country_list
+            mapped = join_code_book(used, work.source("code_book"), country_list, "value", "new")
+        else:
+            mapped = join_recode(used, work.source("recodes"), map_name, "value", "new")
+        place = named(source_table=F.lit(table), map_name=F.lit(map_name))
+        return mapped.where(F.isnull("new")).select(*place, "value", *named(row_count="count"))
+
+    mandates = filter_active_mandates(work.source("agreements"), rules.mandates)
+    income = work.source("postings").where(is_income(rules.ledger))
+    income = consolidate_ledger_accounts(income, rules.ledger)
+    return append_rows(
+        unmapped("relations", work.source("relations"), "editor", as_code("opc")),
+        unmapped("relations", work.source("relations"), "country", as_code("lan")),
+        unmapped("note_headers", work.source("note_headers"), "editor", as_code("opc")),
+        unmapped("agreements", mandates, "account", F.col("account")),
+        unmapped("postings", income, "account", F.col("rekening")),
+    )
+
+
+def find_unloadable_contributions(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Total the exported contributions whose giver will not be in the CRM after the migration.
+
+    The importer would reject these or, worse, book them on an extra contact who got that number.
+    A null ``contact_id`` stands for all keys that are no number.
+    """
+    work = Workspace(spark, data_dir)
+    givers = (
+        to_contributions(work.source("postings"), work.source("recodes"), rules.ledger)
+        .groupBy(F.col("contribution_contact_id").alias("contact_id"))
+        .agg(*named(contribution_count=F.count("*"), total_amount=total("total_amount")))
+    )
+    kept = work.source("crm_contacts").where(~in_id_range("id", rules.contacts)).select("id")
+    present = read_contacts(spark, data_dir, rules).select("contact_id").union(kept)
+    return givers.join(present, "contact_id", "left_anti")
+
+
 def audit_lost_attributes(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

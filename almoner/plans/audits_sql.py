@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from almoner.plans.ledger_sql import CONTRIBUTIONS_SQL
 from almoner.plans.shared_sql import (
     ATTRIBUTES,
     CONTACT_NUMBER,
     CONTACT_TYPE,
     CONTACTS,
     DISPLAY_NAME,
+    EDITOR_CODE,
+    FOLDED_ACCOUNT,
     IS_ACTIVE_AGREEMENT,
     NOTE_OWNER,
     UNKNOWN,
     folded,
+    money,
     piece,
 )
 from almoner.schemas import DATE, TABLES, TEXT
@@ -37,6 +41,15 @@ problems AS (
 SELECT * FROM problems WHERE problem IS NOT NULL
 """
 
+REJECTED_RELATIONS_SQL = f"""
+SELECT *, CASE WHEN relatienr IS NULL THEN 'null_key'
+               WHEN trim(relatienr, ' ') = '' THEN 'empty_key'
+               WHEN {CONTACT_NUMBER} IS NULL THEN 'malformed_key'
+               ELSE 'repeated_key' END AS reason
+FROM relations
+QUALIFY {CONTACT_NUMBER} IS NULL OR count(*) OVER (PARTITION BY {CONTACT_NUMBER}) > 1
+"""
+
 ORPHANS_SQL = f"""
 WITH pointers AS (
     SELECT 'relation_attributes' AS source_table, {CONTACT_NUMBER} AS contact_id
@@ -50,6 +63,34 @@ FROM pointers ANTI JOIN (SELECT {CONTACT_NUMBER} AS contact_id FROM relations) U
 WHERE contact_id IS NOT NULL GROUP BY ALL
 """
 
+UNMAPPED_VALUES_SQL = f"""
+WITH used(source_table, map_name, value) AS (
+    SELECT 'relations', 'editor', {EDITOR_CODE} FROM relations
+    UNION ALL SELECT 'relations', 'country', upper(rtrim(lan, ' ')) FROM relations
+    UNION ALL SELECT 'note_headers', 'editor', {EDITOR_CODE} FROM note_headers
+    UNION ALL SELECT 'agreements', 'account', p01n FROM agreements WHERE {IS_ACTIVE_AGREEMENT}
+    UNION ALL SELECT 'postings', 'account', {FOLDED_ACCOUNT} FROM postings WHERE rekening LIKE '8%'
+),
+known(map_name, value) AS (
+    SELECT map_name, old_value FROM recodes WHERE map_name <> 'country'
+    UNION ALL
+    SELECT 'country', upper(rtrim(waarde, ' '))
+    FROM code_book WHERE tabelnr = '002' AND omschrijv IS NOT NULL
+)
+SELECT *, count(*) AS row_count
+FROM used ANTI JOIN known USING (map_name, value) WHERE trim(value, ' ') <> '' GROUP BY ALL
+"""
+
+UNLOADABLE_CONTRIBUTIONS_SQL = f"""
+WITH {CONTACTS}
+SELECT contribution_contact_id AS contact_id, count(*) AS contribution_count,
+       {money("sum(total_amount)")} AS total_amount
+FROM ({CONTRIBUTIONS_SQL})
+ANTI JOIN contacts c ON c.contact_id = contribution_contact_id
+ANTI JOIN (FROM crm_contacts WHERE id NOT BETWEEN 35 AND 100000000) ON id = contribution_contact_id
+GROUP BY contribution_contact_id
+"""
+
 ATTRIBUTE_FATES_SQL = f"""
 WITH {CONTACTS}, {ATTRIBUTES},
 flawed AS (

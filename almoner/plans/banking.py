@@ -24,6 +24,7 @@ from almoner.operators.bank_feed import (
 from almoner.operators.ledger import is_direct_debit
 from almoner.operators.matching import (
     OUTCOME_TABLES,
+    create_contributions,
     match_automatically,
     outcome,
     review_suggestions,
@@ -91,6 +92,17 @@ def process_bank_feed(
     )
 
 
+def bank_create_contributions(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Show the contributions that processing the feed would create, without storing any."""
+    work = Workspace(spark, data_dir)
+    lines = _classified_lines(work, rules).where(F.isnull("ignore_reason"))
+    lines = lines.drop("description", "party_iban", "party_bic", "label")
+    matched = match_automatically(lines, work.source("crm_contacts"), rules.bank)
+    return create_contributions(matched.where(outcome() == "created"), rules.bank)
+
+
 def bank_match_candidates(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

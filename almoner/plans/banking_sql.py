@@ -115,6 +115,13 @@ SELECT mutation_id, line_no, outcome, if(outcome = 'created', matched_id, NULL)
 FROM decided
 """
 
+CREATED_CONTRIBUTIONS_SQL = f"""
+WITH {FEED}, {_MATCHES}
+SELECT mutation_id, line_no, matched_id AS contact_id, amount,
+       CAST(booking_date AS DATE) AS receive_date, financial_type_id, 5 AS payment_instrument_id
+FROM decided WHERE outcome = 'created'
+"""
+
 MATCH_CANDIDATES_SQL = f"WITH {FEED}, {_MATCHES} SELECT * FROM candidates"
 
 REVIEW_QUEUE_SQL = f"""

@@ -15,6 +15,7 @@ from almoner.operators.channels import (
 )
 from almoner.operators.contacts import (
     ADDRESS_COLUMNS,
+    NAME_COLUMNS,
     blank_flagged_addresses,
     clean_names,
     explode_segments,
@@ -27,8 +28,6 @@ from almoner.plans.inputs import read_contacts
 from almoner.rules import DEFAULT_RULES, Rules
 from almoner.sources.tables import read_table
 
-NAME_COLUMNS = ("title", "initials", "particle", "last_name", "first_name")
-
 
 def project_base_contacts(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES

@@ -9,6 +9,7 @@ from almoner.plans.shared_sql import (
     amount,
     folded,
     money,
+    number,
     recoded,
 )
 from almoner.schemas import CONTRIBUTIONS, TEXT
@@ -55,6 +56,18 @@ _EXPORTED_COLUMNS = ", ".join(
 
 CONTRIBUTIONS_SQL = f"WITH {_INCOME}, {_DONATIONS} SELECT {_EXPORTED_COLUMNS} FROM donations"
 
+FINANCIAL_TYPES_SQL = f"""
+WITH known AS (
+    SELECT {number("new_value")} AS id, old_value AS name
+    FROM recodes WHERE map_name = 'financial_type'
+),
+missing AS (SELECT financial_type AS name FROM ({CONTRIBUTIONS_SQL}) EXCEPT SELECT name FROM known)
+SELECT id, name, false AS added FROM known
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM known) + row_number() OVER (ORDER BY name), name, true
+FROM missing
+"""
+
 EXCLUDED_POSTINGS_SQL = f"""
 WITH {_INCOME}
 SELECT document, doc_regel, dagboek, boekdatum, rekening, bedrag, omschrijv, reason

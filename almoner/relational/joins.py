@@ -23,30 +23,19 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows with arbitrarily skewed keys to a lookup that has few rows per key.
 
-    ``how`` is left, inner, left_semi or left_anti. If either side is under the session's
-    broadcast threshold, this is a plain join. Otherwise the heaviest keys, null included, are
-    counted first and salted: their rows spread over all tasks and their lookup rows are copied to
-    each. Adaptive execution cannot be left to do that, as it never splits a join that directly
-    follows an aggregation, and most lookups are one.
+    ``how`` is left, inner, left_semi or left_anti. The session's broadcast threshold decides the
+    way. A small lookup is joined plainly, and Spark broadcasts it. For few rows, a large lookup is
+    first cut down to their keys, so that it need not be shuffled. If both sides are large, the
+    heaviest keys are salted.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _either_is_small(rows, lookup):
-        return rows.join(lookup, keys, how)
-
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    salts = shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > salts)
-    heaviest = counts.orderBy(F.desc("count")).limit(min(salts, MAX_HOT_KEYS)).collect()
-    if not heaviest:
-        return rows.join(lookup, keys, how)
-
-    # Unlike a random salt, a row's input partition is the same when its task runs again, and
-    # unlike a hash of the row it also parts exact copies.
-    is_hot = key_hash.isin([row.key_hash for row in heaviest])
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    small = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if _input_bytes(rows) <= small:
+        if how != "inner" and _input_bytes(lookup) > small:
+            lookup = lookup.join(rows.select(keys).distinct(), keys, "left_semi")
+    elif _estimated_bytes(lookup) > small:
+        return _salted_join(rows, lookup, keys, how)
+    return rows.join(lookup, keys, how)
 
 
 def mark_present(rows: DataFrame, keys: DataFrame, into: str) -> DataFrame:
@@ -107,10 +96,34 @@ def tiled_join(
     return pairs.drop("_row", "_column")
 
 
-def _either_is_small(rows: DataFrame, lookup: DataFrame) -> bool:
-    """Whether all files behind ``rows``, or the lookup as estimated, could be broadcast."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Count the keys, null included, and spread the rows of the heaviest over all tasks.
+
+    Adaptive execution cannot be left to do this. It never splits a join that directly follows an
+    aggregation, and most lookups are one.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    salts = shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > salts)
+    heaviest = counts.orderBy(F.desc("count")).limit(min(salts, MAX_HOT_KEYS)).collect()
+    if not heaviest:
+        return rows.join(lookup, keys, how)
+
+    # Unlike a random salt, a row's input partition is the same when its task runs again, and
+    # unlike a hash of the row it also parts exact copies.
+    is_hot = key_hash.isin([row.key_hash for row in heaviest])
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all files that the rows are made from."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    if sum(scans.apply(i).computeStats().sizeInBytes() for i in range(scans.size())) <= limit:
-        return True
-    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return sum(scans.apply(index).computeStats().sizeInBytes() for index in range(scans.size()))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark decides whether to broadcast the rows."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -210,6 +210,8 @@ class BankRules:
     )
     automatic: MatchProfile = MatchProfile(min_score=0.85, skipped_types=("Household",))
     manual: MatchProfile = MatchProfile(min_score=0.4)
+    # However the automatic profile is set, no contribution is created below this score.
+    creation_threshold: float = 0.7
     suggested_contacts: int = 10
     manual_probability: float = 0.5
     ignore_probability: float = 0.1

@@ -15,13 +15,20 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from almoner.session import run_together
-from almoner.sources.files import save_parquet
+from almoner.sources.files import hadoop_path, save_parquet
+
+_OWN_FOLDER = f"almoner-{uuid.uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, in a folder named after the application."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_root(spark)}/almoner-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new path in this process's own folder under ``spark.checkpoint.dir``."""
+    return f"{_shared_root(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Remove the folder that this process made. DataFrames that jobs returned may still read it."""
+    file_system, own_folder = hadoop_path(spark, f"{_shared_root(spark)}/{_OWN_FOLDER}")
+    file_system.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
