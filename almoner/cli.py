@@ -77,7 +77,8 @@ def _stream(options: argparse.Namespace) -> None:
     settings = _accepted(job, data_dir=options.input, out_dir=options.output, rules=options.rules)
     if None in settings.values():
         raise UsageError(f"{options.job} needs --input for the tables that stand still")
-    inbox = Inbox(options.inbox, options.files_per_batch, options.interval)
+    pace = options.files_per_batch, options.interval, options.state_partitions
+    inbox = Inbox(options.inbox, *pace)
     job(build_session(), inbox, **settings).awaitTermination()
 
 
@@ -153,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", required=True, help="folder of output tables and saved progress")
     option("--files-per-batch", type=int, default=Inbox.files_per_batch)
     option("--interval", help="keep running and look this often, such as '5 minutes'")
+    option("--state-partitions", type=int, help="tasks that share the state; fixed at first start")
 
     option = add("databases", _databases, "migrate from a legacy database into a CRM database")
     option("--connections", required=True, type=Path, help="JSON file describing both databases")

@@ -39,8 +39,8 @@ def fit_scorer(
 ) -> Scorer:
     """Fit a boolean ``label`` to ``features`` with an L2 ``penalty``.
 
-    The examples are read several times, so they should be materialized. Word indicators should not
-    be standardized, as that would let rare words escape the penalty.
+    The examples are read more than once, so they should be materialized. Indicators of words
+    should not be standardized, as that would let rare words escape the penalty.
     """
     labelled = examples.select("features", F.col(label).cast("double").alias("label"))
     rows, positives = labelled.select(F.count("*"), F.count_if(F.col("label") == 1)).first()

@@ -13,6 +13,7 @@ from almoner.functions.dates import parse_local_time
 from almoner.functions.numbers import array_total, key_number, parse_amount
 from almoner.functions.text import contains_match, first_match, remove_matches
 from almoner.operators.recodes import join_recode
+from almoner.relational.keys import drop_copies
 from almoner.rules import BankRules
 
 LINES = "mutatieregels.cmutatielistregel"
@@ -21,7 +22,7 @@ LINE_KEY = ("mutation_id", "line_no")
 
 def distinct_mutations(mutations: DataFrame) -> DataFrame:
     """Each mutation once. A mutation that was fetched again is an exact copy."""
-    return mutations.dropDuplicates(["mutation_id"])
+    return drop_copies(mutations, "mutation_id")
 
 
 def parse_mutations(mutations: DataFrame, rules: BankRules) -> DataFrame:

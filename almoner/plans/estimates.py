@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.attributes import holder_of
-from almoner.functions.columns import named
+from almoner.functions.columns import evaluated_once, named
 from almoner.functions.names import plain_words
 from almoner.functions.text import first_match
 from almoner.operators.bank_accounts import all_bank_attributes
@@ -95,7 +95,7 @@ def approx_frequent_payers(
     Counts come from a frequent-items sketch. They are off by less than half the ``error`` share,
     so every account at ``share`` is listed and none below ``share - error``.
     """
-    iban = first_match("omschrijving", rules.bank.iban_pattern)
+    iban = evaluated_once(first_match("omschrijving", rules.bank.iban_pattern))
     mutations = read_table(spark, data_dir, "bank_mutations")
     payers = mutations.select("mutation_id", iban.alias("iban")).distinct().dropna()
     listed = math.ceil(1 / (share - error))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import evaluated_once, named
-from almoner.relational.joins import lookup_join, tiled_join
+from almoner.relational.joins import TILE_ROWS, lookup_join, shuffle_partitions, tile
 from almoner.relational.ranking import top_k_per_group
-from almoner.sources.scratch import materialize
+from almoner.relational.tile_scores import SCORED_SCHEMA, best_in_tile
+from almoner.sources.scratch import materialize, materialize_together
 
 _CHARACTER_CLASSES = 127
 _SEARCH_RADII = (1, 2)
@@ -52,16 +53,10 @@ def close_name_pairs(names: DataFrame, max_distance: int) -> DataFrame:
     Gives ``(block, name, other_name, distance)`` with name <= other_name, so each name is also
     paired with itself.
     """
-    signed = with_edit_signatures(names, "name", max_distance)
-    candidates = (
-        signed.join(signed.withColumnRenamed("name", "other_name"), ["block", "signature"])
-        .where(F.col("name") < F.col("other_name"))
-        .select("block", "name", "other_name")
-        .distinct()
-        .unionByName(names.withColumn("other_name", F.col("name")))
-    )
-    distance = evaluated_once(F.levenshtein("name", "other_name", max_distance))
-    return candidates.withColumn("distance", distance).where(F.col("distance") >= 0)
+    others = names.withColumnRenamed("name", "other_name")
+    pairs = _pairs_within(names, "name", others, "other_name", max_distance)
+    ordered = pairs.where(F.col("name") <= F.col("other_name"))
+    return ordered.withColumn("distance", F.levenshtein("name", "other_name"))
 
 
 @dataclass(frozen=True)
@@ -72,15 +67,20 @@ class NameSearch:
     ``min_score``. Equal scores go by id. With ``only_best``, the places after the first are
     reliable only if they tie with it, which is all that a test for ambiguity needs.
 
-    A last word that more than ``crowd`` targets share is searched outwards: first within one edit,
-    then within two, and a name is done as soon as nothing further away could enter its list. The
-    names left over are compared in tiles. The result is exact either way.
+    The way depends on how many targets share a last word, and the result is exact in each:
+
+    - Up to ``crowd``, a name is simply joined to them.
+    - Beyond it they are scored in tiles, of which only each name's best few leave the task.
+    - Beyond ``throng``, the search first goes outwards by edit signatures: within one edit, then
+      within two. A name needs no tiles once nothing further away could enter its list.
     """
 
     min_score: float
     keep: int
     only_best: bool = False
-    crowd: int = 500
+    crowd: int = 300
+    throng: int = 20_000
+    tile_rows: int = TILE_ROWS
 
     def run(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
         """For ``probes(name)`` and ``targets(name, id)``: ``(name, matches)`` per matched name.
@@ -95,54 +95,83 @@ class NameSearch:
         ).withColumnsRenamed({"name": "other_name", "stem": "other_stem"})
 
         sizes = _split_last_word(targets).groupBy("block").count()
-        crowded = sizes.where(F.col("count") > self.crowd).select("block")
-        ranked = []
-        if not crowded.isEmpty():
-            crowded = materialize(crowded, "crowded-words")
-            probes = materialize(probes, "probes")
-            directory = materialize(directory, "directory")
-            ranked += self._search_outwards(
-                lookup_join(probes, crowded, "block", "left_semi"),
-                lookup_join(directory, crowded, "block", "left_semi"),
-            )
+        largest = sizes.agg(F.max("count")).first()[0] or 0
+        scored = []
+        if largest > self.crowd:
+            crowded = sizes.where(F.col("count") > self.crowd)
+            probes, directory, crowded = materialize_together([probes, directory, crowded], "names")
+            undecided = probes
+            if largest > self.throng:
+                thronged = crowded.where(F.col("count") > self.throng)
+                scored, undecided = self._search_outwards(probes, directory, thronged)
+            scored.append(self._score_tiles(undecided, _in_blocks(directory, crowded)))
             directory = lookup_join(directory, crowded, "block", "left_anti")
-        ranked.append(self._rank(lookup_join(probes, directory, "block", "inner")))
+        scored.append(self._score_pairs(lookup_join(probes, directory, "block", "inner")))
 
         matches = F.sort_array(F.collect_list(F.struct("rank", "id", "score")))
-        return reduce(DataFrame.unionByName, ranked).groupBy("name").agg(matches.alias("matches"))
-
-    def _search_outwards(self, probes: DataFrame, directory: DataFrame) -> list[DataFrame]:
-        ranked = []
+        ranked = self._rank(reduce(DataFrame.unionByName, scored))
+        return ranked.groupBy("name").agg(matches.alias("matches"))
+
+    def _search_outwards(
+        self, probes: DataFrame, directory: DataFrame, blocks: DataFrame
+    ) -> tuple[list[DataFrame], DataFrame]:
+        """The matches of names in these blocks that near names decide, and all other names."""
+        others = lookup_join(probes, blocks, "block", "left_anti")
+        probes, directory = _in_blocks(probes, blocks), _in_blocks(directory, blocks)
+        scored = []
         for radius in _SEARCH_RADII:
-            near = with_edit_signatures(probes, "stem", radius).join(
-                with_edit_signatures(directory, "other_stem", radius), ["block", "signature"]
-            )
-            near = near.where(F.levenshtein("stem", "other_stem", radius) >= 0)
-            found = materialize(self._rank(near.drop("signature").distinct()), "near-names")
+            near = _pairs_within(probes, "stem", directory, "other_stem", radius)
+            found = materialize(self._rank(self._score_pairs(near)), "near-names")
 
             # The best score outside the radius is that of radius + 1 inserted characters.
             outside = F.length("name") / (F.length("name") + radius + 1) + _FLOAT_TOLERANCE
             deciding_rank = 1 if self.only_best else self.keep
             decided = found.where((F.col("rank") == deciding_rank) & (F.col("score") > outside))
             probes = probes.where(outside >= self.min_score).join(decided, "name", "left_anti")
-            probes = materialize(probes, "probes")
-            ranked.append(found.join(probes, "name", "left_anti"))
-        return [*ranked, self._rank(tiled_join(probes, directory, ["block"]))]
+            probes = materialize(probes, "names")
+            scored.append(found.join(probes, "name", "left_anti").drop("rank"))
+        return scored, probes.unionByName(others)
 
-    def _rank(self, pairs: DataFrame) -> DataFrame:
+    def _score_pairs(self, pairs: DataFrame) -> DataFrame:
         """Score pairs of names. Their common last word adds nothing to the distance."""
         lengths = F.length("name"), F.length("other_name")
         floor = self.min_score - _FLOAT_TOLERANCE
         score = 1 - F.levenshtein("stem", "other_stem") / F.greatest(*lengths)
-        scored = (
+        return (
             pairs.where(F.least(*lengths) >= floor * F.greatest(*lengths))
             .select("name", "ids", evaluated_once(score).alias("score"))
             .where(F.col("score") >= floor)
             .select("name", "score", F.explode("ids").alias("id"))
         )
+
+    def _score_tiles(self, probes: DataFrame, directory: DataFrame) -> DataFrame:
+        probes, directory, tile_key = tile(probes, directory, ["block"], self.tile_rows)
+        best = best_in_tile(self.min_score - _FLOAT_TOLERANCE, self.keep)
+        tiles = probes.groupBy(tile_key).cogroup(directory.groupBy(tile_key))
+        scored = tiles.applyInArrow(best, SCORED_SCHEMA)
+        return scored.select("name", "score", F.explode("ids").alias("id"))
+
+    def _rank(self, scored: DataFrame) -> DataFrame:
         return top_k_per_group(scored, ["name"], [F.desc("score"), "id"], self.keep)
 
 
+def _pairs_within(
+    left: DataFrame, text: str, right: DataFrame, other_text: str, radius: int
+) -> DataFrame:
+    """The distinct pairs of rows from one ``block`` whose texts lie within ``radius`` edits."""
+    key = ["block", "signature"]
+    # Far more pairs come out than rows go in, so all tasks are used however small the input is.
+    tasks = shuffle_partitions(left.sparkSession)
+    left = with_edit_signatures(left, text, radius).repartition(tasks, *key)
+    right = with_edit_signatures(right, other_text, radius).repartition(tasks, *key)
+    pairs = left.join(right.hint("merge"), key).drop("signature")
+    return pairs.where(F.levenshtein(text, other_text, radius) >= 0).distinct()
+
+
+def _in_blocks(names: DataFrame, blocks: DataFrame) -> DataFrame:
+    return lookup_join(names, blocks, "block", "left_semi")
+
+
 def _split_last_word(names: DataFrame) -> DataFrame:
     last_word = F.substring_index("name", " ", -1)
     stem = F.left("name", F.length("name") - F.length(last_word))

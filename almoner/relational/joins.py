@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.relational.ranking import first_per_key
+from almoner.sources.scratch import materialize
 
 MAX_HOT_KEYS = 1000
-TILE_ROWS = 1000
+TILE_ROWS = 2000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -67,33 +68,40 @@ def as_of_join(
     return lookup_join(rows, first_per_key(near, [*on, date], [F.desc(event_date)]), [*on, date])
 
 
-def tiled_join(
+def tile(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
-) -> DataFrame:
-    """Inner join of distinct rows, for keys that are frequent on both sides.
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Cut the distinct rows of keys that are frequent on both sides into tiles.
 
-    The rows of a key are cut into tiles of about ``tile_rows`` by ``tile_rows``, which are dealt
-    out over all tasks. Both sides are read more than once, so they should be materialized.
+    Gives both sides and the columns that name a tile. Every pair of rows with one key meets in
+    exactly one tile, of about ``tile_rows`` by ``tile_rows`` at most, and the tiles are dealt out
+    over all tasks. Both sides are read more than once, so they should be materialized.
     """
+    tile_key = [*on, "_row", "_column"]
 
     def strips(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
 
-    grid = strips(left, "_row").join(strips(right, "_column"), list(on))
+    grid = materialize(strips(left, "_row").join(strips(right, "_column"), list(on)), "tiles")
 
-    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+    def deal(side: DataFrame, own: str, other: str) -> DataFrame:
         placed = lookup_join(side, grid, on, "inner").select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), f"{own}s").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
         )
         # With the number given, adaptive execution does not merge these small but costly tasks.
-        return placed.repartition(shuffle_partitions(side.sparkSession), *on, "_row", "_column")
+        return placed.repartition(shuffle_partitions(side.sparkSession), *tile_key)
+
+    return deal(left, "_row", "_column"), deal(right, "_column", "_row"), tile_key
+
 
-    pairs = tiles(left, "_row", "_column").join(
-        tiles(right, "_column", "_row"), [*on, "_row", "_column"]
-    )
-    return pairs.drop("_row", "_column")
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Inner join by way of :func:`tile`, for results that are rightly many pairs per key."""
+    left, right, tile_key = tile(left, right, on, tile_rows)
+    return left.join(right, tile_key).drop(*tile_key[len(on) :])
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -55,7 +55,7 @@ class TrigramSearch:
         hashed = F.transform(starts, lambda start: F.xxhash64(F.substring("name", start, 3)))
         grams = evaluated_once(F.array_distinct(hashed))
         # Hashing costs far more than the few bytes of a name suggest, so use every task.
-        names = names.repartition(shuffle_partitions(names.sparkSession), "name")
+        names = names.repartition(shuffle_partitions(names.sparkSession), F.xxhash64("name"))
         one_bucket = names.withColumns({"grams": grams, "bucket": F.lit(0).cast("bigint")})
         return _split(one_bucket, self.band_size, self.bands)
 

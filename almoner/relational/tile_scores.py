@@ -1,0 +1,86 @@
+"""Scoring one tile of names inside a task, so that only each name's best few leave it.
+
+This module travels to the executors by value, so it must not import the rest of the package.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SCORED_SCHEMA = "name string, ids array<bigint>, score double"
+
+_CHARACTERS_PER_CHUNK = 4096
+
+
+def best_in_tile(min_score: float, keep: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function for ``applyInArrow`` on ``(name, stem, block)`` and ``(other_stem, ids)``."""
+
+    def score_tile(probes: pa.Table, targets: pa.Table) -> pa.Table:
+        targets = targets.take(pc.sort_indices(pc.list_element(targets["ids"], 0)))
+        target_chunks = list(_chunks(targets["other_stem"]))
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for rows, stems in _chunks(probes["stem"]) if target_chunks else ():
+            shared = len(probes["block"][0].as_py())
+            scores = np.full((len(rows), targets.num_rows), -np.inf)
+            for columns, others in target_chunks:
+                shorter, longer = sorted([len(stems) + shared, len(others) + shared])
+                if shorter >= min_score * longer:
+                    scores[:, columns] = 1 - _distances(stems, others) / longer
+            row, column = np.nonzero(_is_among_best(scores, keep) & (scores >= min_score))
+            found.append((rows[row], column, scores[row, column]))
+
+        rows, columns, scores = map(np.concatenate, zip(*found))
+        names, ids = probes["name"].take(rows), targets["ids"].take(columns)
+        return pa.table({"name": names, "ids": ids.cast(pa.list_(pa.int64())), "score": scores})
+
+    return score_tile
+
+
+def _chunks(texts: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts of equal length: their positions, and their code points with a column per text."""
+    lengths = pc.utf8_length(texts).to_numpy()
+    for length in np.unique(lengths):
+        same = np.flatnonzero(lengths == length)
+        step = max(1, _CHARACTERS_PER_CHUNK // max(length, 8))
+        for positions in np.split(same, range(step, len(same), step)):
+            joined = "".join(texts.take(positions).to_pylist()).encode("utf-32-le")
+            points = np.frombuffer(joined, np.uint32).reshape(len(positions), length)
+            yield positions, np.ascontiguousarray(points.T)
+
+
+def _distances(texts: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The Levenshtein distance between each of one chunk's texts and each of another's.
+
+    Deleting one text and inserting the other takes their lengths together. Aligning two characters
+    saves one edit, or two if they are equal; the usual recurrence finds the greatest saving.
+    """
+    both = len(texts) + len(others)
+    shape = len(others) + 1, texts.shape[1], others.shape[1]
+    saved = np.zeros(shape, np.min_scalar_type(both))
+    for letters in texts:
+        aligned = saved[:-1] + 1
+        aligned += letters[np.newaxis, :, np.newaxis] == others[:, np.newaxis, :]
+        np.maximum(aligned, saved[1:], out=saved[1:])
+        # Both branches take a running maximum; NumPy's own is slow across wide planes.
+        if saved[0].size < 100:
+            np.maximum.accumulate(saved, out=saved)
+        else:
+            for before, plane in zip(saved, saved[1:]):
+                np.maximum(before, plane, out=plane)
+    return both - saved[-1]
+
+
+def _is_among_best(scores: np.ndarray, keep: int) -> np.ndarray:
+    """Marks each row's highest scores. Of those that tie for last, the first ``keep`` stay."""
+    place = max(0, scores.shape[1] - keep)
+    last = np.partition(scores, place)[:, [place]]
+    ties = scores == last
+    return (scores > last) | (ties & (np.cumsum(ties, axis=1, dtype=np.int32) <= keep))

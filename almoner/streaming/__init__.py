@@ -1,5 +1,5 @@
 """Structured Streaming jobs that follow a folder of arriving Parquet files.
 
-Each job starts a query and returns it. Progress is saved beside the output tables, so a job that
+Each job starts a query and returns it. Progress is saved with the output tables, so a job that
 is started again goes on where it stopped, and stores every row exactly once.
 """

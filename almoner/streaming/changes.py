@@ -40,7 +40,5 @@ def stream_contact_changes(
             latest["modified_id"].alias("last_editor_id"),
         )
     )
-    store = contact_changes(spark, out_dir).upsert
-    return start_query(
-        summaries, store, name="contact_changes", inbox=inbox, out_dir=out_dir, output_mode="update"
-    )
+    keyed = contact_changes(spark, out_dir)
+    return start_query(summaries, keyed.upsert, inbox, keyed.table, output_mode="update")

@@ -42,5 +42,4 @@ def stream_contribution_export(
         ]
         run_together(spark, appends)
 
-    ledger = inbox.read(spark, "postings")
-    return start_query(ledger, hand_over, name="contribution_export", inbox=inbox, out_dir=out_dir)
+    return start_query(inbox.read(spark, "postings"), hand_over, inbox, journal)

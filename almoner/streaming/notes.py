@@ -32,10 +32,10 @@ def stream_note_archives(
 ) -> StreamingQuery:
     """Keep the text of every note as its latest delivery has it, in whatever order they arrive.
 
-    Unreadable archives are appended to ``note_archives_quarantine``.
+    Unreadable archives are appended to ``note_deliveries_quarantine``.
     """
     notes = latest_notes(spark, out_dir)
-    quarantine = StoredTable(spark, f"{out_dir}/note_archives_quarantine")
+    quarantine = StoredTable(spark, f"{out_dir}/note_deliveries_quarantine")
 
     def load(archives: DataFrame, label: str) -> None:
         with held(decode_note_corpus(scan_zip_members(archives), rules.notes)) as corpus:
@@ -47,5 +47,4 @@ def stream_note_archives(
             ]
             run_together(spark, writes)
 
-    deliveries = inbox.read(spark, "note_archives")
-    return start_query(deliveries, load, name="note_archives", inbox=inbox, out_dir=out_dir)
+    return start_query(inbox.read(spark, "note_archives"), load, inbox, notes.table)

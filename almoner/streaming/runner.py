@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from almoner.schemas import TABLES
+from almoner.sources.files import list_names
+from almoner.sources.store import StoredTable
 
 # No row is ever too late for these jobs, so their state has no watermark and grows with the
 # distinct keys. RocksDB keeps it off the heap, and saves only what a batch changed.
@@ -26,12 +28,14 @@ class Inbox:
     """A folder in which Parquet files of one table arrive, and the pace at which to take them.
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running. Without one it takes what
-    has arrived and then stops.
+    has arrived and then stops. ``state_partitions`` takes the place of the session's number of
+    shuffle partitions, which is sized for whole tables; Spark fixes it when a stream first starts.
     """
 
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The files as a stream with the declared schema of ``table``."""
@@ -43,21 +47,30 @@ class Inbox:
 def start_query(
     rows: DataFrame,
     store_batch: Callable[[DataFrame, str], object],
-    *,
-    name: str,
     inbox: Inbox,
-    out_dir: str,
+    table: StoredTable,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each batch to ``store_batch`` with a label that is the same if the batch is repeated."""
+    """Hand each batch to ``store_batch`` with a label that is the same if the batch is repeated.
+
+    Progress is saved inside the stream's main ``table``. A table that has rows but no progress is
+    refused, since the stream cannot know what it holds already.
+    """
+    progress = f"{table.path}/_progress"
+    if table.exists() and not list_names(rows.sparkSession, progress):
+        raise FileExistsError(f"the table at {table.path} was not written by this stream")
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{out_dir}/_progress/{name}")
+        .option("checkpointLocation", progress)
         .foreachBatch(lambda batch, number: store_batch(batch, f"batch-{number}"))
         .trigger(**trigger)
     )
-    with _state_defaults(rows.sparkSession):
+    spark = rows.sparkSession
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+    if inbox.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(inbox.state_partitions)
+    with _temporary_settings(spark, settings):
         return writer.start()
 
 
@@ -72,13 +85,16 @@ def held(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session just while a query starts, which is when it takes its own copy."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

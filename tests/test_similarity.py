@@ -6,12 +6,14 @@ import itertools
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from almoner.plans.duplicates import duplicate_contact_pairs
 from almoner.plans.estimates import approx_holder_matches
 from almoner.relational.edit_distance import NameSearch
 from almoner.relational.minhash import TrigramSearch
+from almoner.relational.tile_scores import best_in_tile
 from tests.building import relation
 from tests.comparing import assert_rows, query
 
@@ -63,10 +65,15 @@ def search(spark, searcher, probes: list[str], targets: list[str]) -> list:
     ).collect()
 
 
-@pytest.mark.parametrize("crowd", [60, 10_000])
-def test_the_best_few_are_exact(spark, crowd):
+@pytest.mark.parametrize(
+    ("crowd", "throng"), [(1000, 1000), (60, 1000), (20, 60)], ids=["joined", "tiled", "outwards"]
+)
+def test_the_best_few_are_exact(spark, crowd, throng):
     probes, targets = made_up_names(80, 1), made_up_names(300, 2)
-    found = search(spark, NameSearch(0.4, keep=3, crowd=crowd), probes, targets)
+    probes.append("ab" * 70 + " bergendalsveld")
+    targets.append("ba" * 75 + " bergendalsveld")
+    searcher = NameSearch(0.4, keep=3, crowd=crowd, throng=throng, tile_rows=50)
+    found = search(spark, searcher, probes, targets)
     assert {name: [(match.score, match.id) for match in matches] for name, matches in found} == {
         name: best for name in probes if (best := ranking(name, targets, 0.4)[:3])
     }
@@ -78,12 +85,27 @@ def test_the_best_and_its_ties_are_exact_in_a_crowd(spark):
     def winners(hits):
         return [number for score, number in hits[:2] if score == hits[0][0]]
 
-    found = search(spark, NameSearch(0.85, keep=2, only_best=True, crowd=60), probes, targets)
+    searcher = NameSearch(0.85, keep=2, only_best=True, crowd=60, throng=60, tile_rows=3)
+    found = search(spark, searcher, probes, targets)
     assert {name: winners([(m.score, m.id) for m in matches]) for name, matches in found} == {
         name: winners(hits) for name in probes if (hits := ranking(name, targets, 0.85))
     }
 
 
+def test_a_full_tile_keeps_the_best_of_every_name():
+    chance = random.Random(8)
+    stems = ["".join(chance.choices("abé", k=chance.choice([0, 4, 6]))) + " " for _ in range(90)]
+    names = [f"{stem}bos" for stem in stems]
+    kept = best_in_tile(0.4, keep=3)(
+        pa.table({"name": names, "stem": stems, "block": ["bos"] * 90}),
+        pa.table({"other_stem": stems[::-1], "ids": [[89 - number] for number in range(90)]}),
+    )
+    found = {(row["name"], row["score"], row["ids"][0]) for row in kept.to_pylist()}
+    rankings = {name: ranking(name, names, 0.4) for name in names}
+    assert found >= {(name, *hit) for name, hits in rankings.items() for hit in hits[:3]}
+    assert found <= {(name, *hit) for name, hits in rankings.items() for hit in hits[:5]}
+
+
 def test_duplicate_pairs_at_a_crowded_address(spark, tables):
     chance = random.Random(5)
     surnames = ["".join(chance.choices("abcdé", k=chance.randint(1, 7))) for _ in range(150)]

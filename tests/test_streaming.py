@@ -29,7 +29,7 @@ def follow(spark, tmp_path, out_dir):
         inbox = Inbox(str(tmp_path / "inbox"), files_per_batch=1)
         write_table(Path(inbox.folder, "1.parquet"), table, first)
         job(spark, inbox, out_dir=out_dir).awaitTermination()
-        for record in Path(out_dir).glob("_progress/*/commits/*"):
+        for record in Path(out_dir).glob("*/_progress/commits/*"):
             record.unlink()
         write_table(Path(inbox.folder, "2.parquet"), table, second)
         job(spark, inbox, out_dir=out_dir).awaitTermination()
@@ -43,9 +43,16 @@ def test_each_transaction_is_stored_once(spark, follow, out_dir):
         stored(spark, out_dir, "bank_transactions").select("mutation_id", "line_no", "amount"),
         [(1, 1, 5), (1, 2, 2), (2, 1, -7), (3, 1, 10)],
     )
+    assert "RocksDB" in Path(out_dir, "bank_transactions/_progress/offsets/0").read_text()
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_a_table_from_elsewhere_is_refused(spark, tmp_path, out_dir):
+    StoredTable(spark, f"{out_dir}/bank_transactions").replace(spark.range(1))
+    with pytest.raises(FileExistsError):
+        banking.stream_bank_import(spark, Inbox(str(tmp_path)), out_dir)
+
+
 def test_each_line_lands_in_one_table(spark, follow, tables, out_dir):
     data_dir = tables(crm_contacts=[crm_contact(135)])
     job = partial(banking.stream_bank_contributions, data_dir=data_dir)
@@ -92,7 +99,7 @@ def test_the_later_delivery_wins_whenever_it_arrives(spark, follow, out_dir):
     late = [archive("a", {"NT1.VNB": b"old", "NT2.VNB": b""}), cut_off]
     follow(notes.stream_note_archives, "note_archives", [archive("b", {"NT01.VNB": b"new"})], late)
     assert_rows(notes.latest_notes(spark, out_dir).read(), [(1, "b", "new"), (2, "a", "")])
-    assert_rows(stored(spark, out_dir, "note_archives_quarantine"), [("c", "unreadable_archive")])
+    assert_rows(stored(spark, out_dir, "note_deliveries_quarantine"), [("c", "unreadable_archive")])
 
 
 def test_a_keyed_table_folds_its_parts_together(spark, out_dir):
