@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import random
 import zipfile
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -18,23 +17,6 @@ from almoner.schemas import TABLES
 
 UNKNOWN = date(1970, 1, 1)
 
-# Deliberately awkward values, made up to upset parsing, trimming, escaping and arithmetic.
-_ODD_VALUES = {
-    pa.string(): [
-        *("", " ", "NULL", "0", "-1", "+100", "100\n", " 100", "1e2", "１００", "0" * 19, "9" * 18),
-        *("a,b", "a\tb", "a\\nb", "x\r\ny", '"', "\\", "#1", "//", "a;b;c", "é ", "😀"),
-    ],
-    pa.date32(): [UNKNOWN, date(1969, 12, 31), date(1900, 1, 1), date(2099, 12, 31)],
-    pa.int32(): [-1, 0, 1, 6, 2**31 - 1],
-    pa.int64(): [-1, 0, 100, 2**62],
-    pa.decimal128(18, 2): [Decimal("0.00"), Decimal("-0.01"), Decimal("9999999999999999.99")],
-}
-
-# Columns that are never null or odd, and the tables in which no row may repeat.
-_SOUND_COLUMNS = {"id", "mutation_id", "entity_id", "entity_table"}
-_KEYED_TABLES = {"crm_contacts", "crm_log", "crm_phones"}
-_SOUND_TABLES = {"recodes", "note_archives"}
-
 
 def write_table(path: Path, name: str, rows: Sequence[Mapping]) -> None:
     """Write rows of one input table to a file. Columns that a row leaves out are null."""
@@ -50,23 +32,6 @@ def write_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
     return str(folder)
 
 
-def write_hostile_tables(source_dir: str, folder: Path, seed: int = 7) -> str:
-    """Copy the tables, spoiling about one value in ten and repeating some rows."""
-    chance = random.Random(seed)
-    tables = {}
-    for name in TABLES:
-        table = pq.read_table(Path(source_dir, f"{name}.parquet"))
-        rows = table.to_pylist()
-        if name == "bank_mutations":
-            rows = list({row["mutation_id"]: row for row in rows}.values())
-        if name not in _SOUND_TABLES:
-            rows = [_spoil_fields(row, table.schema, chance) for row in rows]
-        if name not in _SOUND_TABLES | _KEYED_TABLES:
-            rows += chance.sample(rows, len(rows) // 20) + [rows[-1]] * 30
-        tables[name] = rows
-    return write_tables(folder, **tables)
-
-
 def relation(number: int | str | None, **columns: object) -> dict:
     """A legacy contact with empty texts."""
     texts = {field.name: "" for field in TABLES["relations"] if field.name not in ("bdat", "mutd")}
@@ -139,29 +104,3 @@ def archive(name: str, members: Mapping[str, bytes]) -> dict:
 
 def _key(number: int | str | None) -> str | None:
     return f"{number:07d}" if isinstance(number, int) else number
-
-
-def _spoil_fields(row: dict, fields: Sequence[pa.Field], chance: random.Random) -> dict:
-    spoilt = {
-        field.name: _spoil(row[field.name], field.type, chance)
-        for field in fields
-        if field.name not in _SOUND_COLUMNS
-    }
-    return row | spoilt
-
-
-def _spoil(value: object, data_type: pa.DataType, chance: random.Random) -> object:
-    draw = chance.random()
-    if value is None or draw < 0.03:
-        return None
-    if pa.types.is_struct(data_type):
-        return _spoil_fields(value, list(data_type), chance)
-    if pa.types.is_list(data_type):
-        return [_spoil(item, data_type.value_type, chance) for item in value]
-    if draw < 0.06:
-        return chance.choice(_ODD_VALUES[data_type])
-    if draw < 0.11 and isinstance(value, str):
-        middle = chance.randint(0, len(value))
-        inserted = value[:middle] + chance.choice("é\n _<&") + value[middle:]
-        return chance.choice([value.swapcase(), f"{value}  ", f" {value}", f"{value}\n", inserted])
-    return value

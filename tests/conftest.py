@@ -11,11 +11,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from almoner.session import build_session
-from tests.building import write_hostile_tables, write_tables
+from almoner.sources.scratch import remove_scratch
+from tests.building import write_tables
+from tests.hostile import write_hostile_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark() -> Iterator[SparkSession]:
     session = build_session(
         {
             "spark.master": "local[*]",
@@ -25,7 +27,8 @@ def spark() -> SparkSession:
         }
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    remove_scratch(session)
 
 
 @pytest.fixture(scope="session")
