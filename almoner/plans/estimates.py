@@ -1,10 +1,10 @@
-"""Estimates from sketches, for questions whose exact answer would cost a large shuffle."""
+"""Answers from sketches and histograms, where the plain way would shuffle every row."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.attributes import holder_of
@@ -16,13 +16,13 @@ from almoner.plans.inputs import read_gifts
 from almoner.relational.minhash import TrigramSearch
 from almoner.relational.rewrite import append_rows
 from almoner.rules import DEFAULT_RULES, Rules
-from almoner.schemas import MONEY
+from almoner.sources.scratch import materialize
 from almoner.sources.tables import read_table
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _DONOR_SKETCH_BITS = 14
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-_EXACT_AS_DOUBLE = 10**13
+_BANDS_PER_DIGIT = 1000
 
 
 def approx_donor_counts(
@@ -55,32 +55,34 @@ def approx_donor_counts(
 
 
 def approx_gift_quantiles(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, rank_error: float = 0.001
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Estimate the median and upper gift sizes per income account, within ``rank_error``.
+    """Give the median and upper gift sizes per income account, without sorting the gifts.
 
-    Every estimate is the amount of a real gift. The sketch holds doubles, so an amount too long
-    for those is looked up again; the files' statistics make that second look nearly free.
+    Amounts repeat so much that their histogram is cheaper than a sketch, and it has no error. Its
+    running count is taken per narrow band of amounts, so no task gets a whole account.
     """
-    gifts = read_gifts(spark, data_dir, rules).withColumn("size", F.col("amount").cast("double"))
-    sketch = F.percentile_approx("size", list(_QUANTILES.values()), math.ceil(1 / rank_error))
-    sizes = (
-        gifts.groupBy("account")
-        .agg(*named(gift_count=F.count("*"), sizes=sketch))
-        .select("account", "gift_count", F.posexplode("sizes").alias("index", "size"))
+    histogram = read_gifts(spark, data_dir, rules).groupBy("account", "amount").count()
+    histogram = histogram.withColumn("band", F.floor(F.log10("amount") * _BANDS_PER_DIGIT))
+    histogram = materialize(histogram, "amounts")
+
+    account = Window.partitionBy("account")
+    band = Window.partitionBy("account", "band")
+    bands = histogram.groupBy("account", "band").agg(F.sum("count").alias("size"))
+    bands = bands.withColumns(
+        {
+            "gift_count": F.sum("size").over(account),
+            "below": F.sum("size").over(account.orderBy("band")) - F.col("size"),
+        }
     )
-    too_long = (
-        gifts.where(F.col("amount") >= _EXACT_AS_DOUBLE)
-        .groupBy("account", "size")
-        .agg(F.min("amount").alias("amount"))
+    placed = histogram.join(bands, ["account", "band"]).withColumn(
+        "position", F.col("below") + F.sum("count").over(band.orderBy("amount"))
     )
-    amount = F.coalesce("amount", F.col("size").try_cast(MONEY))
     quantiles = (
-        F.max(F.when(F.col("index") == index, amount)).alias(name)
-        for index, name in enumerate(_QUANTILES)
+        F.min(F.when(F.col("position") >= share * F.col("gift_count"), F.col("amount"))).alias(name)
+        for name, share in _QUANTILES.items()
     )
-    amounts = sizes.join(too_long, ["account", "size"], "left")
-    return amounts.groupBy("account", "gift_count").agg(*quantiles)
+    return placed.groupBy("account", "gift_count").agg(*quantiles)
 
 
 def approx_frequent_payers(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -63,6 +64,19 @@ def test_a_crashed_run_resumes_to_the_right_tables(spark, sample_dir, out_dir, m
         assert counts[job] == len(query(sample_dir, statement))
 
 
+def test_redoing_a_step_puts_the_later_ones_out_of_date(spark, tables, out_dir, monkeypatch):
+    data_dir, started = tables(), []
+
+    def run(name, *arguments):
+        started.append(name)
+        return spark.range(1)
+
+    monkeypatch.setattr(migration, "STEPS", {name: partial(run, name) for name in "abc"})
+    for step in ("all", "all", "b", "all"):
+        migration.migrate(spark, data_dir, out_dir, step)
+    assert "".join(started) == "abcbc"
+
+
 def test_repeating_the_log_step_doubles_no_history(spark, tables, out_dir):
     data_dir = tables(
         note_headers=[{"bestnummer": "1", "sleutel": f"ass{owner}"} for owner in (2, 135)],
