@@ -1,21 +1,14 @@
-"""The MinHash arithmetic that runs inside a task.
-
-This module travels to the executors by value, so it must not import the rest of the package.
-"""
+"""The MinHash arithmetic that runs inside a task."""
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def band_keys(bands: int, band_size: int) -> Callable[[str, str], Column]:
     """A function of a non-empty array of bigints and a seed, giving one key per band.

@@ -1,18 +1,11 @@
-"""The step of connected components that runs inside a task.
-
-This module travels to the executors by value, so it must not import the rest of the package.
-"""
+"""The step of connected components that runs inside a task."""
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 

@@ -1,19 +1,12 @@
-"""Scoring one tile of names inside a task, so that only each name's best few leave it.
-
-This module travels to the executors by value, so it must not import the rest of the package.
-"""
+"""Scoring one tile of names inside a task, so that only each name's best few leave it."""
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCORED_SCHEMA = "name string, ids array<bigint>, score double"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from almoner.functions.columns import named
 from almoner.functions.dates import is_after_epoch
 from almoner.functions.numbers import key_number
-from almoner.functions.text import contains_any, fold, is_text, map_value, wholly_matches
+from almoner.functions.text import contains_any, is_text, map_value, wholly_matches
 from almoner.operators.contacts import with_contact_id
 from almoner.operators.recodes import join_recode
 from almoner.relational.rewrite import update_where
@@ -36,7 +36,6 @@ def exclusion_reason(rules: LedgerRules) -> Column:
 
     Memos and cash withdrawals never are. A purchase is one only if its description says so.
     """
-    journal = fold("dagboek")
     is_debit = F.col("deb_cred").isNull() | is_text("deb_cred", "D")
     description = F.coalesce("omschrijv", F.lit(""))
     by_phrase = F.when(contains_any(description, rules.denied_phrases), "denied_phrase").when(
@@ -44,9 +43,9 @@ def exclusion_reason(rules: LedgerRules) -> Column:
     )
     return (
         F.when(F.col("dagboek").isNull(), "no_journal")
-        .when(journal == "memo", "memo")
-        .when((journal == "kas") & is_debit, "cash_debit")
-        .when(journal == "inkoop", by_phrase)
+        .when(is_text("dagboek", rules.memo_journal), "memo")
+        .when(is_text("dagboek", rules.cash_journal) & is_debit, "cash_debit")
+        .when(is_text("dagboek", rules.purchase_journal), by_phrase)
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from almoner.functions.columns import ColumnOrName, as_column, named
 from almoner.functions.numbers import key_number
 from almoner.functions.text import as_code, fold, piece
-from almoner.relational.joins import lookup_join
+from almoner.relational.joins import map_join
 from almoner.rules import ContactRules
 
 
@@ -21,7 +21,7 @@ def join_recode(
     otherwise: ColumnOrName | None = None,
 ) -> DataFrame:
     """Set ``into`` to what the map gives for ``old``, in one hop, or to ``otherwise`` on a miss."""
-    joined = lookup_join(rows.withColumn("_old", as_column(old)), _map(recodes, map_name), "_old")
+    joined = map_join(rows.withColumn("_old", as_column(old)), _map(recodes, map_name), "_old")
     new = F.col("_new") if otherwise is None else F.coalesce("_new", otherwise)
     return joined.withColumn(into, new).drop("_old", "_new")
 
@@ -43,7 +43,7 @@ def join_code_book(
         .groupBy(fold("waarde").alias("_code"))
         .agg(piece(F.min("omschrijv"), "  ", 1).alias(into))
     )
-    return lookup_join(rows.withColumn("_code", fold(code)), names, "_code").drop("_code")
+    return map_join(rows.withColumn("_code", fold(code)), names, "_code").drop("_code")
 
 
 def with_editor_id(rows: DataFrame, recodes: DataFrame, rules: ContactRules) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import evaluated_once, named
+from almoner.kernels.tile_scores import SCORED_SCHEMA, best_in_tile
 from almoner.relational.joins import TILE_ROWS, lookup_join, shuffle_partitions, tile
 from almoner.relational.ranking import top_k_per_group
-from almoner.relational.tile_scores import SCORED_SCHEMA, best_in_tile
 from almoner.sources.scratch import materialize, materialize_together
 
 _CHARACTER_CLASSES = 127

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import named
-from almoner.relational import stars
+from almoner.kernels import stars
 from almoner.relational.joins import lookup_join
 from almoner.sources.scratch import materialize, materialize_measured
 

@@ -11,6 +11,7 @@ from almoner.relational.ranking import first_per_key
 from almoner.sources.scratch import materialize
 
 MAX_HOT_KEYS = 1000
+MAX_MAP_BYTES = 1 << 20
 TILE_ROWS = 2000
 
 
@@ -39,6 +40,17 @@ def lookup_join(
     return rows.join(lookup, keys, how)
 
 
+def map_join(rows: DataFrame, entries: DataFrame, on: str) -> DataFrame:
+    """Left join to a hand-kept map, which is broadcast as long as its files really are small.
+
+    That holds even in a session that broadcasts nothing by itself, since no table should be
+    shuffled for a few dozen entries.
+    """
+    if _input_bytes(entries) <= MAX_MAP_BYTES:
+        return rows.join(F.broadcast(entries), on, "left")
+    return lookup_join(rows, entries, on)
+
+
 def mark_present(rows: DataFrame, keys: DataFrame, into: str) -> DataFrame:
     """Add the boolean ``into``: whether ``keys``, a frame of distinct keys, has the row's key."""
     marked = lookup_join(rows, keys.withColumn(into, F.lit(True)), keys.columns)
@@ -117,10 +129,12 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     if not heaviest:
         return rows.join(lookup, keys, how)
 
-    # Unlike a random salt, a row's input partition is the same when its task runs again, and
-    # unlike a hash of the row it also parts exact copies.
+    # A row's ids part distinct rows, and its input partition parts exact copies. Unlike a random
+    # salt, both are the same when a task runs again.
+    ids = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint")]
+    salt = F.pmod(F.hash(F.lit(0), *ids).cast("bigint") + F.spark_partition_id(), salts).cast("int")
     is_hot = key_hash.isin([row.key_hash for row in heaviest])
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

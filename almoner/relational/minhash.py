@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import evaluated_once
-from almoner.relational.banding import band_keys
+from almoner.kernels.banding import band_keys
 from almoner.relational.joins import lookup_join, shuffle_partitions
 from almoner.relational.ranking import first_per_key
 from almoner.sources.scratch import materialize, materialize_measured, materialize_together

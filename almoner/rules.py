@@ -128,6 +128,9 @@ class LedgerRules:
     """Which postings are donations, and how the CRM wants them."""
 
     income_prefix: str = "8"
+    memo_journal: str = "MEMO"
+    cash_journal: str = "KAS"
+    purchase_journal: str = "INKOOP"
     # A purchase counts as income only with an allowed phrase and without a denied one.
     allowed_phrases: tuple[str, ...] = (
         "Teveel",

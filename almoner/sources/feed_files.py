@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.columns import evaluated_once
 from almoner.schemas import BANK_MUTATIONS, MUTATION_LINES, TEXT, struct_of
-from almoner.sources.screening import Screened, split_by_reason
+from almoner.sources.screening import Screened, scan_text, split_by_reason
 
 _FIELDS = {field.name: field.dataType for field in BANK_MUTATIONS}
 _PARSER_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_damaged"}
@@ -25,7 +25,7 @@ def scan_json_feed(spark: SparkSession, path: str) -> Screened:
     """
     lines_as_text = {"mutatieregels": struct_of(cmutatielistregel=TEXT)}
     schema = struct_of(**_FIELDS | lines_as_text, _damaged=TEXT)
-    records = spark.read.text(path).toDF("record").where(F.trim("record") != "")
+    records = scan_text(spark, path, "record").where(F.trim("record") != "")
     parsed = _parse(records, F.from_json("record", schema, _PARSER_OPTIONS))
 
     text = F.col("mutatieregels.cmutatielistregel")
@@ -47,9 +47,9 @@ def scan_xml_feed(spark: SparkSession, path: str, tag: str = "mutation") -> Scre
     outer spaces, and an empty one is null.
     """
     opening = rf"<{tag}[\s/>]"
-    stretches = spark.read.text(path, lineSep=f"</{tag}>")
-    starts = F.split(F.concat("value", F.lit(f"</{tag}>")), f"(?={opening})")
-    records = stretches.select(F.explode(starts).alias("record"))
+    stretches = scan_text(spark, path, "text", end=f"</{tag}>")
+    starts = F.split(F.concat("text", F.lit(f"</{tag}>")), f"(?={opening})")
+    records = stretches.select("file", F.explode(starts).alias("record"))
     records = records.where(F.col("record").rlike(rf"\A{opening}"))
 
     schema = struct_of(**_FIELDS, _damaged=TEXT)
@@ -65,14 +65,15 @@ def scan_xml_feed(spark: SparkSession, path: str, tag: str = "mutation") -> Scre
 
 
 def _parse(records: DataFrame, parsed: Column) -> DataFrame:
-    return records.withColumn("_parsed", evaluated_once(parsed)).select("record", "_parsed.*")
+    nested = records.withColumn("_parsed", evaluated_once(parsed))
+    return nested.select(*records.columns, "_parsed.*")
 
 
 def _screen(parsed: DataFrame) -> Screened:
     reason = F.when(F.col("_damaged").isNotNull(), "malformed_record").when(
         F.col("mutation_id").isNull(), "missing_mutation_id"
     )
-    return split_by_reason(parsed.withColumn("reason", reason), list(_FIELDS), ["record"])
+    return split_by_reason(parsed.withColumn("reason", reason), list(_FIELDS), ["file", "record"])
 
 
 def _tidy(text: Column) -> Column:

@@ -10,11 +10,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from almoner.relational import joins
 from almoner.session import build_session
 from almoner.sources.scratch import remove_scratch
 from tests.building import write_tables
 from tests.hostile import write_hostile_tables
 
+# The tests run thousands of tiny queries, which end before the JVM's optimizer would pay off.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -22,6 +26,8 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _QUICK_COMPILER,
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -73,6 +79,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture
-def nothing_is_small(configure: Callable[[str, object], None]) -> None:
+def nothing_is_small(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
     """Makes every join take the way that it takes on large tables."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "MAX_MAP_BYTES", -1)

@@ -9,11 +9,11 @@ import re
 import pyarrow as pa
 import pytest
 
+from almoner.kernels.tile_scores import best_in_tile
 from almoner.plans.duplicates import duplicate_contact_pairs
 from almoner.plans.estimates import approx_holder_matches
 from almoner.relational.edit_distance import NameSearch
 from almoner.relational.minhash import TrigramSearch
-from almoner.relational.tile_scores import best_in_tile
 from tests.building import relation
 from tests.comparing import assert_rows, query
 

@@ -102,13 +102,16 @@ def test_extract_lines(spark, landed):
     schema = struct_of(text=TEXT, day=DATE, amount=MONEY)
     extract = scan_tsv_extract(spark, landed("\n".join(good | bad)), schema)
     assert_rows(extract.accepted, good.values())
-    assert_rows(extract.rejected, bad.items())
+    assert_rows(extract.rejected.drop("file"), bad.items())
 
 
 def test_a_ledger_extract_has_its_quarantine(spark, landed, out_dir):
     path = landed("KAS" + "\tNULL" * 33 + "\na\tb\tc\n")
     assert_rows(intake.read_ledger_extract(spark, path, out_dir), [("KAS", *[None] * 33)])
-    assert stored(spark, out_dir, "ledger_extract_quarantine").count() == 1
+    assert_rows(
+        stored(spark, out_dir, "ledger_extract_quarantine"),
+        [(f"file:{path}", "a\tb\tc", "wrong_field_count")],
+    )
 
 
 def test_json_with_one_line_or_many(spark, landed, out_dir):
