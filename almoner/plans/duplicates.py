@@ -39,12 +39,14 @@ def merge_duplicate_contacts(
     contacts. Returns each merged contact with its survivor and the number of rows moved.
     """
     work = Workspace(spark, data_dir, out_dir)
+    pointers = contact_pointers(rules.notes)
+    work.check("relations", *(pointer.table for pointer in pointers))
     relations = work.source("relations")
     merges = materialize(exact_duplicates(legacy_contacts(relations, rules.contacts)), "merges")
 
     remaining = lookup_join(with_contact_id(relations), merges, "contact_id", "left_anti")
     tables, report = {"merged_relations": remaining.drop("contact_id")}, merges
-    for pointer in contact_pointers(rules.notes):
+    for pointer in pointers:
         rows = work.source(pointer.table)
         tables[f"merged_{pointer.table}"] = repoint(rows, pointer, merges)
         moved = rows.groupBy(pointer.contact_id.alias("contact_id")).agg(

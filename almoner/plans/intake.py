@@ -38,6 +38,7 @@ def load_legacy_snapshot(
     append, after checking all schemas. Returns the stored rows and keys per table and status.
     """
     work = Workspace(spark, data_dir, out_dir)
+    work.check(*LEGACY_KEYS)
     writes = []
     for name in LEGACY_KEYS:
         screened = _screen_keys(name, work.source(name))

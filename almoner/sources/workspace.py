@@ -31,6 +31,10 @@ class Workspace:
             self._sources[name] = read_table(self.spark, self.data_dir, name)
         return self._sources[name]
 
+    def check(self, *names: str) -> None:
+        """Open input tables side by side, so that a bad one is refused before any work is done."""
+        run_together(self.spark, (partial(self.source, name) for name in names))
+
     def table(self, name: str) -> StoredTable:
         """An output table, written or not."""
         return self._tables.setdefault(name, StoredTable(self.spark, f"{self.out_dir}/{name}"))
