@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.relational.ranking import first_per_key
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, materialize_measured
 
-MAX_HOT_KEYS = 1000
 MAX_MAP_BYTES = 1 << 20
 TILE_ROWS = 2000
 
@@ -27,8 +27,9 @@ def lookup_join(
 
     ``how`` is left, inner, left_semi or left_anti. The session's broadcast threshold decides the
     way. A small lookup is joined plainly, and Spark broadcasts it. For few rows, a large lookup is
-    first cut down to their keys, so that it need not be shuffled. If both sides are large, the
-    heaviest keys are salted.
+    first cut down to their keys, so that it need not be shuffled. If both sides are large,
+    adaptive execution splits the heavy partitions, which takes no extra pass over the rows. Only a
+    session without it has the keys counted and the hot ones salted.
     """
     keys = [on] if isinstance(on, str) else list(on)
     small = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -36,7 +37,8 @@ def lookup_join(
         if how != "inner" and _input_bytes(lookup) > small:
             lookup = lookup.join(rows.select(keys).distinct(), keys, "left_semi")
     elif _estimated_bytes(lookup) > small:
-        return _salted_join(rows, lookup, keys, how)
+        join = _splittable_join if _splits_skewed_joins(rows.sparkSession) else _salted_join
+        return join(rows, lookup, keys, how)
     return rows.join(lookup, keys, how)
 
 
@@ -116,28 +118,50 @@ def tiled_join(
     return left.join(right, tile_key).drop(*tile_key[len(on) :])
 
 
+def _splits_skewed_joins(spark: SparkSession) -> bool:
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(spark.conf.get(setting).lower() == "true" for setting in settings)
+
+
+def _splittable_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A join with shuffles of its own on both sides.
+
+    Adaptive execution never splits a join that shares its partitioning with an aggregation before
+    or after it, and most lookups are one. With the key's hash as a further key, nothing is shared.
+    """
+    key_hash = _key_hash(rows, keys)
+    rows, lookup = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
+    return rows.join(lookup, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Count the keys, null included, and spread the rows of the heaviest over all tasks.
+    """Spread each key, null included, that has more than one task's share of the rows.
 
-    Adaptive execution cannot be left to do this. It never splits a join that directly follows an
-    aggregation, and most lookups are one.
+    There are fewer such keys than tasks, and each gets one salt per share that it holds.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    salts = shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > salts)
-    heaviest = counts.orderBy(F.desc("count")).limit(min(salts, MAX_HOT_KEYS)).collect()
-    if not heaviest:
+    key_hash = _key_hash(rows, keys)
+    counts, total = materialize_measured(
+        rows.groupBy(key_hash.alias("key_hash")).count(), "key-counts", rows=F.sum("count")
+    )
+    share = (total["rows"] or 0) / shuffle_partitions(rows.sparkSession)
+    hot = dict(counts.where(F.col("count") > share).collect())
+    if not hot:
         return rows.join(lookup, keys, how)
 
+    hashes = F.lit(list(hot)).cast("array<bigint>")
+    shares = F.map_from_arrays(hashes, F.lit([math.ceil(count / share) for count in hot.values()]))
+    salts = F.coalesce(F.try_element_at(shares, key_hash), F.lit(1))
     # A row's ids part distinct rows, and its input partition parts exact copies. Unlike a random
     # salt, both are the same when a task runs again.
     ids = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint")]
     salt = F.pmod(F.hash(F.lit(0), *ids).cast("bigint") + F.spark_partition_id(), salts).cast("int")
-    is_hot = key_hash.isin([row.key_hash for row in heaviest])
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", salt).join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _key_hash(rows: DataFrame, keys: list[str]) -> Column:
+    """A hash of the keys that is the same on both sides, even if their types differ in width."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # HotSpot never compiles methods over 8000 bytes, which stages over wide rows can generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Beyond 2000 partitions Spark keeps only average block sizes, which would hide a skewed join.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
