@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,13 @@ def bounded_slices(batches: Batches, column: str, max_bytes: int) -> Batches:
             start = stop
 
 
+def python_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows as tuples. Numbers must not be null."""
+    for batch in batches:
+        columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
+        yield from zip(*columns)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets of their bounds."""
     texts = texts.cast(pa.large_binary())

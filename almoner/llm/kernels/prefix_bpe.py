@@ -130,8 +130,8 @@ class Decoder:
         tokens = {number: token for token, number in parts["model"]["vocab"].items()}
         tokens |= {token["id"]: token["content"] for token in parts["added_tokens"]}
         self._byte_level = parts["decoder"] is not None
-        spellings = (self._spell(tokens[n]) if n in tokens else None for n in range(max(tokens) + 2))
-        self._spellings = pa.array(spellings, pa.binary())
+        spellings = {number: self._spell(token) for number, token in tokens.items()}
+        self._spellings = pa.array(map(spellings.get, range(max(tokens) + 2)), pa.binary())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """One text per list. Bytes that are no UTF-8 become U+FFFD."""

@@ -36,9 +36,10 @@ class TokenFile:
         )
 
     def ids(self, start: int, stop: int) -> np.ndarray:
-        """The file's ids from ``start`` up to ``stop``, unpacking only the blocks that hold them."""
+        """The ids from ``start`` up to ``stop``, unpacking only the blocks that hold them."""
         blocks = self.index[start // pfor.BLOCK : -(-stop // pfor.BLOCK)]
-        return pfor.unpack(blocks, self._planes, self._patches)[start % pfor.BLOCK :][: stop - start]
+        unpacked = pfor.unpack(blocks, self._planes, self._patches)
+        return unpacked[start % pfor.BLOCK :][: stop - start]
 
 
 def writer(folder: str, end_id: int, percentile: float) -> Kernel:
@@ -62,7 +63,8 @@ def writer(folder: str, end_id: int, percentile: float) -> Kernel:
             part = batch["part"][0].as_py()
             name = f"{part:06d}-{number:04d}-{uuid.uuid4().hex[:12]}.ids"
             with file_system.open_output_stream(f"{path}/{name}") as file:
-                file.writelines([MAGIC, np.array([*map(len, sections)], "<i8").tobytes(), *sections])
+                sizes = np.array([len(section) for section in sections], "<i8")
+                file.writelines([MAGIC, sizes.tobytes(), *sections])
             entry = {"file": name, "part": part, "number": number, "n_tokens": len(ids)}
             yield pa.RecordBatch.from_pylist([entry | {"n_documents": batch.num_rows}])
 

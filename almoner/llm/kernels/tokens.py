@@ -23,7 +23,8 @@ def library_encoder(definition: str) -> PieceEncoder:
     tokenizer.no_padding()
 
     def encode(pieces: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        encoded = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [piece.ids for piece in encoded]
 
     return encode
 

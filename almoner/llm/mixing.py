@@ -78,9 +78,10 @@ def mix_sources(
 
     slots = deal_slots(sources, len(plan), plan[-1]["end_block"] if plan else 0)
     schedule = _cut_blocks(documents, block_words, seed).join(slots, ["source_no", "block"])
+    taken = ["epoch", "first_word", "n_words"]
     return Mix(
         documents.select(*sized.columns, "source_size", "target"),
-        schedule.select("slot", "place", *KEY, "doc_id", "source", "epoch", "first_word", "n_words"),
+        schedule.select("slot", "place", *KEY, "doc_id", "source", *taken),
     )
 
 

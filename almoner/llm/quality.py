@@ -40,6 +40,10 @@ class Rule:
     bad: str
     good: str
 
+    def vote(self) -> Column:
+        """``BAD``, ``GOOD`` or ``ABSTAIN``."""
+        return F.when(F.expr(self.bad), BAD).when(F.expr(self.good), GOOD).otherwise(ABSTAIN)
+
 
 RULES = (
     Rule("length", f"n_words < {MIN_WORDS}", "n_words >= 50"),
@@ -127,7 +131,7 @@ def keep_good_documents(
 
 
 def fit_label_model(
-    patterns: Mapping[Votes, int], n_rules: int, prior_share: float = 0.01, max_passes: int = 200
+    patterns: Mapping[Votes, int], n_rules: int, prior_share: float = 0.005, max_passes: int = 200
 ) -> LabelModel:
     """Expectation-maximisation on the number of texts with each pattern of votes.
 
@@ -194,8 +198,7 @@ def _judge(
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"give 1 to {MAX_RULES} rules, not {len(rules)}")
     counted = docs.select(carried, F.inline(F.array(text_counts(whole_text()))))
-    votes = (F.when(F.expr(r.bad), BAD).when(F.expr(r.good), GOOD).otherwise(ABSTAIN) for r in rules)
-    voted = materialize(counted, "text-counts").withColumn("votes", F.array(*votes))
+    voted = materialize(counted, "text-counts").withColumn("votes", F.array(*map(Rule.vote, rules)))
 
     patterns = {tuple(votes): n for votes, n in sorted(voted.groupBy("votes").count().collect())}
     model = fit_label_model(patterns, len(rules))

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import named
-from almoner.llm import bpe, mixing, quality, simhash, token_files
+from almoner.llm import (
+    bpe,
+    chat,
+    mixing,
+    neighbours,
+    quality,
+    simhash,
+    substrings,
+    token_files,
+    toxicity,
+)
 from almoner.llm.corpus import KEY, read_corpus_table, tokenizer_file
 from almoner.sources.scratch import scratch_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
+QUERY_EVERY = 100
+FOLDS = 5
 
 
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +54,20 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier 100 bytes, and a digest of the rest."""
+    cut = substrings.remove_repeats(read_corpus_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        *named(
+            n_removed=F.col("n_bytes") - F.length("kept"),
+            n_spans=F.size("spans").cast("bigint"),
+            kept_sha256=F.sha2("kept", 256),
+        ),
+    )
+
+
 def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files in a scratch folder, and report what they read back as."""
     docs, folder = read_corpus_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
@@ -49,8 +75,34 @@ def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.checksum_token_files(spark, folder)
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as ChatML, with the repairs that it took."""
+    return chat.format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(neighbours.build_index(embeddings), queries)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is kept, and its probability of being good."""
     verdicts = quality.assess_quality(read_corpus_table(spark, data_dir, "documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "probability")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of a fifth of them."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.train_toxicity(docs, labels.where(~_is_held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", *named(held_out=_is_held_out(), score="score", predicted=predicted), "worst_word"
+    )
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
