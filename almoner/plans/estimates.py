@@ -13,8 +13,8 @@ from almoner.functions.names import plain_words
 from almoner.functions.text import first_match
 from almoner.operators.bank_accounts import all_bank_attributes
 from almoner.plans.inputs import read_gifts
-from almoner.relational.minhash import TrigramSearch
 from almoner.relational.rewrite import append_rows
+from almoner.relational.trigrams import TrigramSearch
 from almoner.rules import DEFAULT_RULES, Rules
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import read_table

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import evaluated_once, named
-from almoner.kernels.tile_scores import SCORED_SCHEMA, best_in_tile
-from almoner.relational.joins import TILE_ROWS, lookup_join, shuffle_partitions, tile
+from almoner.relational.joins import TILE_ROWS, lookup_join, tiled_join
 from almoner.relational.ranking import top_k_per_group
 from almoner.sources.scratch import materialize, materialize_together
 
 _CHARACTER_CLASSES = 127
-_SEARCH_RADII = (1, 2)
 _FLOAT_TOLERANCE = 1e-12
+_ANY_ID = (1 << 63) - 1
+# How many first or last characters a name shares with the targets that give it its first bound.
+_SHARED_ENDS = (0, 2, 4, 6, 8, 10, 12, 16, 24, 1 << 30)
+# Shorter or more segments than this would bring more pairs together than there are.
+_MIN_SEGMENT_LENGTH, _MAX_SEGMENTS = 2, 8
 
 
 def with_edit_signatures(rows: DataFrame, text: str, radius: int) -> DataFrame:
@@ -53,10 +55,12 @@ def close_name_pairs(names: DataFrame, max_distance: int) -> DataFrame:
     Gives ``(block, name, other_name, distance)`` with name <= other_name, so each name is also
     paired with itself.
     """
-    others = names.withColumnRenamed("name", "other_name")
-    pairs = _pairs_within(names, "name", others, "other_name", max_distance)
-    ordered = pairs.where(F.col("name") <= F.col("other_name"))
-    return ordered.withColumn("distance", F.levenshtein("name", "other_name"))
+    signed = materialize(with_edit_signatures(names, "name", max_distance), "signatures")
+    others = signed.withColumnRenamed("name", "other_name")
+    pairs = tiled_join(signed, others, ["block", "signature"]).drop("signature")
+    distance = evaluated_once(F.levenshtein("name", "other_name", max_distance))
+    ordered = pairs.where(F.col("name") <= F.col("other_name")).withColumn("distance", distance)
+    return ordered.where(F.col("distance") >= 0).distinct()
 
 
 @dataclass(frozen=True)
@@ -67,19 +71,19 @@ class NameSearch:
     ``min_score``. Equal scores go by id. With ``only_best``, the places after the first are
     reliable only if they tie with it, which is all that a test for ambiguity needs.
 
-    The way depends on how many targets share a last word, and the result is exact in each:
+    Where up to ``crowd`` targets share a last word, a name is simply joined to them. Beyond that,
+    the result is just as exact but most targets are never looked at:
 
-    - Up to ``crowd``, a name is simply joined to them.
-    - Beyond it they are scored in tiles, of which only each name's best few leave the task.
-    - Beyond ``throng``, the search first goes outwards by edit signatures: within one edit, then
-      within two. A name needs no tiles once nothing further away could enter its list.
+    1. A few targets that begin or end like the name give a score that its list is sure to reach.
+    2. For every length of target, that bound allows some number of edits, or none at all.
+    3. If a target is cut into one segment more than there are edits, one segment stays intact (Li
+       et al., VLDB 2011). An equi-join on segments finds those targets.
     """
 
     min_score: float
     keep: int
     only_best: bool = False
-    crowd: int = 300
-    throng: int = 20_000
+    crowd: int = 1000
     tile_rows: int = TILE_ROWS
 
     def run(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -89,83 +93,127 @@ class NameSearch:
         """
         targets = targets.where(F.col("name") != "")
         probes = _split_last_word(probes.where(F.col("name") != "").distinct())
+        probes = probes.withColumns({"bound": F.lit(self.min_score), "last_id": F.lit(_ANY_ID)})
         namesakes = top_k_per_group(targets, ["name"], ["id"], self.keep)
         directory = _split_last_word(
             namesakes.groupBy("name").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        ).withColumnsRenamed({"name": "other_name", "stem": "other_stem"})
+        ).select("block", "ids", *named(other_stem="stem"))
 
         sizes = _split_last_word(targets).groupBy("block").count()
-        largest = sizes.agg(F.max("count")).first()[0] or 0
-        scored = []
-        if largest > self.crowd:
-            crowded = sizes.where(F.col("count") > self.crowd)
+        crowded = sizes.where(F.col("count") > self.crowd).select("block")
+        if crowded.isEmpty():
+            scored = _score(lookup_join(probes, directory, "block", "inner"))
+        else:
             probes, directory, crowded = materialize_together([probes, directory, crowded], "names")
-            undecided = probes
-            if largest > self.throng:
-                thronged = crowded.where(F.col("count") > self.throng)
-                scored, undecided = self._search_outwards(probes, directory, thronged)
-            scored.append(self._score_tiles(undecided, _in_blocks(directory, crowded)))
-            directory = lookup_join(directory, crowded, "block", "left_anti")
-        scored.append(self._score_pairs(lookup_join(probes, directory, "block", "inner")))
-
-        matches = F.sort_array(F.collect_list(F.struct("rank", "id", "score")))
-        ranked = self._rank(reduce(DataFrame.unionByName, scored))
-        return ranked.groupBy("name").agg(matches.alias("matches"))
-
-    def _search_outwards(
-        self, probes: DataFrame, directory: DataFrame, blocks: DataFrame
-    ) -> tuple[list[DataFrame], DataFrame]:
-        """The matches of names in these blocks that near names decide, and all other names."""
-        others = lookup_join(probes, blocks, "block", "left_anti")
-        probes, directory = _in_blocks(probes, blocks), _in_blocks(directory, blocks)
-        scored = []
-        for radius in _SEARCH_RADII:
-            near = _pairs_within(probes, "stem", directory, "other_stem", radius)
-            found = materialize(self._rank(self._score_pairs(near)), "near-names")
-
-            # The best score outside the radius is that of radius + 1 inserted characters.
-            outside = F.length("name") / (F.length("name") + radius + 1) + _FLOAT_TOLERANCE
-            deciding_rank = 1 if self.only_best else self.keep
-            decided = found.where((F.col("rank") == deciding_rank) & (F.col("score") > outside))
-            probes = probes.where(outside >= self.min_score).join(decided, "name", "left_anti")
-            probes = materialize(probes, "names")
-            scored.append(found.join(probes, "name", "left_anti").drop("rank"))
-        return scored, probes.unionByName(others)
-
-    def _score_pairs(self, pairs: DataFrame) -> DataFrame:
-        """Score pairs of names. Their common last word adds nothing to the distance."""
-        lengths = F.length("name"), F.length("other_name")
-        floor = self.min_score - _FLOAT_TOLERANCE
-        score = 1 - F.levenshtein("stem", "other_stem") / F.greatest(*lengths)
-        return (
-            pairs.where(F.least(*lengths) >= floor * F.greatest(*lengths))
-            .select("name", "ids", evaluated_once(score).alias("score"))
-            .where(F.col("score") >= floor)
-            .select("name", "score", F.explode("ids").alias("id"))
+            roomy = lookup_join(directory, crowded, "block", "left_anti")
+            scored = _score(lookup_join(probes, roomy, "block", "inner"))
+            probes, directory = _in_blocks(probes, crowded), _in_blocks(directory, crowded)
+            near = self._within_bounds(self._with_bounds(probes, directory), directory)
+            scored = scored.unionByName(_score(near))
+
+        matches = F.sort_array(F.collect_set(F.struct("rank", "id", "score")))
+        return self._rank(scored).groupBy("name").agg(matches.alias("matches"))
+
+    def _with_bounds(self, probes: DataFrame, directory: DataFrame) -> DataFrame:
+        """Raise each name's ``bound``. A target that only equals it must not exceed ``last_id``."""
+        examples = directory.withColumn("end", _ends(F.col("other_stem")))
+        examples = top_k_per_group(examples, ["block", "end"], ["ids"], self.keep).drop("rank")
+        seekers = probes.withColumn("end", _ends(F.col("stem")))
+        found = self._rank(_score(lookup_join(seekers, examples, ["block", "end"], "inner")))
+
+        def at(rank: int, column: str) -> Column:
+            return F.max(F.when(F.col("rank") == rank, F.col(column)))
+
+        reached = at(1 if self.only_best else self.keep, "score")
+        full_at = F.when(at(self.keep, "score") == reached, at(self.keep, "id"))
+        bounds = found.groupBy("name").agg(*named(reached=reached, full_at=full_at))
+        raised = {"bound": F.greatest("bound", "reached"), "last_id": F.least("last_id", "full_at")}
+        return probes.join(bounds, "name", "left").withColumns(raised).select(probes.columns)
+
+    def _within_bounds(self, probes: DataFrame, directory: DataFrame) -> DataFrame:
+        """Every pair that reaches its name's bound, some of them twice, and few that do not."""
+        directory = directory.withColumns(
+            {"length": F.length("other_stem"), "other_letters": _letter_bits("other_stem")}
+        )
+        lengths = directory.select("block", "length").distinct()
+        longer = F.length("block") + F.greatest(F.length("stem"), "length")
+        edits = F.floor((1 - F.col("bound") + 2 * _FLOAT_TOLERANCE) * longer).cast("int")
+        most = F.least(F.floor(F.col("length") / _MIN_SEGMENT_LENGTH), F.lit(_MAX_SEGMENTS))
+        probes = probes.withColumn("letters", _letter_bits("stem"))
+        requests = (
+            lookup_join(probes, lengths, "block", "inner")
+            .withColumns({"edits": edits, "cuts": F.when(edits < most, edits + 1).otherwise(0)})
+            .where(F.abs(F.length("stem") - F.col("length")) <= F.col("edits"))
+        )
+        requests = materialize(requests, "name-bounds")
+
+        wanted = requests.select("block", "length", "cuts").distinct()
+        offers = lookup_join(directory, wanted, ["block", "length"], "inner")
+        # So many edits at most lie before the first intact segment, and the others after it.
+        before, after = F.col("segment"), F.col("edits") - F.col("segment")
+        growth = F.length("stem") - F.col("length")
+        shifts = F.sequence(F.greatest(-before, growth - after), F.least(before, growth + after))
+        sides = [_segments(requests, "stem", shifts), _segments(offers, "other_stem", F.lit([0]))]
+        sides = materialize_together(sides, "segments")
+        return tiled_join(*sides, ["block", "key"], self.tile_rows).where(
+            "greatest(bit_count(letters & ~other_letters), bit_count(other_letters & ~letters))"
+            " <= edits"
         )
-
-    def _score_tiles(self, probes: DataFrame, directory: DataFrame) -> DataFrame:
-        probes, directory, tile_key = tile(probes, directory, ["block"], self.tile_rows)
-        best = best_in_tile(self.min_score - _FLOAT_TOLERANCE, self.keep)
-        tiles = probes.groupBy(tile_key).cogroup(directory.groupBy(tile_key))
-        scored = tiles.applyInArrow(best, SCORED_SCHEMA)
-        return scored.select("name", "score", F.explode("ids").alias("id"))
 
     def _rank(self, scored: DataFrame) -> DataFrame:
-        return top_k_per_group(scored, ["name"], [F.desc("score"), "id"], self.keep)
-
-
-def _pairs_within(
-    left: DataFrame, text: str, right: DataFrame, other_text: str, radius: int
-) -> DataFrame:
-    """The distinct pairs of rows from one ``block`` whose texts lie within ``radius`` edits."""
-    key = ["block", "signature"]
-    # Far more pairs come out than rows go in, so all tasks are used however small the input is.
-    tasks = shuffle_partitions(left.sparkSession)
-    left = with_edit_signatures(left, text, radius).repartition(tasks, *key)
-    right = with_edit_signatures(right, other_text, radius).repartition(tasks, *key)
-    pairs = left.join(right.hint("merge"), key).drop("signature")
-    return pairs.where(F.levenshtein(text, other_text, radius) >= 0).distinct()
+        """The best few of each name, trimmed in every task. A pair met twice has one rank."""
+        rank = F.dense_rank().over(Window.partitionBy("name").orderBy(F.desc("score"), "id"))
+        return scored.withColumn("rank", rank).where(F.col("rank") <= self.keep)
+
+
+def _score(pairs: DataFrame) -> DataFrame:
+    """``(name, score, id)`` of the pairs within their bound. The common last word costs no edit."""
+    lengths = [F.length("block") + F.length(stem) for stem in ("stem", "other_stem")]
+    floor = F.col("bound") - _FLOAT_TOLERANCE
+    score = 1 - F.levenshtein("stem", "other_stem") / F.greatest(*lengths)
+    return (
+        pairs.where(F.least(*lengths) >= floor * F.greatest(*lengths))
+        .withColumn("score", evaluated_once(score))
+        .where(F.col("score") >= floor)
+        .withColumn("id", F.explode("ids"))
+        .where((F.col("score") > F.col("bound")) | (F.col("id") <= F.col("last_id")))
+        .select("name", "score", "id")
+    )
+
+
+def _ends(stem: Column) -> Column:
+    """Generator: keys that stems of equal length share if they begin or end alike."""
+    ends = [side(stem, F.lit(size)) for size in _SHARED_ENDS for side in (F.left, F.right)]
+    keys = (F.xxhash64(F.length(stem), end) for end in ends)
+    return F.explode(F.array_distinct(F.array(F.lit(0), *keys)))
+
+
+def _segments(rows: DataFrame, stem: str, shifts: Column) -> DataFrame:
+    """A row per ``key``: the text at the place of a segment of a target of ``length``, shifted.
+
+    With no ``cuts`` there is one empty segment, so all targets of that length meet the name.
+    """
+    cuts = F.greatest("cuts", F.lit(1))
+    start, end = (F.floor((F.col("segment") + n) * F.col("length") / cuts) for n in (0, 1))
+    size = F.when(F.col("cuts") > 0, end - start).otherwise(0).cast("int")
+    at = (start + F.col("shift")).cast("int")
+    placed = (
+        rows.withColumn("segment", F.explode(F.sequence(F.lit(0), cuts - 1)))
+        .withColumn("shift", F.explode(shifts))
+        .where(at.between(0, F.length(stem) - size))
+    )
+    key = F.xxhash64("length", "cuts", "segment", F.substring(stem, at + 1, size))
+    return placed.withColumn("key", key).drop("length", "cuts", "segment", "shift")
+
+
+def _letter_bits(text: str) -> Column:
+    """A bit for each character that occurs. One that another text lacks takes an edit."""
+    bits = F.transform(F.split(text, ""), lambda letter: F.ascii(letter) % 61)
+    return F.aggregate(
+        bits,
+        F.lit(0).cast("bigint"),
+        lambda mask, bit: mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)),
+    )
 
 
 def _in_blocks(names: DataFrame, blocks: DataFrame) -> DataFrame:

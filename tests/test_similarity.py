@@ -5,15 +5,14 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import string
 
-import pyarrow as pa
 import pytest
 
-from almoner.kernels.tile_scores import best_in_tile
 from almoner.plans.duplicates import duplicate_contact_pairs
 from almoner.plans.estimates import approx_holder_matches
 from almoner.relational.edit_distance import NameSearch
-from almoner.relational.minhash import TrigramSearch
+from almoner.relational.trigrams import TrigramSearch
 from tests.building import relation
 from tests.comparing import assert_rows, query
 
@@ -65,14 +64,12 @@ def search(spark, searcher, probes: list[str], targets: list[str]) -> list:
     ).collect()
 
 
-@pytest.mark.parametrize(
-    ("crowd", "throng"), [(1000, 1000), (60, 1000), (20, 60)], ids=["joined", "tiled", "outwards"]
-)
-def test_the_best_few_are_exact(spark, crowd, throng):
+@pytest.mark.parametrize("crowd", [1000, 60, 0], ids=["joined", "mixed", "by segments"])
+def test_the_best_few_are_exact(spark, crowd):
     probes, targets = made_up_names(80, 1), made_up_names(300, 2)
     probes.append("ab" * 70 + " bergendalsveld")
     targets.append("ba" * 75 + " bergendalsveld")
-    searcher = NameSearch(0.4, keep=3, crowd=crowd, throng=throng, tile_rows=50)
+    searcher = NameSearch(0.4, keep=3, crowd=crowd, tile_rows=50)
     found = search(spark, searcher, probes, targets)
     assert {name: [(match.score, match.id) for match in matches] for name, matches in found} == {
         name: best for name in probes if (best := ranking(name, targets, 0.4)[:3])
@@ -85,25 +82,29 @@ def test_the_best_and_its_ties_are_exact_in_a_crowd(spark):
     def winners(hits):
         return [number for score, number in hits[:2] if score == hits[0][0]]
 
-    searcher = NameSearch(0.85, keep=2, only_best=True, crowd=60, throng=60, tile_rows=3)
+    searcher = NameSearch(0.85, keep=2, only_best=True, crowd=60, tile_rows=3)
     found = search(spark, searcher, probes, targets)
     assert {name: winners([(m.score, m.id) for m in matches]) for name, matches in found} == {
         name: winners(hits) for name in probes if (hits := ranking(name, targets, 0.85))
     }
 
 
-def test_a_full_tile_keeps_the_best_of_every_name():
+@pytest.mark.parametrize("min_score, keep", [(0.4, 10), (0.75, 400)])
+def test_segments_find_names_that_insertions_and_deletions_have_shifted(spark, min_score, keep):
     chance = random.Random(8)
-    stems = ["".join(chance.choices("abé", k=chance.choice([0, 4, 6]))) + " " for _ in range(90)]
-    names = [f"{stem}bos" for stem in stems]
-    kept = best_in_tile(0.4, keep=3)(
-        pa.table({"name": names, "stem": stems, "block": ["bos"] * 90}),
-        pa.table({"other_stem": stems[::-1], "ids": [[89 - number] for number in range(90)]}),
-    )
-    found = {(row["name"], row["score"], row["ids"][0]) for row in kept.to_pylist()}
-    rankings = {name: ranking(name, names, 0.4) for name in names}
-    assert found >= {(name, *hit) for name, hits in rankings.items() for hit in hits[:3]}
-    assert found <= {(name, *hit) for name, hits in rankings.items() for hit in hits[:5]}
+
+    def misspelt() -> str:
+        letters = list(chance.choice(["anna maria", "a.b. pieter jan van der", "é", "abababab"]))
+        for _ in range(chance.randint(0, 4)):
+            at = chance.randint(0, len(letters))
+            letters[at : at + chance.randint(0, 1)] = chance.choices("abé", k=chance.randint(0, 1))
+        return "".join(letters) + " bos"
+
+    probes, targets = [misspelt() for _ in range(40)] + ["bos"], [misspelt() for _ in range(300)]
+    found = search(spark, NameSearch(min_score, keep, crowd=0), probes, targets)
+    assert {name: [(match.score, match.id) for match in matches] for name, matches in found} == {
+        name: best for name in probes if (best := ranking(name, targets, min_score)[:keep])
+    }
 
 
 def test_duplicate_pairs_at_a_crowded_address(spark, tables):
@@ -125,7 +126,7 @@ def test_duplicate_pairs_at_a_crowded_address(spark, tables):
 
 
 def assert_good_matches(found: list, probes: set[str], targets: dict[int, str]) -> None:
-    """All matches are true, and nine in ten of the matchable names have their best one."""
+    """All matches are true, and every matchable name has its best one."""
     target_grams = {number: trigrams(name) for number, name in targets.items()}
     for name, number, similarity in found:
         assert similarity == jaccard(trigrams(name), target_grams[number]) >= 0.7
@@ -136,7 +137,7 @@ def assert_good_matches(found: list, probes: set[str], targets: dict[int, str])
     for name, grams in zip(probes, map(trigrams, probes)):
         best[name] = max(jaccard(grams, other) for other in target_grams.values())
     matchable = [name for name in probes if best[name] >= 0.7]
-    assert sum(reached.get(name) == best[name] for name in matchable) >= 0.9 * len(matchable) > 0
+    assert sum(reached.get(name) == best[name] for name in matchable) == len(matchable) > 0
 
 
 def test_holder_matches_on_the_sample(spark, sample_dir):
@@ -156,8 +157,15 @@ def test_holder_matches_on_the_sample(spark, sample_dir):
     )
 
 
-def test_splitting_crowded_buckets_keeps_the_matches(spark):
-    targets = made_up_names(1500, 6) + ["ab"]
-    probes = set(made_up_names(600, 7)) - set(targets) | {"ab"}
-    found = search(spark, TrigramSearch(crowd=40), list(probes), targets)
+def test_crowded_keys_lose_no_match(spark):
+    targets = made_up_names(1500, 6) + ["ab", "aaaa", "ababa"]
+    probes = set(made_up_names(600, 7)) - set(targets) | {"ab", "aaa", "abab"}
+    found = search(spark, TrigramSearch(tile_rows=40), list(probes), targets)
     assert_good_matches(found, probes, dict(enumerate(targets)))
+
+
+def test_names_with_a_long_common_core_all_get_their_best_match(spark):
+    chance, core = random.Random(9), "stichting vrienden van de protestantse gemeente te "
+    names = [core + "".join(chance.choices(string.ascii_lowercase, k=12)) for _ in range(2200)]
+    found = search(spark, TrigramSearch(), names[:200], names[200:])
+    assert_good_matches(found, set(names[:200]), dict(enumerate(names[200:])))
