@@ -10,6 +10,9 @@ also records the row count, exists in ``_commits``::
 
 The table is its latest replacement plus the appends after it. Nothing is overwritten or removed,
 so a job can read a table while it replaces it. A table has one writer at a time.
+
+A stream knows what it has stored from its own progress only. It therefore claims its tables, with a
+marker ``owner-<stream>``, and from then on every other writer is refused.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from almoner.sources.files import create_marker, list_names, save_parquet
 
 WRITE_MODES = ("create", "replace", "append")
 
+_OWNER = "owner-"
 _LABEL = re.compile(r"[\w-]+")
 _MARKER = re.compile(
     rf"(?P<folder>(?P<number>\d+)\.(?P<mode>replace|append)(\.(?P<label>{_LABEL.pattern}))?\.\w+)"
@@ -58,19 +62,35 @@ class StoredTable:
         self.path = path
         self._save = save
         self._written_schema: StructType | None = None
+        self._owned_commits: list[Commit] | None = None
 
     def commits(self) -> list[Commit]:
         """The writes that make up the table now, oldest first."""
-        live: dict[str | int, Commit] = {}
-        for commit in self._history():
-            if commit.mode == "replace":
-                live.clear()
-            live[commit.label or commit.number] = commit
-        return sorted(live.values())
+        if self._owned_commits is not None:
+            return self._owned_commits
+        return self._apply([], self._markers())
+
+    def check_owner(self, owner: str | None) -> list[Commit]:
+        """The commits, if the table is free for this stream, or with None for a batch job."""
+        markers = self._markers()
+        commits = self._apply([], markers)
+        owners = {name.removeprefix(_OWNER) for name in markers if name.startswith(_OWNER)}
+        if commits and not owners:
+            owners = {None}
+        if others := owners - {owner}:
+            holder = f"the stream {name}" if (name := others.pop()) else "batch jobs"
+            raise FileExistsError(f"the table at {self.path} is written by {holder} only")
+        return commits
+
+    def claim(self, owner: str) -> None:
+        """Become the only writer. The history is then listed no more, as nobody else adds to it."""
+        self._owned_commits = self.check_owner(owner)
+        if _OWNER + owner not in self._markers():
+            create_marker(self.spark, f"{self.path}/_commits/{_OWNER}{owner}")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._history())
+        return bool(self.commits())
 
     def labels(self) -> set[str]:
         """The labels of the appends that the table holds."""
@@ -88,11 +108,13 @@ class StoredTable:
         return sum(commit.row_count for commit in self.commits())
 
     def read(self) -> DataFrame:
-        """The rows of a Parquet table as it is now. Later writes do not change the result."""
-        reader = self.spark.read
-        if self._written_schema is not None:
-            reader = reader.schema(self._written_schema)
-        return reader.parquet(*self.folders())
+        """The rows of a Parquet table as it is now, with the columns of its latest write.
+
+        Later writes do not change the result.
+        """
+        folders = self.folders()
+        schema = self._written_schema or self.spark.read.parquet(folders[-1]).schema
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def replace(self, rows: DataFrame) -> StoredTable:
         """Make ``rows`` the whole table."""
@@ -113,17 +135,25 @@ class StoredTable:
         return self.append(rows) if mode == "append" else self.replace(rows)
 
     def _commit(self, rows: DataFrame, mode: str, label: str | None) -> StoredTable:
-        number = max((commit.number for commit in self._history()), default=0) + 1
+        is_owned = self._owned_commits is not None
+        before = self._owned_commits if is_owned else self.check_owner(None)
+        number = max((commit.number for commit in before), default=0) + 1
         name = ".".join(filter(None, [f"{number:06d}", mode, label, uuid.uuid4().hex[:8]]))
         written = Observation()
         self._save(rows.observe(written, F.count("*").alias("rows")), f"{self.path}/{name}")
-        create_marker(self.spark, f"{self.path}/_commits/{name}.rows-{written.get['rows']}")
+        marker = f"{name}.rows-{written.get['rows']}"
+        create_marker(self.spark, f"{self.path}/_commits/{marker}")
         self._written_schema = rows.schema
+        if is_owned:
+            self._owned_commits = self._apply(before, [marker])
         return self
 
-    def _history(self) -> list[Commit]:
-        markers = map(_MARKER.fullmatch, list_names(self.spark, f"{self.path}/_commits"))
-        return sorted(
+    def _markers(self) -> list[str]:
+        return list_names(self.spark, f"{self.path}/_commits")
+
+    def _apply(self, commits: list[Commit], markers: list[str]) -> list[Commit]:
+        """The writes that make up the table after these commits and those of the markers."""
+        later = (
             Commit(
                 number=int(marker["number"]),
                 mode=marker["mode"],
@@ -131,6 +161,12 @@ class StoredTable:
                 row_count=int(marker["rows"]),
                 label=marker["label"],
             )
-            for marker in markers
+            for marker in map(_MARKER.fullmatch, markers)
             if marker
         )
+        live: dict[str | int, Commit] = {}
+        for commit in sorted([*commits, *later]):
+            if commit.mode == "replace":
+                live.clear()
+            live[commit.label or commit.number] = commit
+        return sorted(live.values())

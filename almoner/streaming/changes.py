@@ -41,4 +41,6 @@ def stream_contact_changes(
         )
     )
     keyed = contact_changes(spark, out_dir)
-    return start_query(summaries, keyed.upsert, inbox, keyed.table, output_mode="update")
+    return start_query(
+        "stream_contact_changes", summaries, keyed.upsert, inbox, keyed.table, output_mode="update"
+    )

@@ -42,4 +42,5 @@ def stream_contribution_export(
         ]
         run_together(spark, appends)
 
-    return start_query(inbox.read(spark, "postings"), hand_over, inbox, journal)
+    arrivals = inbox.read(spark, "postings")
+    return start_query("stream_contribution_export", arrivals, hand_over, inbox, journal, export)

@@ -47,4 +47,5 @@ def stream_note_archives(
             ]
             run_together(spark, writes)
 
-    return start_query(inbox.read(spark, "note_archives"), load, inbox, notes.table)
+    arrivals = inbox.read(spark, "note_archives")
+    return start_query("stream_note_archives", arrivals, load, inbox, notes.table, quarantine)

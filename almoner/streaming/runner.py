@@ -45,20 +45,25 @@ class Inbox:
 
 
 def start_query(
+    name: str,
     rows: DataFrame,
     store_batch: Callable[[DataFrame, str], object],
     inbox: Inbox,
-    table: StoredTable,
+    *tables: StoredTable,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each batch to ``store_batch`` with a label that is the same if the batch is repeated.
 
-    Progress is saved inside the stream's main ``table``. A table that has rows but no progress is
-    refused, since the stream cannot know what it holds already.
+    The stream claims all the ``tables`` that it writes under its ``name``, and saves its progress
+    inside the first. It cannot know what a table holds that another job has written, or whose
+    progress is gone, and refuses to start on one.
     """
-    progress = f"{table.path}/_progress"
-    if table.exists() and not list_names(rows.sparkSession, progress):
-        raise FileExistsError(f"the table at {table.path} was not written by this stream")
+    spark, progress = rows.sparkSession, f"{tables[0].path}/_progress"
+    commits = [commit for table in tables for commit in table.check_owner(name)]
+    if commits and not list_names(spark, progress):
+        raise FileExistsError(f"{name} has stored rows, but its progress in {progress} is gone")
+    for table in tables:
+        table.claim(name)
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode(output_mode)
@@ -66,7 +71,6 @@ def start_query(
         .foreachBatch(lambda batch, number: store_batch(batch, f"batch-{number}"))
         .trigger(**trigger)
     )
-    spark = rows.sparkSession
     settings = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
     if inbox.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(inbox.state_partitions)

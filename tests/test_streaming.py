@@ -6,8 +6,11 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from almoner.plans.banking import import_bank_transactions, process_bank_feed
+from almoner.plans.ledger import export_contributions
 from almoner.sources.store import StoredTable
 from almoner.streaming import banking, changes, ledger, notes
 from almoner.streaming.keyed import KeyedTable
@@ -53,6 +56,47 @@ def test_a_table_from_elsewhere_is_refused(spark, tmp_path, out_dir):
         banking.stream_bank_import(spark, Inbox(str(tmp_path)), out_dir)
 
 
+def rows_in_files(out_dir: str, table: str) -> int:
+    """Counts what lies in a table's folder, whether its write finished or not."""
+    files = list(Path(out_dir, table).glob("0*/part-*"))
+    lines = (len(path.read_text().splitlines()) - 1 for path in files if path.suffix == ".csv")
+    return sum(lines) + sum(len(pq.read_table(path)) for path in files if path.suffix == ".parquet")
+
+
+@pytest.mark.parametrize(
+    "batch_job, stream_job, table",
+    [
+        (import_bank_transactions, banking.stream_bank_import, "bank_transactions"),
+        (process_bank_feed, banking.stream_bank_contributions, "bank_contributions"),
+        (export_contributions, ledger.stream_contribution_export, "contribution_export"),
+    ],
+)
+def test_a_stream_and_a_batch_job_never_share_a_table(
+    spark, tables, tmp_path, batch_job, stream_job, table
+):
+    rows = {
+        "bank_mutations": [mutation(number, "gift 1810000000001350") for number in (1, 2)],
+        "postings": [posting(135), posting(136)],
+    }
+    source = "postings" if batch_job is export_contributions else "bank_mutations"
+    data_dir, inbox = tables(crm_contacts=[crm_contact(135)], **rows), tmp_path / "inbox"
+    inputs = [] if stream_job is banking.stream_bank_import else [data_dir]
+    by_stream, by_batch = str(tmp_path / "by stream"), str(tmp_path / "by batch")
+
+    for number, row in enumerate(rows[source], 1):
+        write_table(inbox / f"{number}.parquet", source, [row])
+        stream_job(spark, Inbox(str(inbox)), *inputs, by_stream).awaitTermination()
+        with pytest.raises(FileExistsError, match=f"the stream {stream_job.__name__} only"):
+            batch_job(spark, data_dir, by_stream)
+        assert rows_in_files(by_stream, table) == number
+
+    batch_job(spark, data_dir, by_batch)
+    with pytest.raises(FileExistsError, match="batch jobs only"):
+        stream_job(spark, Inbox(str(inbox)), *inputs, by_batch)
+    assert rows_in_files(by_batch, table) == 2
+    assert not list(Path(by_batch).rglob("owner-*"))
+
+
 def test_each_line_lands_in_one_table(spark, follow, tables, out_dir):
     data_dir = tables(crm_contacts=[crm_contact(135)])
     job = partial(banking.stream_bank_contributions, data_dir=data_dir)
