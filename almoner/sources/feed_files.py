@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import evaluated_once
+from almoner.relational.rewrite import update_where
 from almoner.schemas import BANK_MUTATIONS, MUTATION_LINES, TEXT, struct_of
 from almoner.sources.screening import Screened, scan_text, split_by_reason
 
@@ -44,17 +45,21 @@ def scan_xml_feed(spark: SparkSession, path: str, tag: str = "mutation") -> Scre
     """Read XML with one ``tag`` element per mutation, whatever envelope is around them.
 
     XML cannot keep an empty text apart from a missing one, so texts lose control characters and
-    outer spaces, and an empty one is null.
+    outer spaces, and an empty one is null. Whatever lies outside such elements but holds a tag of a
+    mutation, with or without a namespace prefix, is a malformed record.
     """
-    opening = rf"<{tag}[\s/>]"
+    line_fields, prefix = MUTATION_LINES.elementType.fieldNames(), r"(?:[\w.-]+:)?"
+    opening = rf"<{prefix}{tag}[\s/>]"
+    content = rf"{opening}|</?{prefix}(?:{'|'.join([*_FIELDS, *line_fields])})\b"
     stretches = scan_text(spark, path, "text", end=f"</{tag}>")
     starts = F.split(F.concat("text", F.lit(f"</{tag}>")), f"(?={opening})")
     records = stretches.select("file", F.explode(starts).alias("record"))
-    records = records.where(F.col("record").rlike(rf"\A{opening}"))
+    records = records.where(F.col("record").rlike(content))
 
     schema = struct_of(**_FIELDS, _damaged=TEXT)
     parsed = _parse(records, F.from_xml("record", schema, _PARSER_OPTIONS))
-    line_fields = MUTATION_LINES.elementType.fieldNames()
+    is_opened = F.col("record").rlike(rf"\A<{tag}[\s/>]")
+    parsed = update_where(parsed, ~is_opened, {"_damaged": F.col("record")})
     lines = F.transform(
         "mutatieregels.cmutatielistregel",
         lambda line: F.struct(*(_tidy(line[name]).alias(name) for name in line_fields)),

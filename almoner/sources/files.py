@@ -5,6 +5,9 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Hadoop's names for file systems that Arrow calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3"}
+
 
 def save_parquet(rows: DataFrame, folder: str) -> None:
     """Write rows to a new folder. The callers track completion, so Hadoop's marker is left out."""
@@ -25,6 +28,13 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """Where Spark takes a location to be, in the form that Arrow's file systems read."""
+    file_system, path = hadoop_path(spark, location)
+    scheme, rest = file_system.makeQualified(path).toUri().toASCIIString().split(":", 1)
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a location, and the location as a path in it."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

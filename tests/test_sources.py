@@ -161,3 +161,19 @@ def test_a_damaged_xml_record_takes_no_other_with_it(spark, landed, out_dir):
         [(2, "é & <b>", 2, Decimal("1.5")), (4, None, 0, None)],
     )
     assert stored(spark, out_dir, "bank_feed_xml_quarantine").count() == 2
+
+
+def test_xml_records_without_a_clean_opening_tag_are_quarantined(spark, landed, out_dir):
+    path = landed(
+        """<mutations><status>ok</status>
+  <mutation><mutation_id>1</mutation_id></mutation>
+  <mutat#on><mutation_id>2</mutation_id></mutation>
+  ion><soort>x</soort></mutation>
+  <m:mutation><m:mutation_id>4</m:mutation_id></m:mutation>
+  <m:mutation><mutation_id>5</mutation_id></m:mutation>
+  <mutation><mutation_id>6</mutation_id></mutation>
+</mutations>"""
+    )
+    assert_rows(intake.read_bank_feed_xml(spark, path, out_dir).select("mutation_id"), [(1,), (6,)])
+    quarantine = stored(spark, out_dir, "bank_feed_xml_quarantine")
+    assert_rows(quarantine.select("reason"), [("malformed_record",)] * 4)
