@@ -1,10 +1,11 @@
-"""Answers from sketches and histograms, where the plain way would shuffle every row."""
+"""Answers from sketches and searches, where the plain way would shuffle every row or pair."""
 
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.attributes import holder_of
@@ -16,13 +17,15 @@ from almoner.plans.inputs import read_gifts
 from almoner.relational.rewrite import append_rows
 from almoner.relational.trigrams import TrigramSearch
 from almoner.rules import DEFAULT_RULES, Rules
-from almoner.sources.scratch import materialize
+from almoner.schemas import MONEY
 from almoner.sources.tables import read_table
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _DONOR_SKETCH_BITS = 14
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-_BANDS_PER_DIGIT = 1000
+# A KLL sketch of this size is off by about 0.1% of the ranks.
+_SKETCH_ITEMS = 2000
+_CENT = Decimal("0.01")
 
 
 def approx_donor_counts(
@@ -59,30 +62,20 @@ def approx_gift_quantiles(
 ) -> DataFrame:
     """Give the median and upper gift sizes per income account, without sorting the gifts.
 
-    Amounts repeat so much that their histogram is cheaper than a sketch, and it has no error. Its
-    running count is taken per narrow band of amounts, so no task gets a whole account.
+    The sketch holds whole cents. ``percentile_approx`` works in doubles, and could give an amount
+    that no gift has.
     """
-    histogram = read_gifts(spark, data_dir, rules).groupBy("account", "amount").count()
-    histogram = histogram.withColumn("band", F.floor(F.log10("amount") * _BANDS_PER_DIGIT))
-    histogram = materialize(histogram, "amounts")
-
-    account = Window.partitionBy("account")
-    band = Window.partitionBy("account", "band")
-    bands = histogram.groupBy("account", "band").agg(F.sum("count").alias("size"))
-    bands = bands.withColumns(
-        {
-            "gift_count": F.sum("size").over(account),
-            "below": F.sum("size").over(account.orderBy("band")) - F.col("size"),
-        }
-    )
-    placed = histogram.join(bands, ["account", "band"]).withColumn(
-        "position", F.col("below") + F.sum("count").over(band.orderBy("amount"))
+    cents = (F.col("amount") * 100).cast("bigint")
+    sketches = (
+        read_gifts(spark, data_dir, rules)
+        .groupBy("account")
+        .agg(*named(gift_count=F.count("*"), sketch=F.kll_sketch_agg_bigint(cents, _SKETCH_ITEMS)))
     )
-    quantiles = (
-        F.min(F.when(F.col("position") >= share * F.col("gift_count"), F.col("amount"))).alias(name)
+    quantiles = {
+        name: (F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)) * _CENT).cast(MONEY)
         for name, share in _QUANTILES.items()
-    )
-    return placed.groupBy("account", "gift_count").agg(*quantiles)
+    }
+    return sketches.select("account", "gift_count", *named(**quantiles))
 
 
 def approx_frequent_payers(

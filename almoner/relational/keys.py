@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +20,3 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The distinct keys, other than null, that several rows have."""
     counts = rows.groupBy(key).count()
     return counts.where((F.col("count") > 1) & F.col(key).isNotNull()).select(key)
-
-
-def drop_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per value of an integer key that is never null, from a table or a stream.
-
-    On a stream Spark would shuffle every copy to the task that holds the key's state. So each
-    Arrow batch first drops its own copies, as partial aggregation does on a table.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-    thinned = rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows
-    return thinned.dropDuplicates([key])
