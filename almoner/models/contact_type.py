@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.functions.columns import named
+from almoner.functions.names import words
 from almoner.functions.text import piece
 from almoner.models.logistic import fit_scorer
 from almoner.operators.contacts import in_segment
@@ -25,25 +25,25 @@ def learn_contact_type(
     Where that chance contradicts ``is_org``, the organisation code is likely missing or wrong.
     Contacts whose number is divisible by ``hold_out_every`` are scored but not learnt from.
     """
-    traits = {name: trait for field in NAME_FIELDS for name, trait in _traits(field).items()}
     contacts = read_contacts(spark, data_dir, rules).select(
         "contact_id",
         (F.col("contact_id") % hold_out_every == 0).alias("held_out"),
         in_segment("organisation", rules.contacts).alias("is_org"),
-        *named(**traits),
+        F.concat(*map(_traits, NAME_FIELDS)).alias("traits"),
     )
-    hashing = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=1 << 14)
-    contacts = materialize(hashing.transform(contacts).drop(*traits), "name-features")
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << 16, binary=True)
+    contacts = materialize(hashing.transform(contacts).drop("traits"), "name-features")
     scorer = fit_scorer(contacts.where(~F.col("held_out")), "is_org", standardize=False)
     return scorer.score(contacts, "org_probability").drop("features")
 
 
-def _traits(field: str) -> dict[str, Column]:
-    """What a name field shows: its first word, how it ends, and how many words it has."""
+def _traits(field: str) -> Column:
+    """What a name field shows: every word, how it starts and ends, and how many words it has."""
     text = F.lower(F.trim(F.coalesce(field, F.lit(""))))
-    spaces = F.length(text) - F.length(F.replace(text, F.lit(" ")))
-    return {
-        f"{field}_start": piece(text, " ", 1),
-        f"{field}_ending": F.right(text, F.lit(4)),
-        f"{field}_words": (spaces + 1).cast("string"),
+    shape = {
+        "start": piece(text, " ", 1),
+        "ending": F.right(text, F.lit(4)),
+        "words": F.size(words(field)).cast("string"),
     }
+    shown = F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in shape.items()))
+    return F.transform(F.concat(words(field), shown), lambda trait: F.concat(F.lit(field), trait))
