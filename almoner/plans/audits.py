@@ -98,12 +98,13 @@ def find_unmapped_values(
     """Count the legacy codes that no map knows, and that would get a default or stay as they are.
 
     These are user codes, country codes, the accounts of active mandates, and income accounts after
-    folding. Each table is counted per code before anything is looked up.
+    folding. Null and blank codes get a default too, and have rows of their own. Each table is
+    counted per code before anything is looked up.
     """
     work = Workspace(spark, data_dir)
 
     def unmapped(table: str, rows: DataFrame, map_name: str, code: Column) -> DataFrame:
-        used = rows.groupBy(code.alias("value")).count().where(~is_blank("value"))
+        used = rows.groupBy(code.alias("value")).count()
         if map_name == "country":
             country_list = rules.contacts.country_list
             mapped = join_code_book(used, work.source("code_book"), country_list, "value", "new")

@@ -78,7 +78,7 @@ known(map_name, value) AS (
     FROM code_book WHERE tabelnr = '002' AND omschrijv IS NOT NULL
 )
 SELECT *, count(*) AS row_count
-FROM used ANTI JOIN known USING (map_name, value) WHERE trim(value, ' ') <> '' GROUP BY ALL
+FROM used ANTI JOIN known USING (map_name, value) GROUP BY ALL
 """
 
 UNLOADABLE_CONTRIBUTIONS_SQL = f"""
