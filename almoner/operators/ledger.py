@@ -11,6 +11,7 @@ from almoner.functions.numbers import key_number
 from almoner.functions.text import contains_any, is_text, map_value, wholly_matches
 from almoner.operators.contacts import with_contact_id
 from almoner.operators.recodes import join_recode
+from almoner.relational.joins import map_join, mark_present
 from almoner.relational.rewrite import update_where
 from almoner.rules import LedgerRules, Rules
 from almoner.schemas import CONTRIBUTION_NAMES
@@ -131,3 +132,23 @@ def _is_marked_as_direct_debit(rules: LedgerRules) -> Column:
         & (F.col("betaalwyze") == rules.direct_debit_method)
         & F.col("bankcode").startswith(rules.direct_debit_bank_code)
     )
+
+
+def link_contributions(lines: DataFrame, crm_contacts: DataFrame, types: DataFrame) -> DataFrame:
+    """Give exported lines a ``contact_id`` and ``financial_type_id``, or a ``reason`` to refuse.
+
+    The raw ``line`` is kept only where it could not be read.
+    """
+    lines = lines.withColumnRenamed("contribution_contact_id", "contact_id")
+    type_ids = types.select(named(financial_type="name", financial_type_id="id"))
+    typed = map_join(lines, type_ids, "financial_type")
+    linked = mark_present(typed, crm_contacts.select(named(contact_id="id")), "_exists")
+    reason = (
+        F.when(F.isnull("contact_id"), "no_contact")
+        .when(~F.col("_exists"), "unknown_contact")
+        .when(F.isnull("financial_type_id"), "unknown_type")
+        .when(F.isnull("total_amount"), "no_amount")
+    )
+    unreadable = F.when(F.isnotnull("reason"), F.col("line"))
+    screened = linked.withColumns({"reason": F.coalesce("reason", reason), "line": unreadable})
+    return screened.select(*lines.columns, "financial_type_id")

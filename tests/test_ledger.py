@@ -13,8 +13,16 @@ from almoner.rules import override_rules
 from almoner.schemas import CONTRIBUTIONS
 from almoner.sources.export import BrokenExport
 from almoner.sources.store import StoredTable
-from tests.building import UNKNOWN, agreement, attribute, direct_debit, posting, recodes
-from tests.comparing import assert_rows, physical_plan
+from tests.building import (
+    UNKNOWN,
+    agreement,
+    attribute,
+    crm_contact,
+    direct_debit,
+    posting,
+    recodes,
+)
+from tests.comparing import assert_rows, physical_plan, stored
 
 HEADER = ",".join(CONTRIBUTIONS.fieldNames())
 TWO_PER_FILE = override_rules({"ledger": {"rows_per_export_file": 2}})
@@ -149,3 +157,25 @@ def test_the_gift_offset_is_a_parameter(spark, tables):
     data_dir = tables(postings=[posting(boekdatum=day) for day in days] + [posting(136)] * 2)
     third = giving.second_gift_per_donor(spark, data_dir, offset=2)
     assert_rows(third, [(135, days[0], days[2], 10, "8100", 8)])
+
+
+def test_every_exported_line_is_loaded_or_set_aside_once(spark, tables, out_dir):
+    awkward, blank = ' "é"\\n\t ', {"bedrag": None, "rekening": "8999"}
+    data_dir = tables(
+        postings=[posting(omschrijv=awkward, bedrag=Decimal(0), boekdatum=None)] * 2
+        + [posting("x", **blank), posting(9, **blank), posting(**blank), posting(bedrag=None)],
+        recodes=recodes(account={"8100": "Vrij"}, financial_type={"Vrij": "6"}),
+        crm_contacts=[crm_contact(135)],
+    )
+    ledger.export_contributions(spark, data_dir, out_dir, TWO_PER_FILE)
+    refused = ["no_contact", "unknown_contact", "unknown_type", "no_amount"]
+    for _ in range(2):
+        lines = ledger.import_contributions(spark, data_dir, out_dir)
+        assert_rows(lines.select("status"), zip(["loaded", "loaded", *refused]))
+    loaded = stored(spark, out_dir, "crm_contributions")
+    assert_rows(loaded.select("contact_id", "financial_type_id", "note"), [(135, 6, awkward)] * 2)
+    assert_rows(stored(spark, out_dir, "contributions_quarantine").select("reason"), zip(refused))
+
+    export_files(spark, out_dir)[0].with_name("stray.csv").write_text("amount,note\n")
+    with pytest.raises(BrokenExport, match="stray.csv does not have exactly one header"):
+        ledger.import_contributions(spark, data_dir, out_dir)
