@@ -40,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.command(options)
     except UsageError as error:
         parser.error(str(error))
-    except (SchemaMismatch, BrokenExport, FileExistsError) as error:
+    except (SchemaMismatch, BrokenExport, FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     finally:
         if starts_session and (spark := SparkSession.getActiveSession()):

@@ -67,25 +67,39 @@ def carries_own_name(*, skip_null_parts: bool) -> Column:
     )
 
 
-def owned_channels(contacts: DataFrame, channels: DataFrame, rules: ContactRules) -> DataFrame:
-    """The channels that fit a slot of their contact, as ``(contact_id, kind, slot, value)``.
+def mark_channels(channels: DataFrame, contacts: DataFrame, rules: ContactRules) -> DataFrame:
+    """Join channels to their contacts, whose names must not be cleaned yet, and say whose they are.
 
-    A landline belongs to the whole house, whatever name it carries. A fax is not migrated.
+    ``is_owned``: its ``value`` fits a slot of the contact. A landline belongs to the whole house,
+    whatever name it carries, and a fax is not migrated. ``is_foreign``: it is an e-mail address or
+    mobile phone that carries someone else's name.
     """
     is_phone = F.col("kind") == PHONE
     slots = F.when(is_phone, rules.phone_slots).otherwise(rules.email_slots)
-    fitting = channels.where(
+    fits = (
         F.col("slot").between(1, slots)
         & F.col("raw_value").isNotNull()
         & ~(is_phone & is_text("phone_type", "FAX"))
     )
-    names = contacts.select("contact_id", "first_name", *_PACKED_CONTACT_PARTS)
-    is_owned = F.when(
+    is_own = F.when(
         is_phone, is_text("phone_type", "TEL") | carries_own_name(skip_null_parts=False)
     ).otherwise(carries_own_name(skip_null_parts=True))
-    value = F.when(is_phone, F.col("phone_number")).otherwise(F.col("raw_value"))
-    owned = lookup_join(fitting, names, "contact_id", "inner").where(is_owned)
-    return owned.select("contact_id", "kind", "slot", value.alias("value"))
+    is_named = (~is_phone | is_text("phone_type", "MOB")) & ~F.rtrim("remark").isin("", "///")
+    return lookup_join(channels, contacts, "contact_id", "inner").withColumns(
+        {
+            "value": F.when(is_phone, F.col("phone_number")).otherwise(F.col("raw_value")),
+            "is_owned": fits & is_own,
+            "is_foreign": is_named & ~carries_own_name(skip_null_parts=True),
+        }
+    )
+
+
+def slim_channels(marked: DataFrame) -> DataFrame:
+    """Marked channels in a form worth storing: the owned ones keep only what a slot needs."""
+    essentials = ["contact_id", "kind", "slot", "value", "is_owned", "is_foreign"]
+    details = (name for name in marked.columns if name not in essentials)
+    used = marked.where("is_owned OR is_foreign")
+    return used.selectExpr(*essentials, *(f"if(is_foreign, {n}, NULL) AS {n}" for n in details))
 
 
 def ordered_list(kind: str, slots: int) -> Column:
@@ -106,10 +120,10 @@ def phone_columns(rules: ContactRules) -> list[str]:
     return [f"phone_{slot}" for slot in range(1, rules.phone_slots + 1)]
 
 
-def with_channel_slots(contacts: DataFrame, channels: DataFrame, rules: ContactRules) -> DataFrame:
-    """Add the contact's own comma-joined ``emails`` and its phones, padded with ''."""
+def with_channel_slots(contacts: DataFrame, marked: DataFrame, rules: ContactRules) -> DataFrame:
+    """From marked channels, add a contact's comma-joined ``emails`` and phones, padded with ''."""
     lists = (
-        owned_channels(contacts, channels, rules)
+        marked.where("is_owned")
         .groupBy("contact_id")
         .agg(
             ordered_list(EMAIL, rules.email_slots).alias("_emails"),

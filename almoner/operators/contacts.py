@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import astuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from almoner.functions.names import display_name, street_line
 from almoner.functions.numbers import key_number
 from almoner.functions.text import fold, fold_literal, is_blank, is_text, join_filled, map_value
 from almoner.operators.recodes import editor_ids, join_code_book, join_recode
-from almoner.relational.joins import mark_present
+from almoner.relational.joins import map_join, mark_present
 from almoner.relational.keys import repeated_keys, rows_with_unique_key
 from almoner.relational.rewrite import absent_rows, update_where
 from almoner.rules import CodeRule, ContactRules
@@ -147,8 +146,8 @@ def normalize_titles(contacts: DataFrame, rules: ContactRules) -> DataFrame:
 
 
 def classify_contact_type(contacts: DataFrame, rules: ContactRules) -> DataFrame:
-    """Add ``type``: org or person. Someone found on an organisation's channel is a person."""
-    is_org = in_segment("organisation", rules) & (F.col("source") == "legacy")
+    """Add ``type``: org or person. An extra contact has its parent's codes, and so its type."""
+    is_org = in_segment("organisation", rules)
     return contacts.withColumn("type", F.when(is_org, "org").otherwise("person"))
 
 
@@ -170,19 +169,14 @@ def blank_flagged_addresses(contacts: DataFrame, rules: ContactRules) -> DataFra
     return update_where(contacts, in_segment("no_mail", rules), blanks)
 
 
-def editor_contacts(recodes: DataFrame, taken: DataFrame, rules: ContactRules) -> DataFrame:
+def editor_contacts(recodes: DataFrame, names: DataFrame | None, taken: DataFrame) -> DataFrame:
     """A contact for each legacy user, so that the change log has someone to point at.
 
-    A user whose id is among ``taken(contact_id)`` gets none. Names come from the rules.
+    A user whose id is among ``taken(contact_id)`` gets none, and one without ``names`` is nameless.
     """
     editors = absent_rows(taken, editor_ids(recodes), "contact_id")
-    if rules.editor_names:
-        names = recodes.sparkSession.createDataFrame(
-            [astuple(name) for name in rules.editor_names],
-            "contact_id long, first_name string, initials string,"
-            " particle string, last_name string",
-        )
-        editors = editors.join(names, "contact_id", "left")
+    if names is not None:
+        editors = map_join(editors, names, "contact_id")
     return editors.withColumns({"source": F.lit("editor"), "type": F.lit("person")})
 
 

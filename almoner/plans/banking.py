@@ -25,6 +25,8 @@ from almoner.operators.ledger import is_direct_debit
 from almoner.operators.matching import (
     OUTCOME_TABLES,
     create_contributions,
+    join_campaign,
+    join_payer_account,
     match_automatically,
     outcome,
     review_suggestions,
@@ -37,6 +39,7 @@ from almoner.relational.rewrite import append_rows
 from almoner.rules import DEFAULT_RULES, Rules
 from almoner.session import run_together
 from almoner.sources.scratch import materialize, materialize_measured
+from almoner.sources.store import StoredTable
 from almoner.sources.tables import read_table
 from almoner.sources.workspace import Workspace
 
@@ -75,15 +78,10 @@ def process_bank_feed(
     """Decide every bank line: ignored, created as a contribution, or left for a clerk.
 
     Appends to ``bank_contributions``, ``bank_ignored_lines`` and ``bank_review_lines``. A line
-    that is in one of them is not decided again. Returns the outcome of all stored lines.
+    that is in one of them is not decided again. Contributions carry their campaign and account name
+    if the input has tables of those. Returns the outcome of all stored lines.
     """
-    work = Workspace(spark, data_dir, out_dir)
-    lines = _not_stored_yet(_classified_lines(work, rules), work, list(OUTCOME_TABLES.values()))
-    matched = match_automatically(lines, work.current("crm_contacts"), rules.bank)
-    parts = split_by_outcome(materialize(matched, "matched-lines"), rules.bank)
-    tables = {name: work.table(table) for name, table in OUTCOME_TABLES.items()}
-    run_together(spark, (partial(tables[name].append, rows) for name, rows in parts.items()))
-
+    tables = _decide_new_lines(Workspace(spark, data_dir, out_dir), rules)
     created = tables["created"].read().select(*LINE_KEY, "contact_id", "financial_type_id")
     return append_rows(
         tables["ignored"].read().select(*LINE_KEY, F.lit("ignored").alias("outcome")),
@@ -92,6 +90,19 @@ def process_bank_feed(
     )
 
 
+def enrich_bank_contributions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Book the feed's matched lines as contributions, complete with campaign and account name.
+
+    This is :func:`process_bank_feed`, except that it insists on the tables of campaigns and of
+    accounts, and returns ``bank_contributions``. The rules say which values go to which fields.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    work.check("bank_mutations", "recodes", "mutation_campaigns", "bank_account_names")
+    return _decide_new_lines(work, rules)["created"].read()
+
+
 def bank_create_contributions(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -235,9 +246,23 @@ def _classified_lines(work: Workspace, rules: Rules) -> DataFrame:
     return classify_transactions(transactions, work.source("recodes"), rules.bank)
 
 
+def _decide_new_lines(work: Workspace, rules: Rules) -> dict[str, StoredTable]:
+    """Append each line that no outcome table holds yet to one, and give the tables by outcome."""
+    lines = _not_stored_yet(_classified_lines(work, rules), work, list(OUTCOME_TABLES.values()))
+    matched = match_automatically(lines, work.current("crm_contacts"), rules.bank)
+    if (campaigns := work.optional("mutation_campaigns")) is not None:
+        matched = join_campaign(matched, campaigns)
+    if (accounts := work.optional("bank_account_names")) is not None:
+        matched = join_payer_account(matched, accounts)
+    parts = split_by_outcome(materialize(matched, "matched-lines"), rules.bank)
+    tables = {name: work.table(table) for name, table in OUTCOME_TABLES.items()}
+    run_together(work.spark, (partial(tables[name].append, rows) for name, rows in parts.items()))
+    return tables
+
+
 def _not_stored_yet(lines: DataFrame, work: Workspace, tables: Sequence[str]) -> DataFrame:
     for table in map(work.table, tables):
-        if table.exists():
+        if table.check_owner(None):
             lines = lines.join(table.read(), list(LINE_KEY), "left_anti")
     return lines
 

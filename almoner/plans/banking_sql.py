@@ -122,6 +122,18 @@ SELECT mutation_id, line_no, matched_id AS contact_id, amount,
 FROM decided WHERE outcome = 'created'
 """
 
+ENRICHED_CONTRIBUTIONS_SQL = f"""
+WITH {FEED}, {_MATCHES}
+SELECT mutation_id, line_no, matched_id AS contact_id, amount,
+       CAST(booking_date AS DATE) AS receive_date, financial_type_id, 5 AS payment_instrument_id,
+       campaign_id,
+       (SELECT first(name_id ORDER BY account_id) FROM bank_account_names
+        WHERE translate(iban, '{string.ascii_lowercase} ', '{string.ascii_uppercase}') = party_iban
+       ) AS custom_14
+FROM decided LEFT JOIN (SELECT DISTINCT * FROM mutation_campaigns) USING (mutation_id)
+WHERE outcome = 'created'
+"""
+
 MATCH_CANDIDATES_SQL = f"WITH {FEED}, {_MATCHES} SELECT * FROM candidates"
 
 REVIEW_QUEUE_SQL = f"""

@@ -9,6 +9,7 @@ from almoner.functions.attributes import PHONE
 from almoner.operators.bank_accounts import with_bank_slots
 from almoner.operators.channels import (
     CHANNEL_NAME_PARTS,
+    mark_channels,
     parse_channels,
     phone_columns,
     with_channel_slots,
@@ -98,9 +99,11 @@ def contact_phone_slots(
 ) -> DataFrame:
     """Give each contact its own phone numbers, in slot order, one per column."""
     attributes = read_table(spark, data_dir, "relation_attributes")
+    contacts = read_contacts(spark, data_dir, rules)
     phones = parse_channels(attributes, rules.contacts, [PHONE])
-    contacts = with_channel_slots(read_contacts(spark, data_dir, rules), phones, rules.contacts)
-    return contacts.select("contact_id", *phone_columns(rules.contacts))
+    phones = mark_channels(phones, contacts, rules.contacts)
+    slots = with_channel_slots(contacts, phones, rules.contacts)
+    return slots.select("contact_id", *phone_columns(rules.contacts))
 
 
 def contact_bank_slots(
@@ -126,6 +129,7 @@ def derive_extra_contacts(
     """Number a new contact for each e-mail address or mobile phone in someone else's name."""
     parents = read_contacts(spark, data_dir, rules).select("contact_id", "codes", *NAME_COLUMNS)
     channels = parse_channels(read_table(spark, data_dir, "relation_attributes"), rules.contacts)
+    channels = mark_channels(channels, parents, rules.contacts)
     return find_extra_contacts(parents, channels, rules.contacts).select(
         "contact_id", "parent_id", "kind", *CHANNEL_NAME_PARTS, "raw_value", "codes"
     )

@@ -15,13 +15,19 @@ from almoner.plans.shared_sql import (
     number,
 )
 
+_DATED = f"""{CONTACTS}, {ATTRIBUTES}, {FOREIGN_CHANNELS},
+dated AS (
+    SELECT contact_id AS id, opc, bdat AS created, {MODIFIED_DATE} AS modified FROM contacts
+    UNION ALL SELECT new_id, opc, bdat, mutd FROM foreign_channels
+)"""
+
 MIGRATED_CONTACTS_SQL = f"""
 WITH {CONTACTS}, {ATTRIBUTES}, {FOREIGN_CHANNELS},
 loaded AS (
     SELECT id, contact_type, 'kept' AS source
     FROM crm_contacts WHERE id NOT BETWEEN 35 AND 100000000
     UNION ALL SELECT contact_id, {CONTACT_TYPE}, 'legacy' FROM contacts
-    UNION ALL SELECT new_id, 'Individual', 'extra' FROM foreign_channels
+    UNION ALL SELECT new_id, {CONTACT_TYPE}, 'extra' FROM foreign_channels
 ),
 editors AS (SELECT DISTINCT {number("new_value")} AS id FROM recodes WHERE map_name = 'editor')
 SELECT * FROM loaded
@@ -38,11 +44,8 @@ FROM contacts WHERE contact_id NOT IN (SELECT id FROM crm_contacts)
 """
 
 CONTACT_DATES_SQL = f"""
-WITH {CONTACTS},
-dates AS (
-    SELECT contact_id AS id, bdat AS created, {MODIFIED_DATE} AS modified
-    FROM contacts WHERE created <> {UNKNOWN} AND modified <> {UNKNOWN}
-)
+WITH {_DATED},
+dates AS (FROM dated WHERE created <> {UNKNOWN} AND modified <> {UNKNOWN})
 SELECT id, contact_type, display_name, created_date, modified_date, 'kept' AS action
 FROM crm_contacts ANTI JOIN dates USING (id)
 UNION ALL
@@ -53,15 +56,14 @@ SELECT id, NULL, NULL, created, modified, 'inserted' FROM dates ANTI JOIN crm_co
 """
 
 CHANGE_LOG_SQL = f"""
-WITH {CONTACTS},
+WITH {_DATED},
 notes AS (
     SELECT *, {NOTE_OWNER} AS owner_id, {number("bestnummer")} AS file_no
     FROM note_headers WHERE owner_id IN (SELECT id FROM crm_contacts)
 ),
 changes AS (
-    SELECT contact_id, contact_id AS subject, opc, bdat AS day FROM contacts WHERE bdat <> {UNKNOWN}
-    UNION ALL
-    SELECT contact_id, contact_id, opc, {MODIFIED_DATE} AS day FROM contacts WHERE day <> {UNKNOWN}
+    SELECT id AS contact_id, id AS subject, opc, created AS day FROM dated WHERE day <> {UNKNOWN}
+    UNION ALL SELECT id, id, opc, modified FROM dated WHERE modified <> {UNKNOWN}
     UNION ALL SELECT owner_id, file_no, opc, bdat FROM notes
     UNION ALL SELECT owner_id, file_no, opc, mutd FROM notes WHERE mutd <> {UNKNOWN}
 )

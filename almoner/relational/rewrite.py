@@ -31,8 +31,11 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, object
 def upsert_columns(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Overwrite the columns of ``updates`` on known keys, even with null, and insert new keys.
 
-    The key is unique on both sides. The added ``action`` says updated, inserted or kept.
+    The key is unique on both sides. The added ``action`` says updated, inserted or kept. Columns
+    that the target lacks are added to it.
     """
+    if not set(updates.columns) <= set(target.columns):
+        target = append_rows(target, updates.limit(0))
     changed = [name for name in updates.columns if name != key]
     packed = updates.select(key, F.struct(*changed).alias("_new"))
     merged = target.withColumn("_known", F.lit(True)).join(packed, key, "full_outer")

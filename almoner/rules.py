@@ -52,17 +52,6 @@ TITLES = {
 PAYMENT_INSTRUMENTS = {"POSTBK": "Bank", "ABN-AM": "Bank", "INKOOP": "Bank", "KAS": "Kas"}
 
 
-@dataclass(frozen=True)
-class EditorName:
-    """The name to give the contact that stands for a legacy user."""
-
-    contact_id: int
-    first_name: str = ""
-    initials: str = ""
-    particle: str = ""
-    last_name: str = ""
-
-
 @dataclass(frozen=True)
 class ContactRules:
     """Which contacts migrate, and how they are cleaned."""
@@ -81,16 +70,18 @@ class ContactRules:
     double_surname_title: str = "Mw."
     country_list: str = "002"
     default_editor_id: int = 1
-    editor_names: tuple[EditorName, ...] = ()
     titles: Mapping[str, str] = field(default_factory=TITLES.copy)
     segments: Mapping[str, CodeRule] = field(default_factory=SEGMENTS.copy)
     # Segments whose name is put in brackets after the last name. The first that applies counts.
     role_segments: tuple[str, ...] = ("diaconie", "secretariaat", "scriba")
-    # Which prepared contacts get CRM dates and log rows. Add "extra" for those found in channels.
-    history_sources: tuple[str, ...] = ("legacy",)
+    # Which prepared contacts get CRM dates and log rows.
+    history_sources: tuple[str, ...] = ("legacy", "extra")
     entity_table: str = "crm_contact"
     iban_reference_type_id: int = 872
     primary_phone_type_id: int = 1
+    mobile_phone_type_id: int = 2
+    # How a Dutch mobile number starts.
+    mobile_pattern: str = r"\A *(0|\+31 ?|0031 ?)6"
 
     def __post_init__(self) -> None:
         if not 1 <= self.bank_slots <= 9:
@@ -219,7 +210,7 @@ class BankRules:
     manual_probability: float = 0.5
     ignore_probability: float = 0.1
     default_financial_type_id: int = 1
-    # Optional transaction columns and the contribution columns that they are copied to.
+    # Columns of a transaction, its campaign or its account, and the contribution field of each.
     propagated_columns: Mapping[str, str] = field(
         default_factory=lambda: {"campaign_id": "campaign_id", "name_id": "custom_14"}
     )

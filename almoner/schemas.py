@@ -164,6 +164,21 @@ CRM_LOG = struct_of(
 
 CRM_PHONES = struct_of(id=LONG, contact_id=LONG, phone=TEXT, phone_type_id=INT, is_primary=INT)
 
+# The names of the legacy users, by the contact that stands for each.
+EDITORS = struct_of(contact_id=LONG, first_name=TEXT, particle=TEXT, last_name=TEXT, initials=TEXT)
+
+MUTATION_CAMPAIGNS = struct_of(mutation_id=LONG, campaign_id=LONG)
+
+# Payers' accounts as the CRM's banking module knows them.
+BANK_ACCOUNT_NAMES = struct_of(account_id=LONG, iban=TEXT, name_id=LONG)
+
+# Tables that only add detail. Jobs use them if the input folder has them.
+OPTIONAL_TABLES = {
+    "editors": EDITORS,
+    "mutation_campaigns": MUTATION_CAMPAIGNS,
+    "bank_account_names": BANK_ACCOUNT_NAMES,
+}
+
 TABLES = {
     "relations": RELATIONS,
     "relation_attributes": RELATION_ATTRIBUTES,
@@ -177,4 +192,5 @@ TABLES = {
     "crm_contacts": CRM_CONTACTS,
     "crm_log": CRM_LOG,
     "crm_phones": CRM_PHONES,
+    **OPTIONAL_TABLES,
 }

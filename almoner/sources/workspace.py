@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.session import run_together
+from almoner.sources.files import list_names
 from almoner.sources.scratch import scratch_folder
 from almoner.sources.store import StoredTable
 from almoner.sources.tables import read_table
@@ -31,6 +32,11 @@ class Workspace:
             self._sources[name] = read_table(self.spark, self.data_dir, name)
         return self._sources[name]
 
+    def optional(self, name: str) -> DataFrame | None:
+        """An input table, or None if the input folder lacks it."""
+        is_present = f"{name}.parquet" in list_names(self.spark, self.data_dir)
+        return self.source(name) if is_present else None
+
     def check(self, *names: str) -> None:
         """Open input tables side by side, so that a bad one is refused before any work is done."""
         run_together(self.spark, (partial(self.source, name) for name in names))

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from almoner.schemas import TABLES
+from almoner.schemas import OPTIONAL_TABLES, TABLES
 
 UNKNOWN = date(1970, 1, 1)
 
@@ -25,8 +25,8 @@ def write_table(path: Path, name: str, rows: Sequence[Mapping]) -> None:
 
 
 def write_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
-    """Write every input table, leaving those that are not given empty."""
-    for name in TABLES:
+    """Write every input table, leaving those that are not given empty, or out if optional."""
+    for name in TABLES.keys() - (OPTIONAL_TABLES.keys() - rows.keys()):
         write_table(folder / f"{name}.parquet", name, rows.pop(name, []))
     assert not rows, f"unknown tables {list(rows)}"
     return str(folder)

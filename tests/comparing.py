@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from almoner.schemas import TABLES
 from almoner.sources.store import StoredTable
@@ -68,3 +70,22 @@ def stored(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run, or has run, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans() -> Iterator[dict[str | None, list[str]]]:
+    """Gathers the plan of everything that is written, by the description of its Spark job."""
+    plans = defaultdict(list)
+
+    def recording(write: Callable) -> Callable:
+        def record_and_write(writer: DataFrameWriter, *arguments: object) -> None:
+            job = writer._spark.sparkContext.getLocalProperty("spark.job.description")
+            plans[job].append(physical_plan(writer._df))
+            write(writer, *arguments)
+
+        return record_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv"):
+            patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+        yield plans

@@ -39,12 +39,12 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -83,3 +83,9 @@ def nothing_is_small(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> No
     """Makes every join take the way that it takes on large tables."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(joins, "MAX_MAP_BYTES", -1)
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

@@ -27,9 +27,9 @@ _ODD_VALUES = {
 }
 
 # Columns that are never null or odd, tables in which no row repeats, and tables left as they are.
-_SOUND_COLUMNS = {"id", "mutation_id", "entity_id", "entity_table"}
-_KEYED_TABLES = {"crm_contacts", "crm_log", "crm_phones"}
-_SOUND_TABLES = {"recodes", "note_archives"}
+_SOUND_COLUMNS = {"id", "mutation_id", "entity_id", "entity_table", "account_id"}
+_KEYED_TABLES = {"crm_contacts", "crm_log", "crm_phones", "bank_account_names"}
+_SOUND_TABLES = {"recodes", "note_archives", "editors"}
 
 # Rows drawn from these few values tie, collide and sit on every boundary.
 _KEYS = ["0005000", "5000", "0005001", "0005002", "0005003", ""]
@@ -88,6 +88,7 @@ _CHOICES = {
         "bankcode": ["G01010", "G010109", "G0101"],
         "storno": ["J", ""],
     },
+    "bank_account_names": {"iban": [*_IBANS, "NL00 TEST 2"], "name_id": [1, 2, 3, None]},
     "crm_contacts": {
         "contact_type": ["Individual", "Household", None],
         "display_name": _NAMES[:2] + [f"{a}.{b}.C.D. van Bergen" for a in "ABCDÉ" for b in "ABCDÉ"],
@@ -103,7 +104,7 @@ def write_hostile_tables(source_dir: str, folder: Path, seed: int = 7) -> str:
     for name in TABLES:
         table = pq.read_table(Path(source_dir, f"{name}.parquet"))
         rows = table.to_pylist() + _crowded_rows(name, chance)
-        if name == "bank_mutations":
+        if "mutation_id" in table.column_names:
             rows = list({row["mutation_id"]: row for row in rows}.values())
         if name not in _SOUND_TABLES:
             rows = [_spoil_fields(row, table.schema, chance) for row in rows]
@@ -120,7 +121,7 @@ def _crowded_rows(table: str, chance: random.Random) -> list[dict]:
         return []
     count = {"relations": 150, "crm_contacts": 40, "agreements": 100}.get(table, 900)
     return [
-        {"id": number, "relatienr": str(number)}
+        {"id": number, "account_id": -number, "relatienr": str(number)}
         | {column: chance.choice(values) for column, values in _CHOICES[table].items()}
         for number in range(5000, 5000 + count)
     ]

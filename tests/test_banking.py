@@ -5,10 +5,8 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from almoner.operators.bank_feed import import_transactions
-from almoner.operators.matching import create_contributions
 from almoner.plans import banking
 from almoner.rules import DEFAULT_RULES, override_rules
 from almoner.sources.tables import read_table
@@ -34,7 +32,8 @@ def feed(tables):
         crm_contact(140, "Fam. Bos", contact_type="Household"),
     ]
     maps = recodes(account={"8100": "Vrij"}, financial_type={"Vrij": "6"})
-    return lambda rows: tables(bank_mutations=rows, crm_contacts=contacts, recodes=maps)
+    standing = {"crm_contacts": contacts, "recodes": maps}
+    return lambda rows, **more: tables(bank_mutations=rows, **standing, **more)
 
 
 def test_what_a_description_says_of_the_payer(spark, tables):
@@ -112,8 +111,25 @@ def test_patterns_and_thresholds_come_from_the_rules(spark, feed):
     )
 
 
-def test_optional_columns_are_carried_into_contributions(spark, feed):
-    lines = import_transactions(read_table(spark, feed(FEED), "bank_mutations"), DEFAULT_RULES.bank)
-    extra = {"financial_type_id": F.lit(6), "campaign_id": F.lit(3), "name_id": F.lit(9)}
-    created = create_contributions(lines.withColumns(extra), DEFAULT_RULES.bank)
-    assert_rows(created.select("campaign_id", "custom_14").distinct(), [(3, 9)])
+def test_contributions_carry_campaign_and_account_name_once_those_are_known(spark, feed, out_dir):
+    spaced = "nl00 test 0000 0000 07"
+    details = {
+        "mutation_campaigns": [{"mutation_id": n, "campaign_id": 3} for n in (2, 2, 99)],
+        "bank_account_names": [
+            {"account_id": number, "iban": iban, "name_id": name_id}
+            for number, iban, name_id in [(5, spaced, 9), (6, ACCOUNT[:18], 1), (7, None, 2)]
+            + [(8, "NL00TEST8", None), (9, "NL00TEST8", 4)]
+        ],
+    }
+    later = [mutation(6, "NL00TEST8 1810000000001350"), mutation(7, "gift 1810000000001350")]
+    banking.process_bank_feed(spark, feed(FEED[:1]), out_dir)
+    banking.process_bank_feed(spark, feed(FEED, **details), out_dir)
+    banking.enrich_bank_contributions(spark, feed(FEED + later, **details), out_dir)
+    assert_rows(
+        stored(spark, out_dir, "bank_contributions")["mutation_id", "campaign_id", "custom_14"],
+        [(1, None, None), (2, 3, 9), (6, None, None), (7, None, None)],
+    )
+
+    rules = override_rules({"bank": {"propagated_columns": {"account_id": "a", "purpose": "b"}}})
+    created = banking.enrich_bank_contributions(spark, feed(FEED[:1], **details), rules=rules)
+    assert_rows(created.select(created.columns[7:]), [(5, "8100")])

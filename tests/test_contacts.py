@@ -53,14 +53,21 @@ def administration(tmp_path_factory) -> str:
             country={"Oudland": "Nieuwland", "Nieuwland": "Nieuwstland"},
         ),
         crm_contacts=[crm_contact(2, "Nameless"), crm_contact(135, "Trial"), crm_contact(500)],
+        editors=[
+            {"contact_id": 71, "first_name": "", "initials": "", "last_name": "Pen"},
+            {"contact_id": 72, "last_name": "Taken"},
+        ],
+        crm_phones=[
+            {"id": number, "contact_id": owner, "phone": "old"}
+            for number, owner in [(1, 2), (2, None), (9, 135), (3, 136)]
+        ],
     )
 
 
 @pytest.fixture(scope="module")
 def migrated(spark, administration, tmp_path_factory) -> str:
     out_dir = str(tmp_path_factory.mktemp("migrated"))
-    rules = override_rules({"contacts": {"editor_names": [{"contact_id": 71, "last_name": "Pen"}]}})
-    crm.migrate_contacts(spark, administration, out_dir, rules)
+    crm.migrate_contacts(spark, administration, out_dir)
     return out_dir
 
 
@@ -146,15 +153,51 @@ def test_bank_references_point_at_accounts(spark, administration, migrated):
     assert_rows(stored(spark, migrated, "crm_bank_references"), [("NL00", 872, 1352)])
 
 
-def test_extra_contacts_can_be_given_a_history(spark, administration, migrated):
-    rules = override_rules({"contacts": {"history_sources": ["legacy", "extra"]}})
-    log = crm.rebuild_change_log(spark, administration, migrated, rules)
+def test_extra_contacts_have_their_parents_history_as_entered(spark, administration, migrated):
+    log = crm.rebuild_change_log(spark, administration, migrated)
     assert_rows(
         log.where("entity_id IN (135, 138)").select("data", "modified_date"),
         [(f"crm_contact,{number}", date(2001, 1, 1)) for number in (135, 135, 138)],
     )
 
 
+def test_an_extra_contact_has_its_parents_type(spark, tables):
+    data_dir = tables(
+        relations=[relation(135, cod="tgn")],
+        relation_attributes=[attribute(135, "EA", "a@example.org", informatie="/Sara")],
+    )
+    assert_rows(
+        crm.migrate_contacts(spark, data_dir),
+        [(135, "Organization", "legacy"), (136, "Organization", "extra")],
+    )
+
+
+def test_importing_details_twice_fills_the_migrated_contacts_once(spark, administration, out_dir):
+    home, nowhere = ("Laan 12 a", "1234 AB", "Dorp", "Nieuwland"), [None] * 4
+    for _ in range(2):
+        assert_rows(
+            crm.import_contact_details(spark, administration, out_dir),
+            [
+                (71, 0, "Individual", "Pen", *nowhere, None),
+                (72, 0, "Individual", "", *home, None),
+                (135, 1, "Individual", "P. de Boer-Smit", *home, "010-3"),
+                (136, 0, "Individual", "A.", "Laan 12 a", "1234 ab", "Dorp", "Nieuwland", None),
+                (137, 0, "Organization", "Stichting G. Doelen (diaconie)", *nowhere, None),
+                (138, 0, "Individual", "S. de Boer-Smit", *home, None),
+                (139, 1, "Individual", "T. de Boer", *home, "06-2"),
+            ],
+        )
+        assert_rows(
+            stored(spark, out_dir, "crm_phones").select("id", "contact_id", "phone_type_id"),
+            [(1, 2, None), (2, None, None), (10, 135, 1), (11, 139, 2)],
+        )
+    contacts = stored(spark, out_dir, "crm_contacts").where("id IN (2, 135)")
+    assert_rows(
+        contacts.select("display_name", "first_name", "external_id"),
+        [("Nameless", None, None), ("P. de Boer-Smit", "Piet", 135)],
+    )
+
+
 def test_topping_up_twice_adds_nothing(spark, administration, out_dir):
     first = crm.insert_missing_contacts(spark, administration, out_dir)
     second = crm.insert_missing_contacts(spark, administration, out_dir)

@@ -69,9 +69,9 @@ def test_redoing_a_step_puts_the_later_ones_out_of_date(spark, tables, out_dir,
 
     def run(name, *arguments):
         started.append(name)
-        return spark.range(1)
 
     monkeypatch.setattr(migration, "STEPS", {name: partial(run, name) for name in "abc"})
+    monkeypatch.setattr(migration, "RESULT_TABLES", {name: name for name in "abc"})
     for step in ("all", "all", "b", "all"):
         migration.migrate(spark, data_dir, out_dir, step)
     assert "".join(started) == "abcbc"
