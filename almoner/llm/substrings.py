@@ -64,7 +64,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     """
     rows = docs.select(*document_key(), "doc_id", whole_text().cast("binary").alias("data"))
     rows = _with_spans(rows, docs, search)
-    kept = _outside(F.col("data"), F.col("spans")).cast("binary")
+    kept = let(F.col("data"), lambda data: _outside(data, F.col("spans"))).cast("binary")
     return rows.select(
         "doc_id", *named(n_bytes=F.length("data").cast("bigint"), spans="spans", kept=kept)
     )

@@ -20,12 +20,9 @@ from almoner.llm.kernels import token_file, tokens
 from almoner.llm.kernels.arrays import Batches
 from almoner.llm.vocabulary import broadcast_vocabulary
 from almoner.relational.joins import shuffle_partitions
-from almoner.sources.files import hadoop_path, list_names, save_parquet
+from almoner.sources.files import arrow_uri, list_names, save_parquet
 from almoner.sources.scratch import materialize
 
-# Hadoop's names for file systems that Arrow calls otherwise.
-_ARROW_SCHEMES = {"s3a": "s3"}
-
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_path: str, *, end_id: int = 0, percentile: float = 90
@@ -44,7 +41,7 @@ def write_token_files(
     if list_names(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} holds token files already")
     encode = tokens.encoder(broadcast_vocabulary(spark, tokenizer_path), tokens.library_encoder)
-    write = token_file.writer(_files_uri(spark, folder), end_id, percentile)
+    write = token_file.writer(arrow_uri(spark, f"{folder}/ids"), end_id, percentile)
 
     texts = named(doc_id=F.col("doc_id").cast("bigint"), text=whole_text())
     ordered = (
@@ -67,7 +64,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: ``doc_id``, its ``ids``, and as ``start`` the number of ids before them."""
-    read = token_file.reader(_files_uri(spark, folder))
+    read = token_file.reader(arrow_uri(spark, f"{folder}/ids"))
     return _listed(spark, folder).mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
 
 
@@ -76,7 +73,7 @@ def checksum_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The checksum is that of the ids as little-endian 32-bit numbers.
     """
-    read = token_file.reader(_files_uri(spark, folder))
+    read = token_file.reader(arrow_uri(spark, f"{folder}/ids"))
 
     def checksums(batches: Batches) -> Batches:
         for batch in read(batches):
@@ -91,10 +88,3 @@ def checksum_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def _listed(spark: SparkSession, folder: str) -> DataFrame:
     manifest = spark.read.parquet(f"{folder}/manifest")
     return manifest.select("file", "start").repartition(shuffle_partitions(spark))
-
-
-def _files_uri(spark: SparkSession, folder: str) -> str:
-    """Where Spark takes the folder's files to be, in the form that Arrow reads."""
-    file_system, path = hadoop_path(spark, f"{folder}/ids")
-    scheme, rest = file_system.makeQualified(path).toUri().toASCIIString().split(":", 1)
-    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"

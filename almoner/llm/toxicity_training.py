@@ -1,6 +1,6 @@
 """Fitting the window model to a bounded sample of labelled texts, in NumPy.
 
-A label belongs to a whole text, and a text is as toxic as its worst window. So every round finds
+A label belongs to a whole text, and a text is as toxic as its worst window. So every sweep finds
 each text's worst window under the present weights, and descends the logistic loss on those.
 """
 
@@ -38,8 +38,8 @@ class Training:
     word_width: int = 4
     gram_width: int = 4
     hidden_width: int = 8
-    rounds: int = 4
-    steps_per_round: int = 60
+    sweeps: int = 4
+    steps_per_sweep: int = 60
     batch_texts: int = 96
     network_rate: float = 0.02
     vector_rate: float = 0.2
@@ -62,9 +62,9 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> WindowMode
 
     windows, bounds = words.windows(model.window_words, model.stride)
     optimiser = _Adam(model.network, training.network_rate)
-    for _ in range(training.rounds):
+    for _ in range(training.sweeps):
         worst = highest_of_each(model.window_logits(model.embed(features), windows), bounds)
-        for _ in range(training.steps_per_round):
+        for _ in range(training.steps_per_sweep):
             n_toxic = training.batch_texts // 4
             batch = np.append(chance.choice(toxic, n_toxic), chance.choice(clean, 3 * n_toxic))
             shown = windows[worst[batch]]
@@ -113,7 +113,7 @@ def _unlike_each_other(words: Words, features: Features, is_toxic: np.ndarray) -
 def _start_from_counts(
     model: WindowModel, words: Words, features: Features, clean: np.ndarray, toxic: np.ndarray
 ) -> None:
-    """Point the first round at the right windows, which from random weights takes many rounds.
+    """Point the first sweep at the right windows, which from random weights takes many.
 
     The first component of a vector starts as the evidence that its feature marks toxic texts, and
     the first unit of each direction starts out passing that on.

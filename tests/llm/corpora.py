@@ -60,7 +60,8 @@ def prose(chance: random.Random, n_words: int) -> str:
 
 def sample_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     """Columns of a sample table."""
-    return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pydict().values()))
+    sample = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
+    return list(zip(*sample.to_pydict().values()))
 
 
 def documents_query(data_dir: str, sql: str) -> list[tuple]:

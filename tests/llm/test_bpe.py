@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import random
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -46,7 +47,7 @@ def test_last_tokens_give_what_merging_step_by_step_gives(seed):
 
     for _ in range(100):
         parts = list(word := "".join(chance.choices(tokens, k=chance.randint(1, 6))))
-        while due := [(merges.index(p), n) for n, p in enumerate(zip(parts, parts[1:])) if p in merges]:
+        while due := [(merges.index(p), n) for n, p in enumerate(pairwise(parts)) if p in merges]:
             _, n = min(due)
             parts[n : n + 2] = [parts[n] + parts[n + 1]]
         assert encoder.encode(word) == [vocabulary[part] for part in parts]
@@ -71,7 +72,8 @@ def test_odd_and_long_rows_encode_and_decode_like_the_library(spark, path):
 def test_decoding_skips_what_is_no_id_and_marks_broken_characters(spark):
     path = tokenizer_file(queries.BYTE_VOCABULARY)
     rows = [(1, None), (2, []), (3, [64, None, -1, 99_999, 65]), (4, [127, 64])]
-    decoded = bpe.decode(table(spark, rows, "doc_id long, x array<int>").selectExpr("doc_id", "x AS ids"), path)
+    encoded = table(spark, rows, "doc_id long, x array<int>").selectExpr("doc_id", "x AS ids")
+    decoded = bpe.decode(encoded, path)
     assert_rows(decoded.drop("ids"), [(1, ""), (2, ""), (3, "ab"), (4, "�a")])
 
 

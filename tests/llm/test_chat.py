@@ -25,7 +25,7 @@ def chatml(*turns: tuple[str, str]) -> str:
 
 
 def cheapest_repair(given: str) -> float:
-    """Every way of putting the turns, in order, into the turns of every short legal conversation."""
+    """Every way of putting the turns, in order, into those of every short legal conversation."""
     tails = (t for n in range(len(given) + 1) for t in itertools.product(["ua", "ta"], repeat=n))
     return min(
         3 * sum(legal[place] != role for place, role in zip(places, given))

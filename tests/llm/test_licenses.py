@@ -39,9 +39,9 @@ def test_own_matches_go_before_the_nearest_licence_file(spark):
         ("a/license.py", "She lost her driving license under the sofa.", *mit, "inherited"),
         ("a/b/COPYING.txt", TEXTS["GPL-2.0"], *gpl, "own"),
         ("a/b/x/y.c", CODE, *gpl, "inherited"),
-        ("a/b/1.c", commented(TEXTS["BSD-3-Clause"], " *") + CODE, "BSD-3-Clause", "a/b/1.c", "own"),
-        ("a/b/2.py", commented(TEXTS["BSD-2-Clause"], "#") + CODE, "BSD-2-Clause", "a/b/2.py", "own"),
-        ("a/b/3.go", "// SPDX-License-Identifier: LGPL-2.1\n" + CODE, "LGPL-2.1", "a/b/3.go", "own"),
+        ("a/1.c", commented(TEXTS["BSD-3-Clause"], " *") + CODE, "BSD-3-Clause", "a/1.c", "own"),
+        ("a/2.py", commented(TEXTS["BSD-2-Clause"], "#") + CODE, "BSD-2-Clause", "a/2.py", "own"),
+        ("a/3.go", "// SPDX-License-Identifier: LGPL-2.1\n" + CODE, "LGPL-2.1", "a/3.go", "own"),
         ("a/b/long.txt", long, "CC-BY-NC-4.0", "a/b/long.txt", "own"),
         ("a/v/LICENCE.md", "Ask us first.", UNKNOWN, "a/v/LICENCE.md", "own"),
         ("a/v/lib.js", CODE, UNKNOWN, "a/v/LICENCE.md", "inherited"),
@@ -65,7 +65,7 @@ def test_every_template_is_told_from_the_others_and_the_top_folder_covers_all(sp
 
 
 def test_similarity_is_the_cosine_of_dense_vectors(spark):
-    templates = [LicenseTemplate("A", "license to use and use"), LicenseTemplate("B", "license to sell")]
+    templates = list(map(LicenseTemplate, "AB", ["license to use and use", "license to sell"]))
 
     def terms(text: str) -> Counter:
         return Counter([*(words := text.split()), *zip(words, words[1:])])

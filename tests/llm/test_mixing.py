@@ -20,8 +20,8 @@ def reshared(sizes: list[int], weights: list[float]) -> list[float]:
     capped = set()
     while True:
         left = sum(sizes) - sum(3 * sizes[n] for n in capped)
-        weight = sum(w for n, w in enumerate(weights) if n not in capped)
-        targets = [3 * s if n in capped else left * weights[n] / weight for n, s in enumerate(sizes)]
+        level = left / sum(weight for n, weight in enumerate(weights) if n not in capped)
+        targets = [3 * size if n in capped else level * weights[n] for n, size in enumerate(sizes)]
         if not (over := {n for n, target in enumerate(targets) if target > 3 * sizes[n]}):
             return targets
         capped |= over
@@ -52,7 +52,8 @@ def test_blocks_are_full_and_every_beginning_of_the_mix_is_in_proportion(spark,
 
     filled, taken, read = Counter(), Counter(), Counter()
     for row in schedule:
-        assert (row.place, row.first_word) == (filled[row.slot], read[row.id, row.variant, row.epoch])
+        assert row.place == filled[row.slot]
+        assert row.first_word == read[row.id, row.variant, row.epoch]
         filled[row.slot] += row.n_words
         taken[row.source] += row.n_words
         read[row.id, row.variant, row.epoch] += row.n_words
@@ -62,8 +63,8 @@ def test_blocks_are_full_and_every_beginning_of_the_mix_is_in_proportion(spark,
     assert max(filled.values()) == 32 and sum(n < 32 for n in filled.values()) <= len(targets)
     assert {row.epoch for row in schedule} == {0, 1, 2}
 
-    again = mixing.mix_sources(table(spark, rows[::-1], COLUMNS).repartition(5), (5, 2, 1), block_words=32)
-    assert_rows(again.schedule, schedule)
+    reordered = table(spark, rows[::-1], COLUMNS).repartition(5)
+    assert_rows(mixing.mix_sources(reordered, (5, 2, 1), block_words=32).schedule, schedule)
 
 
 def test_mixed_documents_are_repeated_or_cut_to_the_targets(spark, rows):
@@ -83,7 +84,7 @@ def test_mixed_documents_are_repeated_or_cut_to_the_targets(spark, rows):
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     docs = table(spark, rows, COLUMNS)
     mix = mixing.mix_sources(docs, (5, 2, 1))
-    assert_rows(mix.documents.select("doc_id", "size", "target"), [(row[0], 0, 0.0) for row in rows])
+    assert_rows(mix.documents.select("doc_id", "size", "target"), [(row[0], 0, 0) for row in rows])
     assert_rows(mixing.mixed_documents(docs, mix), [])
 
 

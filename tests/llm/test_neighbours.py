@@ -51,7 +51,8 @@ def test_recall_holds_with_a_hot_vector_while_most_lists_are_skipped(spark):
     rows = list(enumerate(points.tolist()))
     embeddings = table(spark, rows, COLUMNS)
     asked = embeddings.where("vec_id % 20 = 0")
-    index = neighbours.build_index(embeddings, neighbours.IndexSettings(sample_rows=1200, tile_rows=150))
+    settings = neighbours.IndexSettings(sample_rows=1200, tile_rows=150)
+    index = neighbours.build_index(embeddings, settings)
 
     found = recall(neighbours.search(index, asked).collect(), brute_force(rows, 20))
     assert found >= 0.9 and neighbours.measure_recall(index, asked) == pytest.approx(found)
@@ -61,7 +62,8 @@ def test_recall_holds_with_a_hot_vector_while_most_lists_are_skipped(spark):
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (4, [1.0, 0.0]), (-5, [1e30, 0.0])]
+    usable = [(0, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (4, [1.0, 0.0])]
+    usable.append((-5, [1e30, 0.0]))
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
     rows = [*usable, usable[1], (2, [7.0, 7.0]), (None, [1.0, 0.0]), *enumerate(odd, 10)]
     embeddings = table(spark, rows, COLUMNS)

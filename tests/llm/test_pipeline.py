@@ -25,8 +25,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     planted = {70: long, 71: f"{long} more", 72: texts[0], 73: " | ".join(texts[1].split()[::-1])}
     planted |= {n: f"{prose(chance, 200)} {n}:{passage}:{n} {prose(chance, 99)}" for n in (80, 91)}
     rows = [*(texts | planted).items(), (2, texts[2]), *odd_rows()[:6], (None, prose(chance, 50))]
-    sources = ["a", "b", None]
-    docs = table(spark, [(n, t, None, sources[(n or 0) % 3], len(t or "")) for n, t in rows], COLUMNS)
+    rows = [(n, text, None, ["a", "b", None][(n or 0) % 3], len(text or "")) for n, text in rows]
+    docs = table(spark, rows, COLUMNS)
 
     results = [docs]
     for name, stage in corpus_pipeline.STAGES:

@@ -25,9 +25,9 @@ def plain_fingerprint(text: str | None) -> int:
 
 def lowest_linked(is_linked: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links, the lowest position that each can reach."""
-    lowest = np.arange(len(is_linked))
-    while not np.array_equal(reached := np.where(is_linked, lowest, lowest[:, None]).min(1), lowest):
-        lowest = reached
+    before, lowest = None, np.arange(len(is_linked))
+    while not np.array_equal(before, lowest):
+        before, lowest = lowest, np.where(is_linked, lowest, lowest[:, None]).min(axis=1)
     return lowest
 
 
@@ -72,7 +72,8 @@ def test_every_plan_connects_what_all_pairs_connect(spark, thresholds, bucket_ro
     chance, count = random.Random(4), len(thresholds)
     centres, weak = [chance.getrandbits(64) for _ in range(20)], [0, 63, *range(3, 60, 3)]
     flips = (chance.sample(weak, chance.randint(0, 5)) for _ in range(700))
-    values = sorted({chance.choice(centres + centres[:1] * 40) ^ sum(1 << b for b in f) for f in flips})
+    centres += centres[:1] * 40
+    values = sorted({chance.choice(centres) ^ sum(1 << bit for bit in bits) for bits in flips})
     signed = np.array(values, np.uint64).view(np.int64).tolist()
 
     plan = [Partition(tuple(range(n, 64, count)), t) for n, t in enumerate(thresholds)]
@@ -94,7 +95,8 @@ def rows() -> list[tuple]:
 def test_odd_rows_each_get_their_group(spark, rows):
     prints = [plain_fingerprint(text) for _, text in rows]
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
-    expected = [(row[0], value, rows[n][0]) for row, value, n in zip(rows, signed, all_pairs(prints))]
+    ids = [doc_id for doc_id, _ in rows]
+    expected = list(zip(ids, signed, (ids[n] for n in all_pairs(prints))))
     assert expected[1][2] == 1
     assert_rows(simhash.near_duplicate_groups(documents(spark, rows)), expected)
 
@@ -114,5 +116,5 @@ def test_the_sample_matches_all_pairs(spark, sample_dir):
     prints = list(map(plain_fingerprint, texts))
     assert_rows(
         queries.simhash_groups(spark, sample_dir),
-        [(doc_id, f"{value:016x}", ids[n]) for doc_id, value, n in zip(ids, prints, all_pairs(prints))],
+        zip(ids, (f"{value:016x}" for value in prints), (ids[n] for n in all_pairs(prints))),
     )

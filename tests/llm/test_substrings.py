@@ -84,7 +84,8 @@ def test_long_texts_repeated_rows_and_missing_ids(spark):
     rows += [(5, edge), (6, edge[:99]), (7, edge[99:]), (8, f"x{edge}y"), (None, shared)]
     expected = brute_force(rows, 100)
     assert [row[2] for row in expected[4:8]] == [(), (), (), ((1, 101),)]
-    assert removal(spark, rows + [rows[2]] * 50, RepeatSearch()) == bag(expected + [expected[2]] * 50)
+    found = removal(spark, rows + [rows[2]] * 50, RepeatSearch())
+    assert found == bag(expected + [expected[2]] * 50)
 
 
 def test_cut_texts_stay_valid_and_keep_their_other_columns(spark):

@@ -56,7 +56,8 @@ def test_odd_and_long_rows_come_back_in_order(spark, path, tmp_path):
 
     found = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
     ids = [doc_id for doc_id, _ in rows]
-    assert bag((r.doc_id, tuple(r.ids)) for r in found) == bag(zip(ids, library_ids(path, rows, 50256)))
+    expected = zip(ids, library_ids(path, rows, 50256))
+    assert bag((row.doc_id, tuple(row.ids)) for row in found) == bag(expected)
     assert [row.doc_id for row in found] == sorted(ids, key=lambda n: (n is None, n or 0))
     assert [row.start for row in found] == [0, *accumulate(len(row.ids) for row in found[:-1])]
     with pytest.raises(FileExistsError):
@@ -80,10 +81,11 @@ def test_an_empty_table_reads_back_empty(spark, path, out_dir):
 def test_checksums_of_the_sample_are_those_of_the_librarys_ids(spark, path, sample_dir):
     rows = sorted(sample_rows(sample_dir, "documents", "doc_id", "text"))
     all_ids = library_ids(path, rows)
+    starts = accumulate(map(len, all_ids), initial=0)
     assert_rows(
         queries.token_file_checksums(spark, sample_dir),
         [
             (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")))
-            for (doc_id, _), ids, start in zip(rows, all_ids, accumulate(map(len, all_ids), initial=0))
+            for (doc_id, _), ids, start in zip(rows, all_ids, starts)
         ],
     )

@@ -45,15 +45,17 @@ def test_gradients_are_the_slopes_of_the_network():
 def test_windows_overlap_and_cover_every_word():
     words = Words.of(pa.array(["A, b—c «d» É f", "", "g"]))
     windows, bounds = words.windows(width=4, stride=3)
-    spelled = [" ".join(words.spellings[n].as_py().decode() for n in row).strip() for row in windows]
+    spelled = [b" ".join(words.spellings.take(row).to_pylist()).decode().strip() for row in windows]
     assert (spelled, bounds.tolist()) == (["a b c d", "d é f", "", "g"], [0, 2, 3, 4])
 
 
 def test_insults_are_found_anywhere_and_in_unseen_forms(spark):
     chance = random.Random(2)
-    rows = [(n, (prose if n % 4 else insulting)(chance, chance.randint(5, 150))) for n in range(400)]
-    labels = [(n, int(n % 4 == 0)) for n, _ in rows] + [(0, 0), (1, None), (None, 1), (1000, 0), (-1, 1)]
-    model = toxicity.train_toxicity(documents(spark, rows + odd_rows()), table(spark, labels, LABELS))
+    texts = [(prose if n % 4 else insulting)(chance, chance.randint(5, 150)) for n in range(400)]
+    labels = [(n, int(n % 4 == 0)) for n in range(400)]
+    labels += [(0, 0), (1, None), (None, 1), (1000, 0), (-1, 1)]
+    docs = documents(spark, [*enumerate(texts), *odd_rows()])
+    model = toxicity.train_toxicity(docs, table(spark, labels, LABELS))
 
     long = prose(chance, 100_000)
     unseen = [(1, long), (2, f"{long} Snarfila!"), (3, "you GRUMPKOTAZÜ kosa"), *odd_rows()]
