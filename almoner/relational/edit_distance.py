@@ -208,11 +208,11 @@ def _segments(rows: DataFrame, stem: str, shifts: Column) -> DataFrame:
 
 def _letter_bits(text: str) -> Column:
     """A bit for each character that occurs. One that another text lacks takes an edit."""
-    bits = F.transform(F.split(text, ""), lambda letter: F.ascii(letter) % 61)
+    zero = F.lit(0).cast("bigint")
     return F.aggregate(
-        bits,
-        F.lit(0).cast("bigint"),
-        lambda mask, bit: mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)),
+        F.split(text, ""),
+        zero,
+        lambda bits, c: bits.bitwiseOR(F.call_function("shiftleft", zero + 1, F.ascii(c) % 61)),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import evaluated_once, named
@@ -91,7 +91,7 @@ class TrigramSearch:
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """``(name, id, grams)``, with the hashes of the distinct trigrams ordered by their frequency."""
+    """``(name, id, grams)``, with the hashes of the distinct trigrams in order of frequency."""
     letters = F.col("letters")
     starts = F.sequence(F.lit(0), F.size(letters) - 3)
     hashes = F.transform(starts, lambda n: F.xxhash64(letters[n], letters[n + 1], letters[n + 2]))
