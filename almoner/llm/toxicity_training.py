@@ -23,8 +23,8 @@ from almoner.llm.kernels.window_model import (
 )
 
 # A feature starts with evidence if toxic texts surely have it this many times as often.
-_TELLING_RATIO = 4
-_EVIDENCE_SCALE = 0.15
+_TELLING_RATIO = 2
+_EVIDENCE_SCALE = 0.1
 
 
 @dataclass(frozen=True)
@@ -118,13 +118,7 @@ def _start_from_counts(
     The first component of a vector starts as the evidence that its feature marks toxic texts, and
     the first unit of each direction starts out passing that on.
     """
-    counts = np.zeros((2, 2, 1 << FEATURE_BITS))
-    for label, texts in enumerate((clean, toxic)):
-        for text in texts:
-            own = features.take(words.tokens[words.bounds[text] : words.bounds[text + 1]])
-            counts[label, 0, own.whole] += 1
-            counts[label, 1, own.grams] += 1
-    in_clean, in_toxic = counts
+    in_clean, in_toxic = (_feature_counts(words, features, texts) for texts in (clean, toxic))
     by_chance = (in_clean + 0.5) * (in_toxic.sum() + 1) / (in_clean.sum() + 1)
     # The root of a Poisson count has a standard deviation of a half.
     at_least = np.maximum(in_toxic**0.5 - 1, 0) ** 2
@@ -140,6 +134,16 @@ def _start_from_counts(
     model.network["output_bias"][:] = -3
 
 
+def _feature_counts(words: Words, features: Features, texts: np.ndarray) -> np.ndarray:
+    """How often each hashed word and each hashed n-gram occurs, counting a word once per text."""
+    uses = np.zeros(len(features.whole))
+    for text in texts:
+        uses[words.tokens[words.bounds[text] : words.bounds[text + 1]]] += 1
+    per_byte = np.repeat(uses, np.diff(features.bounds))
+    grams = sum(np.bincount(hashes, per_byte, 1 << FEATURE_BITS) for hashes in features.grams)
+    return np.array([np.bincount(features.whole, uses, 1 << FEATURE_BITS), grams])
+
+
 def _descend(
     model: WindowModel,
     features: Features,
