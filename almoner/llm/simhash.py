@@ -72,7 +72,10 @@ def bit_statistics(prints: DataFrame, count: int) -> BitStatistics:
 
 
 def link_fingerprints(prints: DataFrame, plan: list[Partition], settings: SimHash) -> DataFrame:
-    """Edges ``(a, b)`` that connect distinct fingerprints exactly as all their links would."""
+    """Edges ``(a, b)`` that connect distinct fingerprints exactly as all their links would.
+
+    A task that runs again may choose other edges, so they are written before anything reads them.
+    """
     flips = [{"mask": _mask(p.bits), "flip": _mask(bits)} for p in plan for bits in p.flips()]
     probes = prints.select("*", F.inline(literal_structs(flips, "mask bigint, flip bigint")))
     probes = probes.selectExpr("fingerprint", "mask", "(fingerprint & mask) ^ flip AS key")
@@ -80,7 +83,8 @@ def link_fingerprints(prints: DataFrame, plan: list[Partition], settings: SimHas
     bounded = reduce(DataFrame.unionByName, _bounded_buckets(probes, settings))
     buckets = bounded.groupBy(_BUCKET).agg(F.collect_set("fingerprint").alias("members"))
     shared = buckets.where(F.size("members") > 1)
-    return shared.mapInArrow(kernels.verifier(settings.max_distance), "a bigint, b bigint")
+    edges = shared.mapInArrow(kernels.verifier(settings.max_distance), "a bigint, b bigint")
+    return materialize(edges, "links")
 
 
 def _classify(docs: DataFrame, settings: SimHash) -> tuple[DataFrame, DataFrame]:

@@ -12,6 +12,9 @@ id, or before it in its own. Repeats are read from merged Burrows-Wheeler transf
 An anchor that very many texts share would make too large a group. What folding and the merge leave
 of its stretches goes through these steps again, with each whole window as its own anchor.
 Hashes only route the windows; the verdicts come from their bytes.
+
+What a task folds before a shuffle depends on the order of its pieces. They are sorted first, so
+that a task which runs again after a lost executor sends every row where it went before.
 """
 
 from __future__ import annotations
@@ -137,6 +140,7 @@ def _shared_runs(
     deal = anchors.run_dealer(window, anchor_length, crowd, n_buckets)
     runs = (
         pieces.select("piece", "data")
+        .sortWithinPartitions("piece")
         .mapInArrow(deal, "bucket bigint, runs binary")
         .repartition(n_tasks, "bucket")
         .sortWithinPartitions("bucket")
@@ -150,6 +154,7 @@ def _settle(pieces: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     """Stretches without data, which are repeats, and with data, which are still open."""
     return (
         lookup_join(pieces, runs, "piece", "inner")
+        .sortWithinPartitions("piece")
         .mapInArrow(stretches.cutter(window), _STRETCH)
         .repartition(shuffle_partitions(pieces.sparkSession), "group")
         .sortWithinPartitions("group")
