@@ -23,15 +23,15 @@ from almoner.operators.bank_feed import (
 )
 from almoner.operators.ledger import is_direct_debit
 from almoner.operators.matching import (
+    DETAIL_TABLES,
     OUTCOME_TABLES,
     create_contributions,
-    join_campaign,
-    join_payer_account,
     match_automatically,
     outcome,
     review_suggestions,
     split_by_outcome,
     with_candidates,
+    with_gift_details,
 )
 from almoner.relational.joins import lookup_join
 from almoner.relational.ranking import first_per_key
@@ -99,7 +99,7 @@ def enrich_bank_contributions(
     accounts, and returns ``bank_contributions``. The rules say which values go to which fields.
     """
     work = Workspace(spark, data_dir, out_dir)
-    work.check("bank_mutations", "recodes", "mutation_campaigns", "bank_account_names")
+    work.check("bank_mutations", "recodes", *DETAIL_TABLES)
     return _decide_new_lines(work, rules)["created"].read()
 
 
@@ -250,10 +250,7 @@ def _decide_new_lines(work: Workspace, rules: Rules) -> dict[str, StoredTable]:
     """Append each line that no outcome table holds yet to one, and give the tables by outcome."""
     lines = _not_stored_yet(_classified_lines(work, rules), work, list(OUTCOME_TABLES.values()))
     matched = match_automatically(lines, work.current("crm_contacts"), rules.bank)
-    if (campaigns := work.optional("mutation_campaigns")) is not None:
-        matched = join_campaign(matched, campaigns)
-    if (accounts := work.optional("bank_account_names")) is not None:
-        matched = join_payer_account(matched, accounts)
+    matched = with_gift_details(matched, *map(work.optional, DETAIL_TABLES))
     parts = split_by_outcome(materialize(matched, "matched-lines"), rules.bank)
     tables = {name: work.table(table) for name, table in OUTCOME_TABLES.items()}
     run_together(work.spark, (partial(tables[name].append, rows) for name, rows in parts.items()))
