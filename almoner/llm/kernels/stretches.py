@@ -116,7 +116,9 @@ def _cut(pieces: pa.RecordBatch, window: int) -> Iterator[Stretch]:
         doc, variant, start, data = rows[n]
         data = data[low:high]
         home = own_group if own_kind == GROUPED else xxh64_intdigest(data) >> 1
-        yield Stretch(doc, variant, start + low, start + high, own_kind, home, data)
+        # Pieces whose hashes collide get each other's runs too, which is harmless where they fit.
+        if len(data) == high - low:
+            yield Stretch(doc, variant, start + low, start + high, own_kind, home, data)
 
 
 def _settle(stretches: list[Stretch], window: int) -> Iterator[Stretch]:
