@@ -1,18 +1,21 @@
 """From raw documents to the token ids of a training mix.
 
 Every stage takes a session, the documents that the stage before it kept, and the input folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given. As a script, it writes the ids to a new folder.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.llm import bpe, mixing, quality, simhash, substrings
 from almoner.llm.corpus import read_corpus_table, tokenizer_file
 from almoner.llm.frames import freeing_shuffles
 from almoner.llm.queries import SOURCE_WEIGHTS, WORD_VOCABULARY
-from almoner.sources.scratch import materialize
+from almoner.session import build_session
+from almoner.sources.scratch import materialize, remove_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with freeing_shuffles(spark):
             docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the table of ids")
+    options = parser.parse_args()
+    spark = build_session()
+    try:
+        run(spark, options.input).write.parquet(options.output)
+    finally:
+        remove_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
