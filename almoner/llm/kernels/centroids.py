@@ -11,7 +11,7 @@ import pyarrow as pa
 from almoner.llm.kernels.arrays import Batches, Kernel, equal_runs, ranges
 
 _NUMBERS_AT_ONCE = 1 << 20
-_MIN_BEAM = 24
+MIN_BEAM = 24
 
 # Pairs of a point's row and a list's number. A point's lists follow each other, nearest first.
 Choices = tuple[np.ndarray, np.ndarray]
@@ -41,7 +41,7 @@ class CentroidGraph:
 
     def homes(self, points: np.ndarray, ratio: float, replicas: int) -> Choices:
         """The lists that hold a point: the nearest, and those that are nearly as near."""
-        found, distances = self.nearest(points, max(_MIN_BEAM, replicas))
+        found, distances = self.nearest(points, max(MIN_BEAM, replicas))
         rows, places = np.nonzero(distances[:, :replicas] <= ratio * distances[:, :1])
         return rows, found[rows, places]
 
@@ -50,7 +50,7 @@ class CentroidGraph:
 
         The beam is doubled for a point until it reaches beyond those lists.
         """
-        chosen, pending, beam = [], np.arange(len(points)), 2 * _MIN_BEAM
+        chosen, pending, beam = [], np.arange(len(points)), 2 * MIN_BEAM
         while len(pending):
             found, distances = self.nearest(points[pending], beam)
             rows_before = sizes[found].cumsum(axis=1) - sizes[found]

@@ -20,7 +20,7 @@ from almoner.functions.columns import named
 from almoner.llm.corpus import whole_text
 from almoner.llm.frames import let, literal_rows
 from almoner.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, LicenseTemplate
-from almoner.relational.joins import lookup_join
+from almoner.relational.joins import lookup_join, shuffle_partitions
 from almoner.relational.ranking import first_per_key
 from almoner.sources.scratch import materialize
 
@@ -63,11 +63,14 @@ def scan_licenses(
 
     found = scanned.select("file", F.explode("passages").alias("text"))
     found = found.withColumn("passage", F.unhex(F.md5("text")))
-    matches = _match(found.dropDuplicates(["passage"]), templates, min_similarity)
-    matches = lookup_join(found.drop("text"), materialize(matches, "matches"), "passage", "inner")
-    own = first_per_key(matches, ["file"], _best_first())
-
-    judged = scanned.drop("passages").join(own.drop("passage"), "file", "left")
+    # Scoring a passage costs far more than its bytes suggest, so every task is used.
+    tasks = shuffle_partitions(files.sparkSession)
+    distinct = found.dropDuplicates(["passage"]).repartition(tasks, "passage")
+    matches = materialize(_match(distinct, templates, min_similarity), "matches")
+    best = F.min_by(F.struct(*_FINDING, "matching"), F.struct(_best_first())).alias("best")
+    own = lookup_join(found.drop("text"), matches, "passage", "inner").groupBy("file").agg(best)
+
+    judged = scanned.drop("passages").join(own.select("file", "best.*"), "file", "left")
     judged = judged.withColumn("license", F.coalesce("license", F.when(judged.is_license, UNKNOWN)))
     return _inherit(materialize(judged, "own-licenses"))
 
@@ -136,7 +139,7 @@ def _unit_vectors(terms: DataFrame, key: str) -> DataFrame:
 
 def _best_first() -> list[Column]:
     grants_nothing = F.col("license").isin(ALL_RIGHTS_RESERVED, UNKNOWN)
-    return [grants_nothing, F.desc("matching"), F.col("license")]
+    return [grants_nothing, -F.col("matching"), F.col("license")]
 
 
 def _inherit(files: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from almoner.functions.columns import named
 from almoner.llm.frames import literal_rows
 from almoner.llm.kernels import centroids as kernels
 from almoner.llm.kernels.centroids import CentroidGraph
-from almoner.llm.neighbours_fitting import balanced_centroids, pruning_ratio
+from almoner.llm.neighbours_fitting import balanced_centroids, boundary_ratio, pruning_ratio
 from almoner.relational.joins import shuffle_partitions, tile
 from almoner.relational.ranking import top_k_per_group
 from almoner.sources.scratch import materialize
@@ -36,15 +36,16 @@ _MIN_SAMPLE_PER_LIST = 8
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """Centroids and the pruning ratio are fitted on ``sample_rows`` at most. All rows are indexed.
+    """Centroids and distance ratios are fitted on ``sample_rows`` at most. All rows are indexed.
 
     There are as many lists as the root of the number of rows, and at most one per eight sampled
-    rows. A vector joins up to ``replicas`` lists, within ``boundary_ratio`` of its nearest.
+    rows. The ``boundary_share`` of the vectors that lie nearest to a boundary join up to
+    ``replicas`` lists.
     """
 
     sample_rows: int = 32_768
     replicas: int = 4
-    boundary_ratio: float = 1.1
+    boundary_share: float = 0.25
     target_recall: float = 0.98
     tile_rows: int = 1500
     seed: int = 0
@@ -73,7 +74,8 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     n_lists = max(1, min(math.isqrt(count), len(sample) // _MIN_SAMPLE_PER_LIST))
     centroids = balanced_centroids(sample, n_lists, np.random.default_rng(settings.seed))
     graph = CentroidGraph.over(centroids)
-    homes = partial(graph.homes, ratio=settings.boundary_ratio, replicas=settings.replicas)
+    boundary = boundary_ratio(sample, graph, settings.boundary_share)
+    homes = partial(graph.homes, ratio=boundary, replicas=settings.replicas)
     ratio = pruning_ratio(sample, centroids, homes(sample), settings.target_recall)
 
     postings = _with_lists(vectors, homes)

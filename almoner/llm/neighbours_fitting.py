@@ -1,12 +1,18 @@
-"""What a nearest-neighbour index learns from its bounded sample: centroids and a pruning ratio."""
+"""What a nearest-neighbour index learns from its bounded sample: centroids and two ratios."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from almoner.llm.kernels.centroids import Choices, in_shares, squared_distances
+from almoner.llm.kernels.centroids import (
+    MIN_BEAM,
+    CentroidGraph,
+    Choices,
+    in_shares,
+    squared_distances,
+)
 
-_TRIAL_QUERIES = 512
+_TRIAL_POINTS = 512
 _TRIAL_NEIGHBOURS = 10
 
 
@@ -31,6 +37,14 @@ def balanced_centroids(
     return chance.permutation(np.unique(centroids, axis=0))
 
 
+def boundary_ratio(sample: np.ndarray, graph: CentroidGraph, share: float) -> float:
+    """The ratio to its nearest centroid within which this share of the vectors has another."""
+    _, distances = graph.nearest(sample[:_TRIAL_POINTS], MIN_BEAM)
+    apart = distances[distances[:, 0] > 0]
+    ratios = apart[:, 1:2] / apart[:, :1]
+    return float(np.quantile(ratios, share)) if ratios.size else 1.0
+
+
 def pruning_ratio(
     sample: np.ndarray, centroids: np.ndarray, homes: Choices, target_recall: float
 ) -> float:
@@ -40,7 +54,7 @@ def pruning_ratio(
     norms = (sample * sample).sum(axis=1)
     k = min(_TRIAL_NEIGHBOURS, len(sample) - 1)
     needed = [1.0]
-    for own, query in enumerate(sample[:_TRIAL_QUERIES]):
+    for own, query in enumerate(sample[:_TRIAL_POINTS]):
         nearness = norms - 2 * (sample @ query)
         nearness[own] = np.inf
         distances = np.linalg.norm(centroids - query, axis=1)

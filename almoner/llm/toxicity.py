@@ -8,6 +8,7 @@ its worst window.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,6 @@ from almoner.llm.corpus import whole_text
 from almoner.llm.frames import literal_rows
 from almoner.llm.kernels.window_model import WindowModel
 from almoner.llm.toxicity_training import Training, fit
-from almoner.relational.ranking import top_k_per_group
 from almoner.sources.scratch import materialize
 
 
@@ -31,23 +31,19 @@ def train_toxicity(
     a hash of their id. Labels other than 0 and 1 and labels without a document are left out. An id
     with both labels is toxic, and one with several texts stands for the first in code point order.
     """
-    marked = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    marked = marked.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    marked = marked.withColumn("lot", F.xxhash64("doc_id", F.lit(training.seed)))
-    drawn = top_k_per_group(marked, ["toxic"], ["lot", "doc_id"], training.max_examples)
-
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
-    texts = materialize(texts.groupBy("toxic", "rank").agg(F.min("text").alias("text")), "examples")
-    used, fitting = Counter(), []
-    sizes = texts.select("toxic", "rank", F.octet_length("text"))
-    for toxic, rank, size in sorted(sizes.collect()):
-        if used[toxic] + size <= training.max_bytes:
+    drawn = F.broadcast(_draw(docs, labels, training))
+    texts = docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
+    texts = materialize(texts.groupBy("lot", "toxic").agg(F.min("text").alias("text")), "examples")
+
+    rows, used, fitting = Counter(), Counter(), []
+    for lot, toxic, size in sorted(texts.select("lot", "toxic", F.octet_length("text")).collect()):
+        if rows[toxic] < training.max_examples and used[toxic] + size <= training.max_bytes:
+            rows[toxic] += 1
             used[toxic] += size
-            fitting.append({"toxic": toxic, "rank": rank})
+            fitting.append({"lot": lot})
 
-    chosen = F.broadcast(literal_rows(docs.sparkSession, fitting, "toxic int, rank int"))
-    sample = texts.join(chosen, ["toxic", "rank"]).toArrow()
-    sample = sample.sort_by([("rank", "ascending"), ("toxic", "ascending")])
+    chosen = F.broadcast(literal_rows(docs.sparkSession, fitting, "lot bigint"))
+    sample = texts.join(chosen, "lot", "left_semi").toArrow().sort_by("lot")
     return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, training)
 
 
@@ -60,3 +56,16 @@ def score_toxicity(docs: DataFrame, model: WindowModel) -> DataFrame:
     """
     texts = docs.select(named(doc_id=F.col("doc_id").cast("bigint"), text=whole_text()))
     return texts.mapInArrow(model.score, "doc_id bigint, score double, worst_word bigint")
+
+
+def _draw(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """``(doc_id, toxic, lot)`` for a few more documents of each label than the sample may hold."""
+    marked = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    marked = marked.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    marked, is_toxic = materialize(marked, "labels"), F.col("toxic") == 1
+    n_toxic, n_clean = marked.select(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
+    wanted = training.max_examples + 5 * math.isqrt(training.max_examples) + 5
+    lot = F.xxhash64("doc_id", F.lit(training.seed))
+    with_label = F.when(is_toxic, n_toxic).otherwise(n_clean)
+    drawn = marked.withColumn("lot", lot).where(F.pmod("lot", with_label) < wanted)
+    return drawn.orderBy("lot").limit(3 * wanted)
