@@ -62,13 +62,15 @@ def scan_licenses(
     scanned = materialize(scanned, "passages")
 
     found = scanned.select("file", F.explode("passages").alias("text"))
-    found = found.withColumn("passage", F.unhex(F.md5("text")))
-    # Scoring a passage costs far more than its bytes suggest, so every task is used.
-    tasks = shuffle_partitions(files.sparkSession)
-    distinct = found.dropDuplicates(["passage"]).repartition(tasks, "passage")
+    passage = F.unhex(F.md5("text")).alias("passage")
+    # Scoring a passage costs far more than its bytes suggest, so every task is used. Spark would
+    # leave that shuffle out if it had the same key as the one before it.
+    distinct = found.select("text").distinct().select("text", passage)
+    distinct = distinct.repartition(shuffle_partitions(files.sparkSession), "passage")
     matches = materialize(_match(distinct, templates, min_similarity), "matches")
     best = F.min_by(F.struct(*_FINDING, "matching"), F.struct(_best_first())).alias("best")
-    own = lookup_join(found.drop("text"), matches, "passage", "inner").groupBy("file").agg(best)
+    own = lookup_join(found.select("file", passage), matches, "passage", "inner")
+    own = own.groupBy("file").agg(best)
 
     judged = scanned.drop("passages").join(own.select("file", "best.*"), "file", "left")
     judged = judged.withColumn("license", F.coalesce("license", F.when(judged.is_license, UNKNOWN)))
