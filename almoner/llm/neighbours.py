@@ -128,7 +128,8 @@ def _of_usual_length(vectors: DataFrame) -> tuple[DataFrame, int]:
 
 def _with_lists(vectors: DataFrame, choose: partial) -> DataFrame:
     columns = vectors.withColumn("list", F.lit(0).cast("bigint")).schema
-    spread = vectors.repartition(shuffle_partitions(vectors.sparkSession), "vec_id")
+    # Spark would leave out a shuffle by the id itself, since the rows were just grouped by it.
+    spread = vectors.repartition(shuffle_partitions(vectors.sparkSession), F.xxhash64("vec_id"))
     return materialize(spread.mapInArrow(kernels.lister(choose), columns), "lists")
 
 
