@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ from almoner.llm.kernels.arrays import (
 FEATURE_BITS = 18
 GRAM_SIZES = (5, 6, 7)
 _TEXT_BYTES_AT_ONCE = 4 << 20
+_SHARE_BYTES = 1 << 18
 _WINDOWS_AT_ONCE = 512
 _FEATURES_AT_ONCE = 1 << 16
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -46,14 +48,10 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         """Words are the runs of letters and digits."""
-        data, bounds = flat_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts), "", " "))
-        is_letter = _IS_LETTER[data]
-        for lead, size in _MARK_LEADS.items():
-            is_letter[np.flatnonzero(data == lead)[:, None] + np.arange(size)] = False
-        starts, ends = np.flatnonzero(np.diff(is_letter, prepend=False)).reshape(-1, 2).T
-        words = byte_strings(data[is_letter], offsets_of(np.append(ends - starts, 0)))
-        words = words.dictionary_encode()
-        return cls(words.indices.to_numpy(), np.searchsorted(starts, bounds), words.dictionary)
+        words, counts = zip(*map(_split_words, _in_shares(texts)))
+        numbered = pa.chunked_array([*words, pa.array([b""])]).dictionary_encode().chunks
+        tokens = np.concatenate([share.indices.to_numpy() for share in numbered])
+        return cls(tokens, offsets_of(np.concatenate(counts)), numbered[-1].dictionary)
 
     def windows(self, width: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows of tokens that cover every text, at least one each, and the bounds of its rows."""
@@ -75,16 +73,8 @@ class Features:
     @classmethod
     def of(cls, spellings: pa.Array) -> Features:
         """An n-gram of each size starts at a space before the word and at each of its bytes."""
-        nothing, space = (pa.scalar(value, pa.binary()) for value in (b"", b" "))
-        data, bounds = flat_bytes(pc.binary_join_element_wise(nothing, spellings, space))
-        next_eight = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
-        left = (np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))).view(np.uint64)
-        grams = np.empty((len(GRAM_SIZES), len(data)), np.int32)
-        for row, size in enumerate(GRAM_SIZES):
-            hashes = mix((next_eight << 64 - 8 * np.minimum(left, size)) + size)
-            grams[row] = hashes >> 64 - FEATURE_BITS
-        whole = mix(np.add.reduceat(hashes, bounds[:-1])) >> 64 - FEATURE_BITS
-        return cls(whole.astype(np.int32), grams, bounds)
+        whole, grams, sizes = map(np.hstack, zip(*map(_hash_words, _in_shares(spellings))))
+        return cls(whole, grams, offsets_of(sizes))
 
     def take(self, words: np.ndarray) -> Features:
         """The features of some of the words."""
@@ -145,3 +135,34 @@ def mix(values: np.ndarray) -> np.ndarray:
     for _ in range(2):
         values = (values ^ values >> 32) * _GOLDEN
     return values
+
+
+def _in_shares(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in small parts, since working on a byte takes dozens of bytes of memory."""
+    whole = iter([pa.record_batch({"text": texts})])
+    return (share["text"] for share in bounded_slices(whole, "text", _SHARE_BYTES))
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased words of all texts, and how many each text has."""
+    data, bounds = flat_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts), "", " "))
+    is_letter = _IS_LETTER[data]
+    for lead, size in _MARK_LEADS.items():
+        is_letter[np.flatnonzero(data == lead)[:, None] + np.arange(size)] = False
+    starts, ends = np.flatnonzero(np.diff(is_letter, prepend=False)).reshape(-1, 2).T
+    words = byte_strings(data[is_letter], offsets_of(ends - starts))
+    return words, np.diff(np.searchsorted(starts, bounds))
+
+
+def _hash_words(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the whole words and of their n-grams, and each word's number of n-grams."""
+    nothing, space = (pa.scalar(value, pa.binary()) for value in (b"", b" "))
+    data, bounds = flat_bytes(pc.binary_join_element_wise(nothing, spellings, space))
+    next_eight = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    left = (np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))).view(np.uint64)
+    grams = np.empty((len(GRAM_SIZES), len(data)), np.int32)
+    for row, size in enumerate(GRAM_SIZES):
+        hashes = mix((next_eight << 64 - 8 * np.minimum(left, size)) + size)
+        grams[row] = hashes >> 64 - FEATURE_BITS
+    whole = mix(np.add.reduceat(hashes, bounds[:-1])) >> 64 - FEATURE_BITS
+    return whole.astype(np.int32), grams, np.diff(bounds)
