@@ -4,15 +4,14 @@ Each source's documents are shuffled, once per epoch, and cut into blocks of equ
 van der Corput sequence, mapped through the cumulative weights, deals the slots of the mix to the
 sources, and the n-th slot of a source takes its n-th block. So every stretch of the mix, and not
 only the whole, holds the sources in nearly their target shares.
+
+The plan of the sources is a table too, so there may be as many sources as documents.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +19,16 @@ from pyspark.sql import functions as F
 from almoner.functions.columns import named
 from almoner.llm.corpus import KEY, SPACES, WORD, document_key, whole_row, whole_text, with_new_text
 from almoner.llm.frames import literal_rows, total_before
-from almoner.sources.scratch import materialize
-
-MAX_SOURCES = 100_000
+from almoner.relational.joins import lookup_join
+from almoner.relational.ranking import assign_surrogate_ids
+from almoner.sources.scratch import materialize, materialize_measured
 
 Source = str | None
 Weights = Mapping[Source, float] | Sequence[float]
 
-_SOURCE_COLUMNS = """
-    source string, source_no int, documents bigint, source_size bigint, target double,
-    quota bigint, first_block bigint, end_block bigint
-"""
+# Unlike doubles, decimals add up to the same total in any order.
+_WEIGHT = "decimal(28, 12)"
+_SOURCES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -59,24 +57,29 @@ def mix_sources(
 
     ``weights`` maps sources to weights, with 0 for those left out. A sequence is repeated over the
     sources in code point order, null last. Every source gives its target, rounded to a word; for
-    that, its last document may be cut and its last block be short. The plan holds one row per
-    source, so a table with over ``MAX_SOURCES`` of them is refused.
+    that, its last document may be cut and its last block be short. Weights count to twelve
+    decimals.
 
     A null source is a source, and a null id an id. Null and empty texts have size 0 and are never
     taken; a long one fills many blocks. Rows that agree in id, text and source are one document.
     Other columns are ignored, and an empty table gives an empty mix. Equal input gives an equal
     mix, however it is partitioned.
     """
+    if not weights:
+        raise ValueError("give at least one weight")
+    if min(weights.values() if isinstance(weights, Mapping) else weights) < 0:
+        raise ValueError("weights must not be negative")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
     sized = docs.select(*document_key("source"), "doc_id", "source", size.alias("size"))
     sized = materialize(sized.distinct(), "sizes")
 
-    plan = _plan_sources(sized, weights, share, max_epochs, block_words)
-    sources = literal_rows(docs.sparkSession, plan, _SOURCE_COLUMNS)
-    same_source = sized.source.eqNullSafe(sources.source)
-    documents = sized.join(F.broadcast(sources), same_source).drop(sources.source)
+    targets = with_targets(_weigh_sources(sized, weights), share, max_epochs)
+    sources, tally = materialize_measured(
+        _with_blocks(targets, block_words), "sources", count=F.count("*"), end=F.max("end_block")
+    )
+    documents = _join_on_source(sized, sources, "inner")
 
-    slots = deal_slots(sources, len(plan), plan[-1]["end_block"] if plan else 0)
+    slots = deal_slots(sources, tally["count"], tally["end"] or 0)
     schedule = _cut_blocks(documents, block_words, seed).join(slots, ["source_no", "block"])
     taken = ["epoch", "first_word", "n_words"]
     return Mix(
@@ -95,18 +98,21 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return with_new_text(rows.join(takes, KEY), F.col("taken") < F.col("size"), beginning)
 
 
-def capped_targets(
-    caps: Sequence[int], weights: Sequence[float], total: Fraction | int
-) -> list[Fraction]:
-    """Share a total by weight. What exceeds a cap is shared again, until nothing does."""
-    shares = [Fraction(weight) for weight in weights]
-    targets = [Fraction(0)] * len(caps)
-    weight_left = sum(shares)
-    for n in sorted((n for n, w in enumerate(shares) if w), key=lambda n: caps[n] / shares[n]):
-        targets[n] = min(Fraction(caps[n]), total * shares[n] / weight_left)
-        total -= targets[n]
-        weight_left -= shares[n]
-    return targets
+def with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
+    """Give ``sources(source_size, weight)`` a ``target``: by weight, their part of all sizes.
+
+    A target stops at ``max_epochs`` times its source's size, and the excess is shared again until
+    there is none. Each pass halves the excess or the weight that can take it, so they are few.
+    """
+    cap, weight = max_epochs * F.col("source_size"), F.col("weight").cast(_WEIGHT)
+    per_weight = 0.0
+    while True:
+        is_full = cap <= per_weight * weight
+        left = float(share) * F.sum("source_size") - F.sum(F.when(is_full, cap).otherwise(0))
+        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()[0]
+        if raised is None or raised <= per_weight:
+            return sources.withColumn("target", F.least(cap.cast("double"), per_weight * weight))
+        per_weight = raised
 
 
 def deal_slots(sources: DataFrame, n_sources: int, n_blocks: int) -> DataFrame:
@@ -124,8 +130,9 @@ def deal_slots(sources: DataFrame, n_sources: int, n_blocks: int) -> DataFrame:
 
     cell_bits = (n_blocks // max(1, n_sources)).bit_length()
     cells = F.sequence(F.shiftright("first_block", cell_bits), F.shiftright("end_block", cell_bits))
-    owners = F.broadcast(sources.withColumn("cell", F.explode(cells)))
-    dealt = points.withColumn("cell", F.shiftright("point", cell_bits)).join(owners, "cell")
+    owners = sources.where("first_block < end_block").withColumn("cell", F.explode(cells))
+    points = points.withColumn("cell", F.shiftright("point", cell_bits))
+    dealt = lookup_join(points, owners, "cell", "inner")
     dealt = dealt.where("point >= first_block AND point < end_block").select("slot", "source_no")
     section = F.shiftright("slot", (bits + 1) // 2)
     return total_before(
@@ -133,32 +140,34 @@ def deal_slots(sources: DataFrame, n_sources: int, n_blocks: int) -> DataFrame:
     )
 
 
-def _plan_sources(
-    sized: DataFrame, weights: Weights, share: float, max_epochs: int, block_words: int
-) -> list[dict]:
+def _weigh_sources(sized: DataFrame, weights: Weights) -> DataFrame:
+    """Per source: its ``documents``, ``source_size`` and ``weight``, and its ``source_no``."""
     totals = sized.groupBy("source").agg(*named(documents=F.count("*"), source_size=F.sum("size")))
-    plan = [row.asDict() for row in totals.take(MAX_SOURCES + 1)]
-    if len(plan) > MAX_SOURCES:
-        raise ValueError(f"over {MAX_SOURCES} sources; group them before mixing")
-    plan.sort(key=lambda row: (row["source"] is None, row["source"]))
-
+    totals = totals.withColumn("is_null", F.isnull("source"))
+    sources = assign_surrogate_ids(totals, ["is_null", "source"], after=-1, into="source_no")
     if isinstance(weights, Mapping):
-        weights = [weights.get(row["source"], 0) for row in plan]
-    elif not weights:
-        raise ValueError("give at least one weight")
-    if any(weight < 0 for weight in weights):
-        raise ValueError("weights must not be negative")
-    targets = capped_targets(
-        [max_epochs * row["source_size"] for row in plan],
-        list(itertools.islice(itertools.cycle(weights), len(plan))),
-        Fraction(share) * sum(row["source_size"] for row in plan),
+        rows = ({"source": source, "weight": float(weight)} for source, weight in weights.items())
+        given = literal_rows(sized.sparkSession, rows, "source string, weight double")
+        return _join_on_source(sources, given, "left").fillna({"weight": 0})
+    turn = (F.col("source_no") % len(weights)).cast("int")
+    return sources.withColumn("weight", F.get(F.lit(list(map(float, weights))), turn))
+
+
+def _with_blocks(sources: DataFrame, block_words: int) -> DataFrame:
+    """Add the ``quota`` of words, and the points ``first_block:end_block``: one per block."""
+    quotas = sources.withColumns({"quota": F.bround("target").cast("bigint"), "mix": F.lit(0)})
+    blocks = F.expr(f"(quota + {block_words - 1}) div {block_words}")
+    section = F.expr(f"source_no div {_SOURCES_AT_ONCE}")
+    placed = total_before(
+        quotas, blocks, within="mix", section=section, order=["source_no"], into="first_block"
     )
-    end = 0
-    for number, (row, target) in enumerate(zip(plan, targets)):
-        first, end = end, end + math.ceil(Fraction(round(target), block_words))
-        row.update(source_no=number, target=float(target), quota=round(target))
-        row.update(first_block=first, end_block=end)
-    return plan
+    return placed.withColumn("end_block", F.col("first_block") + blocks)
+
+
+def _join_on_source(rows: DataFrame, sources: DataFrame, how: str) -> DataFrame:
+    """Within a struct, the null source equals itself."""
+    rows, sources = (side.withColumn("key", F.struct("source")) for side in (rows, sources))
+    return lookup_join(rows, sources.drop("source"), "key", how).drop("key")
 
 
 def _cut_blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:

@@ -36,13 +36,38 @@ def rows() -> list[tuple]:
     return [*rows, rows[0], *odd, (901, " ", "web", 1), (902, prose(chance, 20_000), "web", 0)]
 
 
-def test_targets_are_what_resharing_gives():
-    chance = random.Random(2)
-    for _ in range(200):
-        sizes = [chance.choice([0, 1, 10, 1000]) * chance.randint(1, 9) for _ in range(7)] + [50]
-        weights = chance.choices([5, 2, 1, 0.25], k=8)
-        found = mixing.capped_targets([3 * size for size in sizes], weights, sum(sizes))
-        assert list(map(float, found)) == pytest.approx(reshared(sizes, weights))
+@pytest.mark.parametrize("count", [*range(10), 40, 200, 1400])
+def test_targets_are_what_resharing_gives(spark, count):
+    chance = random.Random(count)
+    sizes = [chance.choice([0, 1, 10, 1000]) * chance.randint(1, 9) for _ in range(count)] + [50]
+    weights = chance.choices([5, 2, 1, 0.25, 0.1], k=len(sizes))
+    columns = "place int, source_size bigint, weight double"
+    sources = table(spark, zip(range(len(sizes)), sizes, weights), columns)
+    found = sorted(mixing.with_targets(sources, 1, 3).select("place", "target").collect())
+    assert [row.target for row in found] == pytest.approx(reshared(sizes, weights), rel=1e-12)
+
+
+def test_very_many_sources_beside_a_hot_one_all_reach_their_targets(spark, nothing_is_small):
+    rows = [(n, "word " * (1 + n % 7), f"site{n}" if n % 3 else None, 0) for n in range(165_000)]
+    sizes = Counter()
+    for _, text, source, _ in rows:
+        sizes[source] += len(text.split())
+    sources = sorted(sizes, key=lambda source: (source is None, source))
+    targets = reshared([sizes[s] for s in sources], [(5, 2, 1)[n % 3] for n in range(len(sources))])
+
+    schedule = mixing.mix_sources(table(spark, rows, COLUMNS), (5, 2, 1)).schedule
+    blocks = schedule.groupBy("slot", "source").sum("n_words").collect()
+    taken = Counter()
+    for _, source, n_words in blocks:
+        taken[source] += n_words
+    assert len({row.slot for row in blocks}) == len(blocks)
+    assert taken == Counter(dict(zip(sources, map(round, targets))))
+
+
+@pytest.mark.parametrize("weights", [(), {}, (1, -1), {"web": -1}])
+def test_missing_and_negative_weights_are_refused(spark, weights):
+    with pytest.raises(ValueError, match="weight"):
+        mixing.mix_sources(table(spark, [], COLUMNS), weights)
 
 
 def test_blocks_are_full_and_every_beginning_of_the_mix_is_in_proportion(spark, rows):
