@@ -22,6 +22,7 @@ from almoner.llm.kernels.arrays import (
 
 FEATURE_BITS = 18
 GRAM_SIZES = (5, 6, 7)
+WORD_BYTES = 64
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _SHARE_BYTES = 1 << 18
 _WINDOWS_AT_ONCE = 512
@@ -47,7 +48,10 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
-        """Words are the runs of letters and digits."""
+        """Words are the runs of letters and digits.
+
+        A run of over ``WORD_BYTES`` is read as several words, which bounds the work per window.
+        """
         words, counts = zip(*map(_split_words, _in_shares(texts)))
         numbered = pa.chunked_array([*words, pa.array([b""])]).dictionary_encode().chunks
         tokens = np.concatenate([share.indices.to_numpy() for share in numbered])
@@ -150,7 +154,10 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     for lead, size in _MARK_LEADS.items():
         is_letter[np.flatnonzero(data == lead)[:, None] + np.arange(size)] = False
     starts, ends = np.flatnonzero(np.diff(is_letter, prepend=False)).reshape(-1, 2).T
-    words = byte_strings(data[is_letter], offsets_of(ends - starts))
+    n_words = -((starts - ends) // WORD_BYTES)
+    starts = np.repeat(starts, n_words) + WORD_BYTES * ranges(0 * n_words, n_words)
+    sizes = np.minimum(np.repeat(ends, n_words) - starts, WORD_BYTES)
+    words = byte_strings(data[is_letter], offsets_of(sizes))
     return words, np.diff(np.searchsorted(starts, bounds))
 
 

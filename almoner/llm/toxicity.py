@@ -51,8 +51,9 @@ def score_toxicity(docs: DataFrame, model: WindowModel) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: a ``score`` from 0 to 1, and its worst window.
 
     That starts at ``worst_word``, counting runs of letters and digits from 0; ties go to the first.
-    Null and empty texts are one empty window. Every row is scored, also if it repeats or has no id.
-    Other columns are ignored, and an empty table gives no rows.
+    A long run counts as one word per 64 bytes. Null and empty texts are one empty window. Every row
+    is scored, also if it repeats or has no id. Other columns are ignored, and an empty table gives
+    no rows.
     """
     texts = docs.select(named(doc_id=F.col("doc_id").cast("bigint"), text=whole_text()))
     return texts.mapInArrow(model.score, "doc_id bigint, score double, worst_word bigint")

@@ -86,3 +86,11 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, large_sample_dir):
     for label, least in ((0, 0.98), (1, 0.85)):
         held_out = [scores[n] for n, toxic in labels if toxic == label and scores[n].held_out]
         assert np.mean([row.predicted == label for row in held_out]) >= least
+
+
+def test_a_long_run_of_letters_is_read_whole_as_short_words():
+    words = Words.of(pa.array(["a" * 64, "x " + "b" * 65 + " y", "", "語" * 100_000]))
+    spelt = words.spellings.take(words.tokens).to_pylist()
+    assert spelt[:5] == [b"a" * 64, b"x", b"b" * 64, b"b", b"y"]
+    assert list(words.bounds[:4]) == [0, 1, 5, 5]
+    assert b"".join(spelt[5:]).decode() == "語" * 100_000 and max(map(len, spelt)) == 64
