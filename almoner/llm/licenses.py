@@ -52,6 +52,9 @@ def scan_licenses(
     long texts are searched whole. Every row gets its own result, also if its id or path repeats.
     Other columns are ignored, and an empty table gives no rows.
     """
+    for name, text in templates:
+        if not any(word in text.lower() for word in legal_words):
+            raise ValueError(f"a template of {name} holds no legal word, and would never be found")
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     passages = _passages(whole_text(), is_license_file, legal_words)
     scanned = files.select(

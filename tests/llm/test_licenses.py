@@ -84,3 +84,11 @@ def test_similarity_is_the_cosine_of_dense_vectors(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert_rows(scan(spark, []), [])
+
+
+def test_a_template_must_hold_one_of_the_legal_words(spark):
+    terms = LicenseTemplate("House", "Share this with anyone you like.")
+    with pytest.raises(ValueError, match="House"):
+        scan(spark, [], templates=[terms])
+    found = scan(spark, [("f", terms.text)], templates=[terms], legal_words=["share"])
+    assert found.first().license == "House"
