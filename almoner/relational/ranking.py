@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import ColumnOrName
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize_measured
 
 
 def top_k_per_group(
@@ -61,10 +61,10 @@ def assign_surrogate_ids(
     # A monotonic id is the partition number, followed by 33 bits that count the partition's rows.
     place = F.monotonically_increasing_id() % (1 << 33)
     placed = ranges.withColumns({"_range": F.spark_partition_id(), "_place": place})
-    placed = materialize(placed, "numbered")
+    placed, seen = materialize_measured(placed, "numbered", last=F.zeroifnull(F.max("_range")))
 
-    sizes = dict(placed.groupBy("_range").count().collect())
-    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    sizes = dict(placed.groupBy("_range").count().collect()) if seen["last"] else {}
+    in_order = (sizes.get(number, 0) for number in range(seen["last"]))
     starts = json.dumps(list(itertools.accumulate(in_order, initial=1)))
     start = F.get(F.from_json(F.lit(starts), "array<bigint>"), "_range")
     return placed.withColumn(into, start + F.col("_place") + after).drop("_range", "_place")
