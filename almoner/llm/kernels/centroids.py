@@ -1,4 +1,4 @@
-"""Searching centroids through a graph, choosing lists by distance ratio, and scanning lists."""
+"""Searching centroids through a graph, choosing lists by ratio or by bound, and scanning lists."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ import pyarrow as pa
 from almoner.llm.kernels.arrays import Batches, Kernel, equal_runs, ranges
 
 _NUMBERS_AT_ONCE = 1 << 20
+_ROUNDING = 1e-11
 MIN_BEAM = 24
 
 # Pairs of a point's row and a list's number. A point's lists follow each other, nearest first.
@@ -86,6 +87,15 @@ class CentroidGraph:
         return np.sqrt(np.einsum("pcd,pcd->pc", gaps, gaps))
 
 
+@dataclass(frozen=True)
+class Shells:
+    """Parts of lists: for each its list, its number there, and the largest radius of its rows."""
+
+    lists: np.ndarray
+    numbers: np.ndarray
+    radii: np.ndarray
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more vectors of equal length as rows of doubles."""
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
@@ -103,21 +113,51 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(axis=1)[:, None] - 2 * a @ b.T + (b * b).sum(axis=1), 0)
 
 
-def lister(choose: Callable[[np.ndarray], Choices]) -> Kernel:
-    """Repeats each row ``(id, vector)`` for every ``list`` that is chosen for its vector."""
+def lister(centroids: np.ndarray, choose: Callable[[np.ndarray], Choices]) -> Kernel:
+    """Repeats each row ``(id, vector)`` for every ``list`` that is chosen for its vector.
+
+    The ``radius`` is its distance to the centroid in the first of those lists, and else null.
+    """
 
     def add_lists(batches: Batches) -> Batches:
         for batch in batches:
-            rows, numbers = choose(matrix(batch.column(1)))
-            for start in range(0, len(rows), batch.num_rows):
-                share = slice(start, start + batch.num_rows)
-                yield batch.take(rows[share]).append_column("list", pa.array(numbers[share]))
+            points = matrix(batch.column(1))
+            rows, numbers = choose(points)
+            is_repeat = np.diff(rows, prepend=-1) == 0
+            for share in in_shares(np.arange(len(rows)), points.shape[1]):
+                radii = np.linalg.norm(points[rows[share]] - centroids[numbers[share]], axis=1)
+                listed = batch.take(rows[share]).append_column("list", pa.array(numbers[share]))
+                yield listed.append_column("radius", pa.array(radii, mask=is_repeat[share]))
 
     return add_lists
 
 
+def shell_lister(centroids: np.ndarray, shells: Shells) -> Kernel:
+    """Repeats each query for every ``list`` and ``shell`` that may hold a row within its ``reach``.
+
+    The lists that it has ``scanned`` are left out. By the triangle inequality, so is a shell whose
+    centroid is further away than the reach and the shell's radius together.
+    """
+
+    def add_shells(batches: Batches) -> Batches:
+        for batch in batches:
+            for share in in_shares(np.arange(batch.num_rows), centroids.size):
+                queries = batch.take(share)
+                distances = np.linalg.norm(matrix(queries["query"])[:, None] - centroids, axis=2)
+                bounds = (queries["reach"].to_numpy()[:, None] + shells.radii) * (1 + _ROUNDING)
+                scanned, is_scanned = queries["scanned"], np.zeros(distances.shape, bool)
+                is_scanned[scanned.value_parent_indices(), scanned.flatten()] = True
+                is_settled = is_scanned[:, shells.lists] | (distances[:, shells.lists] > bounds)
+                rows, places = np.nonzero(~is_settled)
+                listed = queries.drop_columns("scanned").take(rows)
+                listed = listed.append_column("list", pa.array(shells.lists[places]))
+                yield listed.append_column("shell", pa.array(shells.numbers[places]))
+
+    return add_shells
+
+
 def scanner(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """For one tile: each query's ``k`` nearest rows other than its own, with exact distances."""
+    """For one tile: each query's ``k`` nearest other rows in ``reach``, with exact distances."""
 
     def scan(queries: pa.Table, postings: pa.Table) -> pa.Table:
         a, b = matrix(queries["query"]), matrix(postings["vector"])
@@ -125,9 +165,10 @@ def scanner(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         rough = squared_distances(a, b)
         is_other = query_ids[:, None] != vec_ids
         rough[~is_other] = np.inf
-        rounding = 1e-11 * ((a * a).sum(axis=1) + (b * b).sum(axis=1).max())
+        rounding = _ROUNDING * ((a * a).sum(axis=1) + (b * b).sum(axis=1).max())
         last = min(k, len(b)) - 1
-        reach = np.partition(rough, last, axis=1)[:, last] + rounding
+        kth = np.partition(rough, last, axis=1)[:, last]
+        reach = np.minimum(kth, queries["reach"].to_numpy() ** 2) + rounding
         rows, columns = np.nonzero(is_other & ~(rough > reach[:, None]))
 
         gaps = (a[rows[n]] - b[columns[n]] for n in in_shares(np.arange(len(rows)), a.shape[1]))

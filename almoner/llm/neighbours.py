@@ -1,10 +1,15 @@
-"""Approximate nearest neighbours through balanced posting lists (Chen et al., NeurIPS 2021).
+"""Nearest neighbours through balanced posting lists (Chen et al., NeurIPS 2021).
 
 Every vector is stored in the list of its nearest centroid, and a vector near a boundary in those of
 its other near centroids too. Tasks find near centroids by walking a graph that they hold in memory.
 A query scans the lists whose centroid is within a ratio of its nearest one, so an easy query scans
 few. A list that is long or much asked for is scanned in tiles, by many tasks.
 
+The ratio suits queries that are like most rows, and promises nothing for others. An exact check
+therefore follows: a query also scans whatever may lie as near as the last neighbour it has found.
+For that, lists are cut into shells by the distance to their centroid, so that a few stray rows do
+not bring a whole list within reach.
+
 Tables have the columns ``vec_id`` and ``embedding``; others are ignored. A row takes no part if its
 id or vector is null, or if its vector is zero, holds a null or non-finite number, or has another
 length than most. Of rows that share an id, the one with the lowest vector stands for all. Empty
@@ -14,17 +19,18 @@ tables give no rows.
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import named
-from almoner.llm.frames import literal_rows
+from almoner.llm.frames import freeing_shuffles, literal_rows
 from almoner.llm.kernels import centroids as kernels
-from almoner.llm.kernels.centroids import CentroidGraph
+from almoner.llm.kernels.centroids import CentroidGraph, Shells
 from almoner.llm.neighbours_fitting import balanced_centroids, boundary_ratio, pruning_ratio
 from almoner.relational.joins import shuffle_partitions, tile
 from almoner.relational.ranking import top_k_per_group
@@ -53,13 +59,17 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class Index:
-    """The table ``postings(vec_id, vector, list)``, and what is needed to choose its lists."""
+    """The table ``postings(vec_id, vector, list, radius)``, and what is needed to choose its lists.
+
+    The radius is a row's distance to the centroid of its nearest list. Replicas have none.
+    """
 
     postings: DataFrame
     graph: CentroidGraph
     list_sizes: np.ndarray
     pruning_ratio: float
     settings: IndexSettings
+    shells: Shells
 
 
 def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> Index | None:
@@ -78,37 +88,52 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     homes = partial(graph.homes, ratio=boundary, replicas=settings.replicas)
     ratio = pruning_ratio(sample, centroids, homes(sample), settings.target_recall)
 
-    postings = _with_lists(vectors, homes)
-    sizes = dict(postings.groupBy("list").count().collect())
-    list_sizes = np.array([sizes.get(number, 0) for number in range(len(centroids))])
-    return Index(postings, graph, list_sizes, ratio, settings)
+    postings = _with_lists(vectors, graph, homes)
+    measures = named(radius=F.max("radius"), rows=F.count("*"))
+    parts = postings.groupBy("list", _shell()).agg(*measures).toArrow()
+    list_sizes = np.bincount(parts["list"], parts["rows"], len(centroids)).astype(np.int64)
+    shells = Shells(*(parts.drop_null()[name].to_numpy() for name in ("list", "shell", "radius")))
+    return Index(postings, graph, list_sizes, ratio, settings, shells)
 
 
-def search(index: Index | None, queries: DataFrame, k: int = 10) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows found, or all if there are fewer.
+def search(index: Index | None, queries: DataFrame, k: int = 10, exact: bool = True) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows, or all if there are fewer.
 
     The score is the Euclidean distance in double precision, and ties go to the smaller id. A query
-    never finds the row with its own id.
+    never finds the row with its own id. Without ``exact``, only the lists within the ratio are
+    scanned, which is quicker but may miss most neighbours of an unusual query.
     """
     if index is None:
         return literal_rows(queries.sparkSession, [], _RESULT)
     asked = _usable(queries).where(F.size("vector") == index.graph.centroids.shape[1])
-    probes = partial(
+    choose = partial(
         index.graph.probes,
         ratio=index.pruning_ratio,
         sizes=index.list_sizes,
         min_rows=(k + 1) * index.settings.replicas,
     )
-    return _scan(_with_lists(asked, probes), index.postings, k, index.settings.tile_rows)
-
-
-def measure_recall(index: Index, queries: DataFrame, k: int = 10) -> float | None:
+    probes, tile_rows = _with_lists(asked, index.graph, choose), index.settings.tile_rows
+    found = _nearest_in_lists(probes, index.postings, k, tile_rows)
+    if not exact:
+        return found
+    with freeing_shuffles(queries.sparkSession):
+        found = materialize(found, "nearest")
+    unsettled = _shells_in_reach(index, probes, found.where(F.col("rank") == k))
+    rows = _each_once(index.postings).select("vec_id", "vector", "list", _shell())
+    missed = _scan(unsettled, rows, ["list", "shell"], k, tile_rows)
+    return _nearest(found.drop("rank").unionByName(missed), k)
+
+
+def measure_recall(
+    index: Index, queries: DataFrame, k: int = 10, exact: bool = True
+) -> float | None:
     """The share of the true neighbours that :func:`search` finds. All rows are scanned for that."""
     asked = _usable(queries).where(F.size("vector") == index.graph.centroids.shape[1])
     rows = index.postings.dropDuplicates(["vec_id"])
     asked, rows = (materialize(side.withColumn("list", F.lit(0)), "all") for side in (asked, rows))
-    found = search(index, queries, k).select("query_id", "vec_id", F.lit(1).alias("hit"))
-    truth = _scan(asked, rows, k, index.settings.tile_rows).join(found, found.columns[:2], "left")
+    found = search(index, queries, k, exact).select("query_id", "vec_id", F.lit(1).alias("hit"))
+    truth = _nearest_in_lists(asked, rows, k, index.settings.tile_rows)
+    truth = truth.join(found, found.columns[:2], "left")
     return truth.agg(F.try_divide(F.count("hit"), F.count("*"))).first()[0]
 
 
@@ -126,17 +151,51 @@ def _of_usual_length(vectors: DataFrame) -> tuple[DataFrame, int]:
     return vectors.where(F.size("vector") == length), count
 
 
-def _with_lists(vectors: DataFrame, choose: partial) -> DataFrame:
-    columns = vectors.withColumn("list", F.lit(0).cast("bigint")).schema
+def _with_lists(vectors: DataFrame, graph: CentroidGraph, choose: partial) -> DataFrame:
+    added = {"list": F.lit(0).cast("bigint"), "radius": F.lit(None).cast("double")}
+    columns = vectors.withColumns(added).schema
+    listed = _spread(vectors, "vec_id").mapInArrow(kernels.lister(graph.centroids, choose), columns)
+    return materialize(listed, "lists")
+
+
+def _each_once(listed: DataFrame) -> DataFrame:
+    return listed.where(F.col("radius").isNotNull())
+
+
+def _shell() -> Column:
+    """Each shell of a list extends twice as far as the one before."""
+    return F.ceil(F.log2(F.col("radius") + sys.float_info.min)).alias("shell")
+
+
+def _shells_in_reach(index: Index, probes: DataFrame, last_found: DataFrame) -> DataFrame:
+    """The shells that each query has yet to scan. One with too few neighbours reaches them all."""
+    probes = probes.withColumnsRenamed({"vec_id": "query_id", "vector": "query"})
+    scanned = probes.groupBy("query_id").agg(F.collect_list("list").alias("scanned"))
+    asked = _each_once(probes).join(scanned, "query_id")
+    reach = F.coalesce("score", F.lit(math.inf)).alias("reach")
+    asked = asked.join(last_found, "query_id", "left").select("query_id", "query", reach, "scanned")
+    added = dict.fromkeys(["list", "shell"], F.lit(0).cast("bigint"))
+    columns = asked.drop("scanned").withColumns(added).schema
+    add_shells = kernels.shell_lister(index.graph.centroids, index.shells)
+    return materialize(_spread(asked, "query_id").mapInArrow(add_shells, columns), "shells")
+
+
+def _spread(rows: DataFrame, key: str) -> DataFrame:
     # Spark would leave out a shuffle by the id itself, since the rows were just grouped by it.
-    spread = vectors.repartition(shuffle_partitions(vectors.sparkSession), F.xxhash64("vec_id"))
-    return materialize(spread.mapInArrow(kernels.lister(choose), columns), "lists")
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(key))
+
+
+def _nearest_in_lists(probes: DataFrame, postings: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    probes = probes.select(*named(query_id="vec_id", query="vector", reach=F.lit(math.inf)), "list")
+    return _nearest(_scan(probes, postings.drop("radius"), ["list"], k, tile_rows), k)
+
+
+def _scan(probes: DataFrame, rows: DataFrame, on: list[str], k: int, tile_rows: int) -> DataFrame:
+    probes, rows, key = tile(probes, rows, on, tile_rows)
+    tiles = probes.groupBy(key).cogroup(rows.groupBy(key))
+    return tiles.applyInArrow(kernels.scanner(k), "query_id bigint, vec_id bigint, score double")
 
 
-def _scan(probes: DataFrame, postings: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    probes = probes.toDF("query_id", "query", "list")
-    probes, postings, key = tile(probes, postings, ["list"], tile_rows)
-    tiles = probes.groupBy(key).cogroup(postings.groupBy(key))
-    found = tiles.applyInArrow(kernels.scanner(k), "query_id bigint, vec_id bigint, score double")
+def _nearest(found: DataFrame, k: int) -> DataFrame:
     nearest = top_k_per_group(found.distinct(), ["query_id"], ["score", "vec_id"], k)
     return nearest.select("query_id", "rank", "vec_id", "score")

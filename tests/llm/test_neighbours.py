@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from almoner.llm import neighbours, queries
-from almoner.llm.kernels.centroids import CentroidGraph, squared_distances
+from almoner.llm.kernels.centroids import CentroidGraph, Shells, shell_lister, squared_distances
 from almoner.llm.neighbours_fitting import balanced_centroids
 from tests.comparing import assert_rows
 from tests.llm.corpora import sample_rows, table
@@ -61,6 +62,37 @@ def test_recall_holds_with_a_hot_vector_while_most_lists_are_skipped(spark):
     assert len(probed) < 0.25 * len(points) * len(index.list_sizes)
 
 
+@pytest.mark.parametrize("spread", [0.15, 0.0], ids=["clusters", "copies"])
+def test_queries_unlike_the_other_rows_find_all_their_neighbours(spark, spread):
+    chance = np.random.default_rng(3)
+    centres = chance.normal(size=(40, 32))
+    points = centres[chance.integers(0, 40, 2000)] + spread * chance.normal(size=(2000, 32))
+    points[::100] = chance.normal(size=(20, 32))
+    rows = list(enumerate(points.tolist()))
+    embeddings = table(spark, rows, COLUMNS)
+    asked = embeddings.where("vec_id % 100 = 0")
+    found = neighbours.search(neighbours.build_index(embeddings), asked)
+    assert_rows(found, brute_force(rows, 100))
+
+
+def test_the_exact_check_adds_the_few_neighbours_that_the_ratio_misses(spark, nothing_is_small):
+    rows = list(enumerate(clustered(np.random.default_rng(4), 3000).tolist()))
+    embeddings, truth = table(spark, rows, COLUMNS), brute_force(rows, 20)
+    asked = embeddings.where("vec_id % 20 = 0")
+    index = neighbours.build_index(embeddings, neighbours.IndexSettings(tile_rows=40))
+    assert 0.9 <= recall(neighbours.search(index, asked, exact=False).collect(), truth) < 1
+    assert_rows(neighbours.search(index, asked), truth)
+
+
+def test_the_exact_check_skips_what_is_scanned_or_out_of_reach():
+    centroids = np.array([[0.0], [10.0], [20.0]])
+    shells = Shells(np.array([0, 1, 1, 2]), np.array([0, 0, 3, 0]), np.array([1.0, 1.0, 7.0, 1.0]))
+    asked = {"query": [[1.0], [1.0]], "reach": [2.0, math.inf], "scanned": [[0], [0, 1]]}
+    (listed,) = shell_lister(centroids, shells)([pa.record_batch(asked)])
+    expected = {"reach": [2.0, math.inf], "list": [1, 2], "shell": [3, 0]}
+    assert listed.drop_columns("query").to_pydict() == expected
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (4, [1.0, 0.0])]
     usable.append((-5, [1e30, 0.0]))
