Keep linked contributions as text, stored by outcome

Symptom: import_contributions read all linked lines for each of its two tables, and shuffled and stored far more per line than linking needs.
Evidence: On 1.6 million postings the contact join carried each line as text and as 34 fields, and each table write read 1,508,101 rows, the quarantine to keep 130,097.
Fix: A line crosses the join as one text and is stored as loaded or refused, so each table reads only its own lines and expands them to fields.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2036 -> 1354 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 8.14 GB, longest task 52 -> 65 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 10601 -> 5827 s, shuffle 31.60 -> 11.40 GB, spill 0.59 -> 0.31 GB, read 51.41 -> 50.72 GB, longest task 92 -> 84 s, peak JVM execution memory of a task 1008 -> 907 MB; with hot keys, at 1 GB of input CPU 1802 -> 1305 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.22 -> 8.13 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -140,6 +140,7 @@ def link_contributions(lines: DataFrame, crm_contacts: DataFrame, types: DataFra
     The raw ``line`` is kept only where it could not be read.
     """
     lines = lines.withColumnRenamed("contribution_contact_id", "contact_id")
+    lines = lines.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
     type_ids = types.select(named(financial_type="name", financial_type_id="id"))
     typed = map_join(lines, type_ids, "financial_type")
     linked = mark_present(typed, crm_contacts.select(named(contact_id="id")), "_exists")
@@ -149,6 +150,5 @@ def link_contributions(lines: DataFrame, crm_contacts: DataFrame, types: DataFra
         .when(F.isnull("financial_type_id"), "unknown_type")
         .when(F.isnull("total_amount"), "no_amount")
     )
-    unreadable = F.when(F.isnotnull("reason"), F.col("line"))
-    screened = linked.withColumns({"reason": F.coalesce("reason", reason), "line": unreadable})
+    screened = linked.withColumn("reason", F.coalesce("reason", reason))
     return screened.select(*lines.columns, "financial_type_id")

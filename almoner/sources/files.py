@@ -8,10 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 # Hadoop's names for file systems that Arrow calls otherwise.
 _ARROW_SCHEMES = {"s3a": "s3"}
 
-
-def save_parquet(rows: DataFrame, folder: str) -> None:
-    """Write rows to a new folder. The callers track completion, so Hadoop's marker is left out."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def save_parquet(rows: DataFrame, folder: str, split_by: str | None = None) -> None:
+    """Write rows to a new folder, partitioned by the boolean column ``split_by`` if one is named.
+
+    The callers track completion, so Hadoop's marker is left out.
+    """
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    if split_by is None:
+        writer.parquet(folder)
+        return
+    settings = rows.sparkSession.conf
+    before = settings.get(_OPEN_FILES)
+    # A task sorts its rows once it has this many files open. True, false and null stay below that.
+    settings.set(_OPEN_FILES, 4)
+    try:
+        writer.partitionBy(split_by).parquet(folder)
+    finally:
+        settings.set(_OPEN_FILES, before)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -31,11 +31,14 @@ def remove_scratch(spark: SparkSession) -> None:
     file_system.delete(own_folder, True)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows now, and return them as a table read from the shared folder."""
+def materialize(rows: DataFrame, purpose: str, split_by: str | None = None) -> DataFrame:
+    """Compute the rows now, and return them as a table read from the shared folder.
+
+    A filter on the boolean column ``split_by`` reads only the rows that it keeps.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    save_parquet(rows, folder)
+    save_parquet(rows, folder, split_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -22,7 +23,7 @@ from tests.building import (
     posting,
     recodes,
 )
-from tests.comparing import assert_rows, physical_plan, stored
+from tests.comparing import assert_rows, physical_plan, stored, written_plans
 
 HEADER = ",".join(CONTRIBUTIONS.fieldNames())
 TWO_PER_FILE = override_rules({"ledger": {"rows_per_export_file": 2}})
@@ -179,3 +180,65 @@ def test_every_exported_line_is_loaded_or_set_aside_once(spark, tables, out_dir)
     export_files(spark, out_dir)[0].with_name("stray.csv").write_text("amount,note\n")
     with pytest.raises(BrokenExport, match="stray.csv does not have exactly one header"):
         ledger.import_contributions(spark, data_dir, out_dir)
+
+
+def test_the_import_joins_whole_lines_and_each_table_reads_only_its_own(
+    spark, tables, out_dir, nothing_is_small
+):
+    data_dir = tables(postings=[posting(), posting(9)], crm_contacts=[crm_contact(135)])
+    ledger.export_contributions(spark, data_dir, out_dir)
+    with written_plans() as plans:
+        ledger.import_contributions(spark, data_dir, out_dir)
+    *_, linking, first_table, second_table = plans[None]
+    assert "SortMergeJoin" in linking and "total_amount#" in linking and "note#" not in linking
+    for plan in (first_table, second_table):
+        assert "Join" not in plan and re.search(r"PartitionFilters: \[[^]]*is_loaded", plan)
+
+
+def test_the_import_keeps_odd_lines_and_the_text_of_unreadable_ones(
+    spark, tables, out_dir, nothing_is_small
+):
+    data_dir = tables(
+        postings=[posting(omschrijv="NULL", storno="")] * 2
+        + [posting(None, omschrijv=" a\\n\t")] * 2
+        + [posting()] * 3,
+        recodes=recodes(financial_type={"8100": "6"}),
+        crm_contacts=[crm_contact(135)],
+    )
+    ledger.export_contributions(spark, data_dir, out_dir)
+    [path] = export_files(spark, out_dir)
+    lines = path.read_text().splitlines()
+    # The damage is made up for the test.
+    undated = lines[-1].replace("2016-05-01", "2016-02-30")
+    path.write_text("\n".join([*lines[:5], "", "Kas", undated]))
+    path.with_name(f".{path.name}.crc").unlink()
+
+    assert ledger.import_contributions(spark, data_dir, out_dir).count() == 7
+    fields = HEADER.replace("contribution_contact_id", "contact_id").split(",")
+    shown = ("contact_id", "financial_type_id", "note", "storno")
+    loaded = stored(spark, out_dir, "crm_contributions")
+    assert loaded.columns == [*fields, "financial_type_id"]
+    assert_rows(loaded.select(*shown), [(135, 6, None, "")] * 2)
+    refused = stored(spark, out_dir, "contributions_quarantine")
+    assert refused.columns == ["file", "line", *fields, "reason", "financial_type_id"]
+    assert_rows(refused.select("file").distinct(), [(f"file:{path}",)])
+    assert_rows(
+        refused.select("line", "reason", *shown),
+        [(None, "no_contact", None, 6, " a\\n\t", None)] * 2
+        + [(line, "wrong_field_count", None, None, None, None) for line in ("", "Kas")]
+        + [(undated, "unreadable_receive_date", 135, 6, None, None)],
+    )
+
+
+@pytest.mark.parametrize(("loaded", "refused"), [(0, 0), (2, 0), (0, 2)])
+def test_the_import_writes_both_tables_even_if_empty(spark, tables, out_dir, loaded, refused):
+    data_dir = tables(
+        postings=[posting()] * loaded + [posting(9)] * refused,
+        recodes=recodes(financial_type={"8100": "6"}),
+        crm_contacts=[crm_contact(135)],
+    )
+    ledger.export_contributions(spark, data_dir, out_dir)
+    assert ledger.import_contributions(spark, data_dir, out_dir).count() == loaded + refused
+    for name, rows in {"crm_contributions": loaded, "contributions_quarantine": refused}.items():
+        table = StoredTable(spark, f"{out_dir}/{name}")
+        assert table.read().count() == table.row_count() == rows

@@ -62,6 +62,15 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(root.removeprefix("file:") in name for name in files)
 
 
+def test_a_split_table_keeps_all_rows_and_the_session_its_settings(spark):
+    rows, settings = [(1, True), (2, False), (3, None), (1, True)], spark.conf
+    open_files = settings.get("spark.sql.maxConcurrentOutputFileWriters")
+    table = materialize(spark.createDataFrame(rows, "id int, flag boolean"), "test", "flag")
+    assert_rows(table, rows)
+    assert all("/flag=" in name for name in table.inputFiles())
+    assert settings.get("spark.sql.maxConcurrentOutputFileWriters") == open_files
+
+
 def test_a_snapshot_checks_all_schemas_before_it_writes(spark, tables, out_dir):
     data_dir = tables()
     pq.write_table(pa.table({"relatienr": [1]}), f"{data_dir}/postings.parquet")
