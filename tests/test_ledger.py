@@ -12,7 +12,7 @@ import pytest
 from almoner.plans import giving, ledger, mandates
 from almoner.rules import override_rules
 from almoner.schemas import CONTRIBUTIONS
-from almoner.sources.export import BrokenExport
+from almoner.sources.export import BrokenExport, read_export, verified_export_totals
 from almoner.sources.store import StoredTable
 from tests.building import (
     UNKNOWN,
@@ -109,6 +109,42 @@ def test_reconciling_notices_damaged_files(spark, tables, out_dir, damage, compl
         ledger.reconcile_ledger_export(spark, data_dir, out_dir, TWO_PER_FILE)
 
 
+def test_reconciling_judges_a_file_over_all_of_its_years(spark, tables, out_dir):
+    data_dir = tables(
+        postings=[posting()] * 2
+        + [posting(None, boekdatum=None), posting(boekdatum=UNKNOWN, bedrag=None)]
+        + [posting(boekdatum=date(2017, 1, 1), dagboek=None), posting(rekening=None)]
+    )
+    assert_rows(
+        ledger.reconcile_ledger_export(spark, data_dir, out_dir),
+        [(0, 1, 1, 1, 0, 10), (1970, 1, 1, 1, 0, 0), (2016, 3, 2, 2, 0, 20), (2017, 1, 1, 0, 1, 0)],
+    )
+    [path] = export_files(spark, out_dir)
+    with pytest.raises(BrokenExport, match=f"{path.name} has too many rows"):
+        ledger.reconcile_ledger_export(spark, data_dir, out_dir, TWO_PER_FILE)
+
+    path.write_text("")
+    with pytest.raises(BrokenExport, match="hold 0 rows of 4 recorded"):
+        ledger.reconcile_ledger_export(spark, data_dir, out_dir)
+
+
+@pytest.mark.parametrize(
+    "read", [read_export, lambda export: verified_export_totals(export, TWO_PER_FILE.ledger)]
+)
+def test_the_files_are_verified_in_one_job(spark, tables, out_dir, configure, read):
+    ledger.export_contributions(spark, tables(postings=[posting()] * 3), out_dir, TWO_PER_FILE)
+    # Adaptive execution would run every stage as a job of its own.
+    configure("spark.sql.adaptive.enabled", False)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", out_dir)
+    try:
+        read(StoredTable(spark, f"{out_dir}/contribution_export"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup(out_dir)) == 1
+
+
 def test_a_mandate_takes_the_first_payment_reference_and_one_holder(spark, tables):
     iban = "NL00TEST0000000007"
     data_dir = tables(
